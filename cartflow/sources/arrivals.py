@@ -1,0 +1,31 @@
+"""Cutting stored raw events into the arrivals in which they can be loaded. Every row is in exactly one."""
+
+from datetime import datetime
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartflow.operators.skew import broadcast_if_small
+
+
+def split_at_landing_time(received: DataFrame, listing: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows of the files listed as landed before the cutoff, and all other rows."""
+    early_files = broadcast_if_small(
+        listing.where(F.col("source_file_modification_time") < cutoff).select("source_file")
+    )
+    return received.join(early_files, "source_file", "left_semi"), received.join(early_files, "source_file", "left_anti")
+
+
+def split_by_file_name(received: DataFrame, arrivals: int) -> list[DataFrame]:
+    """Up to ``arrivals`` runs of whole files in name order, which for dated exports is time order."""
+    name = F.col("source_file")
+    first_names = (
+        received.select(name)
+        .distinct()
+        .repartitionByRange(arrivals, name)
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(name).alias("first_name"))
+    )
+    borders = [name >= row.first_name for row in sorted(first_names.select("first_name").collect())[1:]]
+    return [received.where(start & ~end) for start, end in pairwise([F.lit(True), *borders, F.lit(False)])]
