@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # The layout of received times, the type of prices and the stand-in for a missing brand or category.
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss z"
+UTC_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss VV"
 PRICE_TYPE = "decimal(18,2)"
 UNKNOWN = "unknown"
 
@@ -12,8 +13,13 @@ _HUGE_EXPONENT = r"(?<=[eE][+-]?)0*[1-9][0-9]{4,}"
 
 
 def parse_time(name: str) -> Column:
-    """An instant in whole seconds. The text must name its zone or offset."""
-    return F.try_to_timestamp(F.trim(name), F.lit(EVENT_TIME_FORMAT))
+    """An instant in whole seconds. The text must name its zone or offset.
+
+    Nearly all times say ``UTC``, which is read much faster as a zone id than among all zone names.
+    """
+    text = F.trim(name)
+    in_utc = F.try_to_timestamp(text, F.lit(UTC_TIME_FORMAT))
+    return F.when(text.endswith(" UTC"), in_utc).otherwise(F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT)))
 
 
 def parse_id(name: str) -> Column:
@@ -25,7 +31,7 @@ def parse_price(name: str) -> Column:
     """An amount rounded to cents.
 
     Even a lenient cast stalls or fails on an exponent such as ``1e-2147483647``, so exponents are
-    limited to four digits first. The amount still rounds to zero or overflows, as it would have.
+    limited to four digits first. The amount still comes out as zero or too large, as it would have.
     """
     text = F.col(name)
     has_exponent = text.contains("e") | text.contains("E")

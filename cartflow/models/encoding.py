@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartflow.models.inputs import TEST, TRAIN, on_side
 from cartflow.operators.features import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS
 from cartflow.operators.skew import over_earlier_rows, total
+from cartflow.runtime import constant_rows
 
 # Every slot becomes part of the fitted model, which has to fit in one process.
 MAX_CATEGORY_SLOTS = 100_000
@@ -23,9 +24,7 @@ def category_index(split_rows: DataFrame) -> DataFrame:
     A last index, whose value is null, stands for nulls and for values that training never saw.
     """
     sides = ("train_rows", "test_rows")
-    catch_all = split_rows.sparkSession.range(1).select(
-        F.explode(F.lit(list(CATEGORICAL_PREDICTORS))).alias("column_name"), *(F.lit(0).alias(name) for name in sides)
-    )
+    catch_all = constant_rows(split_rows.sparkSession, column_name=CATEGORICAL_PREDICTORS)
     values = (
         split_rows.unpivot("split", list(CATEGORICAL_PREDICTORS), "column_name", "category_value")
         .groupBy("column_name", "category_value")
@@ -34,6 +33,7 @@ def category_index(split_rows: DataFrame) -> DataFrame:
         .unionByName(catch_all, allowMissingColumns=True)
         .groupBy("column_name", "category_value")
         .agg(*(F.sum(name).alias(name) for name in sides))
+        .fillna(0)
     )
     numbered = over_earlier_rows(
         values, keys=["column_name"], order=[F.isnull("category_value"), *_most_frequent_first()], idx=total(F.lit(1))

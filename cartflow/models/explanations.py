@@ -13,6 +13,7 @@ from cartflow.models.classifiers import require_both_labels
 from cartflow.models.encoding import feature_names
 from cartflow.models.inputs import model_inputs
 from cartflow.operators.features import LABEL, NUMERIC_PREDICTORS
+from cartflow.runtime import constant_rows
 
 INTERCEPT = "(intercept)"
 
@@ -65,14 +66,12 @@ def odds_ratios(features: DataFrame) -> DataFrame:
         rows = inputs.select(array_to_vector(F.array(*standardized.values())).alias("features"), LABEL, "weight")
         effects.update(zip(standardized, _converged_coefficients(rows)))
 
-    table = pa.table(
-        {
-            "feature": NUMERIC_PREDICTORS,
-            "std_dev": [spread.std_dev for spread in spreads],
-            "effect": list(effects.values()),
-        }
-    )
-    return features.sparkSession.createDataFrame(table).select("feature", "std_dev", F.exp("effect").alias("odds_ratio"))
+    return constant_rows(
+        features.sparkSession,
+        feature=NUMERIC_PREDICTORS,
+        std_dev=[spread.std_dev for spread in spreads],
+        effect=list(effects.values()),
+    ).select("feature", "std_dev", F.exp("effect").alias("odds_ratio"))
 
 
 def _converged_coefficients(rows: DataFrame) -> np.ndarray:

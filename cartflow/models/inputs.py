@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.operators.features import CATEGORICAL_PREDICTORS, LABEL, NUMERIC_PREDICTORS
-from cartflow.runtime import materialize
+from cartflow.runtime import constant_rows, materialize
 
 SEED = 42
 TRAIN_SHARE = 0.8
@@ -87,7 +87,7 @@ def on_side(side: str) -> Column:
 
 def split_sizes(split_rows: DataFrame) -> DataFrame:
     """Sessions, abandoned sessions, exact users and abandonment rate of the whole and of each side."""
-    sets = split_rows.sparkSession.range(1).select(F.explode(F.lit(["all", TRAIN, TEST])).alias("split"))
+    sets = constant_rows(split_rows.sparkSession, split=["all", TRAIN, TEST])
     return (
         split_rows.select(F.explode(F.array(F.lit("all"), "split")).alias("split"), "user_id", LABEL)
         .unionByName(sets, allowMissingColumns=True)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartflow.models.inputs import filled, is_missing
 from cartflow.operators.features import LABEL, NUMERIC_PREDICTORS
 from cartflow.operators.skew import over_earlier_rows, total
+from cartflow.runtime import constant_rows
 
 
 def predictor_profile(features: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def predictor_drift(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _predictor_values(features: DataFrame, beside: str) -> DataFrame:
     """One filled ``value`` per row and predictor, and an empty row per predictor so that none goes missing."""
-    names = features.sparkSession.range(1).select(F.explode(F.lit(list(NUMERIC_PREDICTORS))).alias("feature"))
+    names = constant_rows(features.sparkSession, feature=NUMERIC_PREDICTORS)
     return (
         features.unpivot(beside, list(NUMERIC_PREDICTORS), "feature", "value")
         .withColumns({"was_missing": is_missing("value"), "value": filled("value")})

@@ -1,6 +1,9 @@
 -- uses: predictor_values, session_features
 WITH new_values AS (
-    FROM (SELECT * EXCLUDE (user_id, session_start, cohort_month, event_count, first_category, first_price_range) FROM session_features)
+    FROM (
+        SELECT * EXCLUDE (user_id, session_start, cohort_month, event_count, first_category, first_price_range)
+        FROM session_features
+    )
     UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (session_id, label_abandonment))))
 ), pooled AS (
     SELECT feature, value, value AS old_value, NULL AS new_value FROM predictor_values

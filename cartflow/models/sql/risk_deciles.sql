@@ -4,7 +4,12 @@ WITH placed AS (
     FROM usable_scores
     WINDOW model AS (PARTITION BY modelo)
 ), deciles AS (
-    SELECT modelo, decile, count(*) AS sessions, count(*) FILTER (abandoned) AS abandoned, avg(probability) AS mean_probability
+    SELECT
+        modelo,
+        decile,
+        count(*) AS sessions,
+        count(*) FILTER (abandoned) AS abandoned,
+        avg(probability) AS mean_probability
     FROM placed
     GROUP BY ALL
 )

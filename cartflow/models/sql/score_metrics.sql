@@ -1,7 +1,10 @@
 -- uses: usable_scores
 -- Every metric per model and month, and with a null month for each model as a whole.
 WITH points AS (
-    SELECT modelo, cohort_month, probability, count(*) FILTER (abandoned) AS hits, count(*) FILTER (NOT abandoned) AS misses
+    SELECT
+        modelo, cohort_month, probability,
+        count(*) FILTER (abandoned) AS hits,
+        count(*) FILTER (NOT abandoned) AS misses
     FROM usable_scores
     GROUP BY modelo, probability, ROLLUP (cohort_month)
 ), curve AS (

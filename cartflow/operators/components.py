@@ -4,25 +4,33 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 never adds edges, and a chain needs passes in the order of the logarithm of its length.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.operators.skew import over_group, smallest
 from cartflow.runtime import materialize
+from cartflow.sources.files import temporary_folder
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Every ``node`` that is linked to another, with the smallest node of its ``component``."""
+    spark = links.sparkSession
     edges = materialize(
         links.select(F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("neighbor"))
         .where(F.col("node") != F.col("neighbor"))
         .distinct()
     )
-    while not _only_stars(edges):
-        edges = materialize(_move_smaller_neighbors(_move_larger_neighbors(edges)))
-
-    centers = edges.select(F.col("neighbor").alias("node"), "neighbor").distinct()
-    return edges.unionByName(centers).withColumnRenamed("neighbor", "component")
+    # Passes go through Parquet: a checkpoint keeps the plan's size estimate, which every self-join squares.
+    with temporary_folder(spark, "components") as folder:
+        for step in itertools.count():
+            if _only_stars(edges):
+                break
+            _move_smaller_neighbors(_move_larger_neighbors(edges)).write.parquet(f"{folder}/{step}")
+            edges = spark.read.schema(edges.schema).parquet(f"{folder}/{step}")
+        centers = edges.select(F.col("neighbor").alias("node"), "neighbor").distinct()
+        return materialize(edges.unionByName(centers).withColumnRenamed("neighbor", "component"))
 
 
 def _move_larger_neighbors(edges: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Shopping journeys as a Markov chain, whose states are a category and an event type."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.functions.events import EVENT_TYPES, PURCHASE, is_event
 from cartflow.operators.skew import largest, over_earlier_rows, total
-from cartflow.runtime import materialize
+from cartflow.runtime import constant_rows, materialize
 
 STATE = ("category_level_1", "event_type")
 
@@ -94,8 +93,7 @@ def _solve_directly(moves: DataFrame) -> DataFrame:
     chances = np.zeros(len(states))
     chances[can_buy] = np.linalg.solve(system[np.ix_(can_buy, can_buy)], purchases[can_buy])
 
-    solution = pa.table({"source": [state.asDict() for state in states], "chance": chances.clip(0, 1)})
-    return moves.sparkSession.createDataFrame(solution)
+    return constant_rows(moves.sparkSession, source=[state.asDict() for state in states], chance=chances.clip(0, 1))
 
 
 def _solve_by_iteration(moves: DataFrame, tolerance: float) -> DataFrame:

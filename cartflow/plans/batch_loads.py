@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.operators.cleaning import clean_events, rejected_events
-from cartflow.runtime import map_concurrently
 from cartflow.sources.tables import CLEAN_EVENTS, QUARANTINE
 from cartflow.sources.warehouse import Warehouse
 
@@ -16,8 +15,7 @@ def load_clean_events(received: DataFrame, warehouse: Warehouse) -> None:
 
 def load_with_quarantine(received: DataFrame, warehouse: Warehouse) -> None:
     """Replace both the clean events and the quarantine, which together hold every row exactly once."""
-    contents = [(CLEAN_EVENTS, clean_events(received)), (QUARANTINE, rejected_events(received))]
-    map_concurrently(warehouse.spark, lambda content: warehouse.replace(*content), contents)
+    warehouse.replace_all([(CLEAN_EVENTS, clean_events(received)), (QUARANTINE, rejected_events(received))])
 
 
 def backfill_month(received: DataFrame, warehouse: Warehouse, year: int, month: int) -> None:

@@ -23,7 +23,7 @@ from cartflow.sources.arrivals import split_at_landing_time
 from cartflow.sources.datasets import CART_SESSIONS, LANDING_FILES, MODEL_RUNS, RAW_EVENTS, SCORED_SESSIONS
 from cartflow.sources.warehouse import Warehouse
 from cartflow.streaming import ingest
-from cartflow.streaming.runner import inbox
+from cartflow.streaming.runner import replay
 
 # The default moment at which the books were closed; files that landed from then on are late.
 CLOSING_TIME = datetime(2024, 2, 1, tzinfo=UTC)
@@ -82,15 +82,15 @@ def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = CLOSING_TIME) -> DataFrame:
     """The existing sessions that a refresh with the late files corrected, before and after."""
-    on_time, late = _arrivals(spark, data_dir, cutoff)
     warehouse = Warehouse.scratch(spark)
-    with inbox(spark, partial(ingest.clean, warehouse=warehouse)) as deliver:
-        deliver(on_time)
-        rebuild_derived_tables(warehouse)
-        before = materialize(corrections.session_standing(warehouse.read(tables.SESSIONS)))
-        deliver(late)
+
+    def refresh() -> DataFrame:
         rebuild_derived_tables(warehouse)
-    return corrections.corrected_sessions(before, corrections.session_standing(warehouse.read(tables.SESSIONS)))
+        return materialize(corrections.session_standing(warehouse.read(tables.SESSIONS)))
+
+    append_valid_events = partial(ingest.clean, warehouse=warehouse)
+    before, after = replay(spark, _arrivals(spark, data_dir, cutoff), append_valid_events, after_each=refresh)
+    return corrections.corrected_sessions(before, after)
 
 
 def session_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = CLOSING_TIME) -> DataFrame:

@@ -14,7 +14,9 @@ def split_at_landing_time(received: DataFrame, listing: DataFrame, cutoff: datet
     early_files = broadcast_if_small(
         listing.where(F.col("source_file_modification_time") < cutoff).select("source_file")
     )
-    return received.join(early_files, "source_file", "left_semi"), received.join(early_files, "source_file", "left_anti")
+    on_time = received.join(early_files, "source_file", "left_semi")
+    late = received.join(early_files, "source_file", "left_anti")
+    return on_time, late
 
 
 def split_by_file_name(received: DataFrame, arrivals: int) -> list[DataFrame]:

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder and its parents, unless it exists."""
+    file_system, path = resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     file_system, target_path = resolve(spark, target)

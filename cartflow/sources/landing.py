@@ -22,7 +22,9 @@ EVENT_FIELDS = (
 )
 EVENT_SCHEMA = ", ".join(f"{field} string" for field in EVENT_FIELDS)
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true"}
+# The parser gives up on a line with more fields than maxColumns, and its default is within reach of a
+# file that has lost its line breaks.
+CSV_OPTIONS = {"header": "true", "escape": '"', "maxColumns": "1000000", "recursiveFileLookup": "true"}
 
 # A backlog is worked off in micro-batches of bounded size. By default Spark would also skip a new
 # file whose modification time is a week behind the newest one, which loses late deliveries.

@@ -1,13 +1,14 @@
 """Stored tables: Parquet folders under one location, declared in Spark's catalog."""
 
 import hashlib
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartflow.runtime import new_folder
+from cartflow.runtime import map_concurrently, new_folder
 from cartflow.sources import files
 from cartflow.sources.landing import FILE_STREAM_OPTIONS
 from cartflow.sources.tables import Table
@@ -25,7 +26,6 @@ class Warehouse:
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.schema = schema or f"cartflow_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        self._declared: set[str] = set()
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION {_literal(self.location)}")
 
     @classmethod
@@ -39,7 +39,9 @@ class Warehouse:
 
     def read_stream(self, table: Table) -> DataFrame:
         """The rows of an append-only table as they are added."""
-        return self.spark.readStream.options(**FILE_STREAM_OPTIONS).table(self.declare(table))
+        files.make_folder(self.spark, self.table_folder(table))
+        reader = self.spark.readStream.schema(self.spark.table(self.declare(table)).schema)
+        return reader.options(**FILE_STREAM_OPTIONS).parquet(self.table_folder(table))
 
     def replace(self, table: Table, rows: DataFrame, **partition: int) -> None:
         """Replace all rows, or those of one partition, keeping the table's comment and tags.
@@ -51,6 +53,10 @@ class Warehouse:
         rows = rows.select(*(column for column in table.columns if column not in partition))
         rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
+    def replace_all(self, contents: Iterable[tuple[Table, DataFrame]]) -> None:
+        """Replace the rows of several tables that don't depend on each other, side by side."""
+        map_concurrently(self.spark, lambda content: self.replace(*content), contents)
+
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all rows and read them back."""
         self.replace(table, rows)
@@ -89,18 +95,15 @@ class Warehouse:
 
     def declare(self, table: Table) -> str:
         """Make the table known to the catalog and return its full name."""
-        name = self.full_name(table)
-        if name not in self._declared:
-            folder = self.table_folder(table)
-            was_known = self.spark.catalog.tableExists(name)
+        name, folder = self.full_name(table), self.table_folder(table)
+        if not self.spark.catalog.tableExists(name):
             partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {partitioning} "
                 f"LOCATION {_literal(folder)} {_description(table)}"
             )
-            if table.partition_by and not was_known and files.exists(self.spark, folder):
+            if table.partition_by and files.exists(self.spark, folder) and not self._is_fed_by_stream(table):
                 self.spark.catalog.recoverPartitions(name)
-            self._declared.add(name)
         return name
 
     def refresh(self, table: Table) -> str:
@@ -125,10 +128,13 @@ class Warehouse:
 
     def _batch_target(self, table: Table) -> str:
         """Readers of a stream-fed table see only the files in its commit log, so batch writes would vanish."""
-        if files.exists(self.spark, f"{self.table_folder(table)}/_spark_metadata"):
+        if self._is_fed_by_stream(table):
             raise ValueError(f"{table.name} is fed by a stream and cannot also be written in batch.")
         return self.declare(table)
 
+    def _is_fed_by_stream(self, table: Table) -> bool:
+        return files.exists(self.spark, f"{self.table_folder(table)}/_spark_metadata")
+
 
 def _description(table: Table) -> str:
     tags = ", ".join(f"{_literal(tag)} = {_literal(value)}" for tag, value in table.tags.items())

@@ -25,7 +25,8 @@ def keep_session_risk(events: DataFrame, warehouse: Warehouse, model: PipelineMo
 
     def update(sessions: DataFrame, batch_id: int) -> None:
         scored = score(model, session_features(sessions, "session_end", "has_purchase"))
-        risks.apply(scored.withColumns({"at_risk": predicts_abandonment(), "is_deleted": F.col("has_purchase")}), batch_id)
+        changes = scored.withColumns({"at_risk": predicts_abandonment(), "is_deleted": F.col("has_purchase")})
+        risks.apply(changes, batch_id)
 
     return for_each_batch(changed_sessions(events), warehouse, SESSION_RISK, update)
 

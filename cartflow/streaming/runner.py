@@ -1,13 +1,13 @@
 """Starting streaming jobs: once, continuously, or over a replay of stored events."""
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartflow.runtime import default_settings
-from cartflow.sources.files import temporary_folder
+from cartflow.runtime import Result, default_settings, is_local, map_concurrently
+from cartflow.sources import files
 from cartflow.sources.landing import FILE_STREAM_OPTIONS
 from cartflow.sources.tables import Table
 from cartflow.sources.upserts import UpsertTable
@@ -23,11 +23,17 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+MIN_ROWS_PER_FILE = 25_000
+
 
 def run(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> None:
     """Process what is new and stop; or, given an interval such as ``"30 seconds"``, keep running."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(spark, STATE_SETTINGS):
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default of 200 stores swamps a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -54,23 +60,29 @@ def upsert_into(stream: DataFrame, warehouse: Warehouse, table: Table) -> DataSt
     return for_each_batch(stream, warehouse, table, UpsertTable(warehouse, table).apply)
 
 
-@contextmanager
-def inbox(spark: SparkSession, job: Job) -> Iterator[Callable[[DataFrame], None]]:
-    """Yield a function that delivers stored rows to the job as its next arrival.
+def replay(
+    spark: SparkSession, arrivals: Sequence[DataFrame], job: Job, after_each: Callable[[], Result] = lambda: None
+) -> list[Result]:
+    """Run a job over past arrivals one by one, to see what it would have stored.
 
     The job starts for each arrival and stops after it, so all it remembers is in its checkpoint.
+    Returns what ``after_each`` returned at each of those stops.
     """
-    with temporary_folder(spark, "inbox") as folder:
-
-        def deliver(rows: DataFrame) -> None:
-            rows.write.mode("append").parquet(folder)
-            run(spark, job(spark.readStream.schema(rows.schema).options(**FILE_STREAM_OPTIONS).parquet(folder)))
-
-        yield deliver
-
-
-def replay(spark: SparkSession, arrivals: Iterable[DataFrame], job: Job) -> None:
-    """Run a job over past arrivals one by one, to see what it would have stored."""
-    with inbox(spark, job) as deliver:
-        for rows in arrivals:
-            deliver(rows)
+    with files.temporary_folder(spark, "replay") as folder:
+        inbox = f"{folder}/inbox"
+        files.make_folder(spark, inbox)
+        reader = spark.readStream.schema(arrivals[0].schema).options(**FILE_STREAM_OPTIONS, recursiveFileLookup="true")
+
+        def prepare(number: int) -> None:
+            # Each file is read by one task, so even a small arrival gets a file per core.
+            rows_per_file = math.ceil(arrivals[number].count() / spark.sparkContext.defaultParallelism)
+            writer = arrivals[number].write.option("maxRecordsPerFile", max(rows_per_file, MIN_ROWS_PER_FILE))
+            writer.parquet(f"{folder}/{number}")
+
+        def deliver(number: int) -> Result:
+            files.rename(spark, f"{folder}/{number}", f"{inbox}/{number}")
+            run(spark, job(reader.parquet(inbox)))
+            return after_each()
+
+        map_concurrently(spark, prepare, range(len(arrivals)))
+        return [deliver(number) for number in range(len(arrivals))]

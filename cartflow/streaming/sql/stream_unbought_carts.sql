@@ -1,5 +1,9 @@
 -- uses: clean_events
-SELECT session_id, user_id, product_id, event_ts AS cart_ts, count(*) AS cart_events, sum(price)::DECIMAL(28, 2) AS cart_value
+SELECT
+    session_id, user_id, product_id,
+    event_ts AS cart_ts,
+    count(*) AS cart_events,
+    sum(price)::DECIMAL(28, 2) AS cart_value
 FROM clean_events AS carted
 WHERE event_type = 'cart' AND NOT EXISTS (
     SELECT 1
