@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,7 @@ QUERIES = {
 STREAMS = {
     "clean": (tables.RECEIVED_EVENTS, ingest.clean),
     "quarantine": (tables.RECEIVED_EVENTS, ingest.quarantine),
+    "rule-counts": (tables.RECEIVED_EVENTS, reports.keep_rule_counts),
     "unique-events": (tables.CLEAN_EVENTS, repeats.keep_unique_events),
     "sessions": (tables.CLEAN_EVENTS, sessions.keep_sessions),
     "segments": (tables.CLEAN_EVENTS, reports.keep_segments),
@@ -93,7 +95,8 @@ def _offers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Offer one incentive to each open cart whose risk reaches the threshold."""
     warehouse = _warehouse(spark, args)
     events, model = warehouse.read_stream(tables.CLEAN_EVENTS), load_model(warehouse, args.model)
-    run(spark, risk.offer_incentives(events, warehouse, model, args.threshold), args.every)
+    max_idle = timedelta(minutes=args.idle_minutes)
+    run(spark, risk.offer_incentives(events, warehouse, model, args.threshold, max_idle=max_idle), args.every)
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -118,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
         "--schema": {"help": "catalog schema for the tables; by default named after the warehouse folder"},
         "--model": {"required": True, "help": "name of the model in the warehouse"},
         "--threshold": {"type": float, "default": DECISION_THRESHOLD, "help": "risk at which to make an offer"},
+        "--idle-minutes": {"type": int, "default": 30, "help": "make no offer to a session idle for longer"},
         "--every": {"help": "keep running at this interval, such as '30 seconds', instead of stopping"},
         "--data": {"required": True, "help": "folder that holds the Parquet datasets"},
         "--rows": {"type": int, "default": 20, "help": "number of result rows to show"},
@@ -142,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, "--landing", *place, "--every")
     add("stream", _stream, "job", *place, "--every")
     add("risk", _risk, "--model", *place, "--every")
-    add("offers", _offers, "--model", "--threshold", *place, "--every")
+    add("offers", _offers, "--model", "--threshold", "--idle-minutes", *place, "--every")
     add("show", _show, "table", *place, *result)
     add("query", _query, "name", "--data", *result)
     return parser

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.models.encoding import fit_encoder
-from cartflow.models.inputs import SEED, TRAIN, class_balance, on_side, with_class_weights, with_split
+from cartflow.models.inputs import SEED, class_balance, training_rows, with_split
 from cartflow.operators.features import LABEL, NUMERIC_PREDICTORS
-from cartflow.runtime import map_concurrently
+from cartflow.runtime import map_concurrently, materialize
 
 DECISION_THRESHOLD = 0.5
 
 # Every task of a forest pass keeps statistics for all open nodes, which only pays off over enough rows.
-MIN_ROWS_PER_TASK = 5_000
+MIN_ROWS_PER_TASK = 3_000
 MAX_ROWS_PER_TASK = 500_000
 
 
@@ -49,11 +49,6 @@ FOREST = Classifier(
 )
 
 
-def training_rows(features: DataFrame) -> DataFrame:
-    """The training side of the split, with class weights counted over both sides."""
-    return with_split(with_class_weights(features)).where(on_side(TRAIN))
-
-
 def train(features: DataFrame, classifier: Classifier) -> PipelineModel:
     """Fit one classifier, with its encodings, on the training side of a feature table."""
     return fit(training_rows(features), [classifier])[0]
@@ -65,22 +60,19 @@ def fit(
     """Fit each classifier on all of the weighted rows, which are encoded only once.
 
     A forest draws its samples by position, so the rows are laid out by session id. The model then does
-    not depend on how the table was stored, and a lost partition is rebuilt exactly as it was.
+    not depend on how the table was stored.
     """
     spark = rows.sparkSession
     tasks = _task_count(require_both_labels(rows), spark.sparkContext.defaultParallelism)
     encoder = fit_encoder(rows, numeric)
     laid_out = rows.repartition(tasks, "session_id").sortWithinPartitions("session_id")
-    encoded = encoder.transform(laid_out).select("features", LABEL, "weight").persist()
+    encoded = materialize(encoder.transform(laid_out).select("features", LABEL, "weight"))
 
     def fit_one(classifier: Classifier) -> PipelineModel:
         fitted = classifier.estimator(labelCol=LABEL, **classifier.settings).fit(encoded)
         return PipelineModel([*encoder.stages, fitted])
 
-    try:
-        return map_concurrently(spark, fit_one, classifiers)
-    finally:
-        encoded.unpersist()
+    return map_concurrently(spark, fit_one, classifiers)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from cartflow.models.classifiers import require_both_labels
 from cartflow.models.encoding import feature_names
 from cartflow.models.inputs import model_inputs
 from cartflow.operators.features import LABEL, NUMERIC_PREDICTORS
-from cartflow.runtime import constant_rows
+from cartflow.runtime import constant_rows, materialize
 
 INTERCEPT = "(intercept)"
 
@@ -64,7 +64,7 @@ def odds_ratios(features: DataFrame) -> DataFrame:
     effects = dict.fromkeys(NUMERIC_PREDICTORS, 0.0)
     if standardized:
         rows = inputs.select(array_to_vector(F.array(*standardized.values())).alias("features"), LABEL, "weight")
-        effects.update(zip(standardized, _converged_coefficients(rows)))
+        effects.update(zip(standardized, _converged_coefficients(materialize(rows))))
 
     return constant_rows(
         features.sparkSession,
@@ -81,14 +81,10 @@ def _converged_coefficients(rows: DataFrame) -> np.ndarray:
     If it does not settle, L-BFGS takes over, whose line search needs many more passes but cannot diverge.
     """
     columns = {"labelCol": LABEL, "weightCol": "weight"}
-    rows = rows.persist()
-    try:
-        model = GeneralizedLinearRegression(family="binomial", maxIter=_NEWTON_STEPS, tol=1e-9, **columns).fit(rows)
-        if model.summary.numIterations >= _NEWTON_STEPS or not np.isfinite(model.coefficients.toArray()).all():
-            model = LogisticRegression(maxIter=_UNLIMITED, tol=1e-15, **columns).fit(rows)
-        return model.coefficients.toArray()
-    finally:
-        rows.unpersist()
+    model = GeneralizedLinearRegression(family="binomial", maxIter=_NEWTON_STEPS, tol=1e-9, **columns).fit(rows)
+    if model.summary.numIterations >= _NEWTON_STEPS or not np.isfinite(model.coefficients.toArray()).all():
+        model = LogisticRegression(maxIter=_UNLIMITED, tol=1e-15, **columns).fit(rows)
+    return model.coefficients.toArray()
 
 
 def _ranking(model: PipelineModel, values: np.ndarray, value_name: str) -> pa.Table:

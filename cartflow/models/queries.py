@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartflow.models import curves, encoding, evaluation, explanations, inputs, profiles, validation
+from cartflow.models import curves, encoding, evaluation, explanations, incentives, inputs, profiles, validation
 from cartflow.models.classifiers import FOREST, LOGISTIC, train, train_and_score
 from cartflow.operators.features import first_cart_features, session_features
 from cartflow.operators.queries import valid_events
@@ -109,6 +109,14 @@ def leakage_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.leakage_ablation(CART_SESSIONS.read(spark, data_dir))
 
 
+def incentive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers that scoring the received sessions event by event would have made, and which were wasted."""
+    history = CART_SESSIONS.read(spark, data_dir)
+    forest = train(history, FOREST)
+    threshold = incentives.choose_threshold(forest, history)
+    return incentives.backtest_offers(valid_events(spark, data_dir), forest, threshold)
+
+
 # Evaluating stored scores
 
 

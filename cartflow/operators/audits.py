@@ -1,10 +1,12 @@
 """Checks on a load: which rules fail, what each file brought, and what was sent more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.functions import utc
 from cartflow.functions.events import PURCHASE, count_events, sum_prices
 from cartflow.operators.cleaning import check_rules, quality_rules
+from cartflow.operators.skew import broadcast_if_small
 from cartflow.runtime import materialize
 
 # Events carry no id. Two clean rows that agree in these columns are taken to be the same event.
@@ -69,7 +71,7 @@ def repeated_events(events: DataFrame, listing: DataFrame) -> DataFrame:
     copies = materialize(events.groupBy(*EVENT_IDENTITY, "source_file").agg(F.count("*").alias("copies")))
     landing_order = F.struct(F.isnull("landed_at").alias("unlisted"), "landed_at", "source_file")
     first_deliveries = (
-        copies.join(_landing_times(listing), "source_file", "left")
+        copies.join(broadcast_if_small(_landing_times(listing)), "source_file", "left")
         .groupBy(*EVENT_IDENTITY)
         .agg(F.min(landing_order)["source_file"].alias("source_file"))
         .groupBy("source_file")
@@ -90,5 +92,21 @@ def repeated_events(events: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def arrival_lateness(events: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per event type and whole days from event to landing: the events, and the share arrived by then.
+
+    It tells how long to wait before figures can be called final. Only listed files have a landing time.
+    """
+    days_late = F.greatest(F.floor(utc.seconds_between("event_ts", "landed_at") / utc.DAY), F.lit(0))
+    same_type = Window.partitionBy("event_type")
+    arrived = F.sum("events").over(same_type.orderBy("days_late"))
+    return (
+        events.join(broadcast_if_small(_landing_times(listing)), "source_file")
+        .groupBy("event_type", days_late.cast("int").alias("days_late"))
+        .agg(F.count("*").alias("events"))
+        .withColumn("arrived_share", arrived / F.sum("events").over(same_type))
+    )
+
+
 def _landing_times(listing: DataFrame) -> DataFrame:
     return listing.select("source_file", F.col("source_file_modification_time").alias("landed_at"))

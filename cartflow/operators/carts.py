@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cartflow.functions import utc
 from cartflow.functions.events import CART, PURCHASE, REMOVAL, count_events, is_event
 from cartflow.functions.ratios import rate
+from cartflow.operators import skew
 from cartflow.operators.sessions import SESSION_KEY, summarize_sessions
-from cartflow.operators.skew import broadcast_if_small, largest, over_earlier_rows, over_group, smallest, total
 
 
 def product_outcomes(events: DataFrame) -> DataFrame:
@@ -29,8 +29,8 @@ def product_outcomes(events: DataFrame) -> DataFrame:
 
 def abandoned_items(events: DataFrame) -> DataFrame:
     """What still lies in the carts of sessions that bought nothing, valued at the latest carted price."""
-    lines = over_group(
-        _cart_lines(events), keys=["session_id"], spread_by=["product_id"], session_purchases=total("purchases")
+    lines = skew.over_group(
+        _cart_lines(events), keys=["session_id"], spread_by=["product_id"], session_purchases=skew.total("purchases")
     )
     quantity = F.col("carts") - F.col("removals")
     return lines.where((F.col("session_purchases") == 0) & (quantity > 0)).select(
@@ -55,17 +55,17 @@ def recovered_carts(events: DataFrame, within_seconds: int = 7 * utc.DAY) -> Dat
         events.where(is_event(CART))
         .select(*SESSION_KEY, "product_id")
         .distinct()
-        .join(broadcast_if_small(abandoned), "session_id")
+        .join(skew.broadcast_if_small(abandoned), "session_id")
         .select(*SESSION_KEY, "product_id", F.col("session_end").alias("moment"), F.lit(False).alias("bought"))
     )
     purchases = events.where(is_event(PURCHASE)).select(
         "user_id", "product_id", F.col("event_ts").alias("moment"), F.lit(True).alias("bought")
     )
-    timeline = over_earlier_rows(
+    timeline = skew.over_earlier_rows(
         carted.unionByName(purchases.distinct(), allowMissingColumns=True),
         keys=["user_id", "product_id"],
         order=[F.desc("moment"), "bought"],
-        next_purchase=smallest(F.when(F.col("bought"), F.col("moment"))),
+        next_purchase=skew.smallest(F.when(F.col("bought"), F.col("moment"))),
     )
     recovery = F.when(utc.seconds_between("moment", "next_purchase") <= within_seconds, F.col("next_purchase"))
     return (
@@ -81,15 +81,15 @@ def recovered_carts(events: DataFrame, within_seconds: int = 7 * utc.DAY) -> Dat
 
 def purchase_lags(events: DataFrame) -> DataFrame:
     """Each purchase with the user's latest cart of that product up to then: the wait and the price change."""
-    timeline = over_earlier_rows(
-        events.where(is_event(CART, PURCHASE)).select(
-            *SESSION_KEY, "product_id", "event_ts", "price", is_event(PURCHASE).alias("bought")
-        ),
+    timeline = skew.over_earlier_rows(
+        events.where(is_event(CART, PURCHASE))
+        .groupBy(*SESSION_KEY, "product_id", "event_ts", "price", is_event(PURCHASE).alias("bought"))
+        .agg(F.count("*").alias("copies")),
         keys=["user_id", "product_id"],
         order=["event_ts", "bought"],
-        cart=largest(F.when(~F.col("bought"), F.struct("event_ts", "price"))),
+        cart=skew.largest(F.when(~F.col("bought"), F.struct("event_ts", "price"))),
     )
-    return timeline.where("bought").select(
+    different_purchases = timeline.where("bought").select(
         *SESSION_KEY,
         "product_id",
         F.col("event_ts").alias("purchase_ts"),
@@ -98,7 +98,9 @@ def purchase_lags(events: DataFrame) -> DataFrame:
         F.col("cart.price").alias("cart_price"),
         utc.seconds_between("cart.event_ts", "event_ts").alias("lag_seconds"),
         (F.col("price") - F.col("cart.price")).alias("price_change"),
+        "copies",
     )
+    return skew.repeat_rows(different_purchases, "copies")
 
 
 def _cart_lines(events: DataFrame) -> DataFrame:

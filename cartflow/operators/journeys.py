@@ -10,17 +10,19 @@ from cartflow.runtime import constant_rows, materialize
 
 STATE = ("category_level_1", "event_type")
 
+MAX_DIRECT_PAIRS = 250_000
 
-def purchase_chances(events: DataFrame, max_direct_states: int = 1000, tolerance: float = 1e-12) -> DataFrame:
+
+def purchase_chances(events: DataFrame, max_direct_states: int = 3000, tolerance: float = 1e-12) -> DataFrame:
     """Per state: its number of moves, and the chance that a shopper in it goes on to buy.
 
-    The events reduce to one count per observed pair of states. A chain of up to ``max_direct_states``
-    states is a small linear system and is solved directly. A larger one is iterated on the cluster
-    until every chance is known to within ``tolerance``.
+    The events reduce to one count per observed pair of states. A chain with few enough states and pairs
+    is a small linear system and is solved directly. Any other is iterated on the cluster until every
+    chance is known to within ``tolerance``.
     """
     moves = materialize(observed_moves(events))
-    states = materialize(moves.groupBy("source").agg(F.sum("moves").alias("moves")))
-    if 0 < states.count() <= max_direct_states:
+    states = moves.groupBy("source").agg(F.sum("moves").alias("moves"))
+    if 0 < moves.count() <= MAX_DIRECT_PAIRS and states.count() <= max_direct_states:
         chances = _solve_directly(moves)
     else:
         chances = _solve_by_iteration(moves, tolerance)

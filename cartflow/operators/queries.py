@@ -32,6 +32,11 @@ def repeated_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated_events(valid_events(spark, data_dir), LANDING_FILES.read(spark, data_dir))
 
 
+def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after they happened the events of each type landed."""
+    return audits.arrival_lateness(valid_events(spark, data_dir), LANDING_FILES.read(spark, data_dir))
+
+
 def cohort_label_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart sessions and their abandonment rate by month, as a check on a refresh."""
     return funnels.abandonment_by_month(summarize_sessions(valid_events(spark, data_dir)))

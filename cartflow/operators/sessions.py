@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions import utc
 from cartflow.functions.events import CART, PURCHASE, REMOVAL, VIEW, count_events, sum_prices
+from cartflow.operators.skew import largest, over_rows_so_far, smallest, total
 from cartflow.sources.tables import SESSIONS
 
 SESSION_KEY = ("session_id", "user_id")
@@ -50,6 +51,46 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
     return describe_sessions(events.groupBy(*SESSION_KEY).agg(*session_totals()))
 
 
+def sessions_over_time(events: DataFrame) -> DataFrame:
+    """Each session as it stood after every second in which it had an event; that second is ``session_end``."""
+    first_met = (
+        met_values(events, "event_ts").groupBy(*SESSION_KEY, "kind", "value").agg(F.min("event_ts").alias("moment"))
+    )
+    seconds = (
+        events.select(*ROLLUP_INPUT, F.col("event_ts").alias("moment"))
+        .unionByName(first_met, allowMissingColumns=True)
+        .groupBy(*SESSION_KEY, "moment")
+        .agg(*session_totals(), *met_value_counts(), F.sum("price").alias("all_prices"))
+    )
+    counts = ("event_count", "view_count", "cart_count", "remove_count", "purchase_count", *DIVERSITY)
+    money = ("cart_value_events", "purchase_value", "all_prices")
+    so_far = over_rows_so_far(
+        seconds,
+        keys=["session_id"],
+        order=["moment"],
+        session_start=smallest("session_start"),
+        first_touch=smallest("first_touch"),
+        max_event_price=largest("max_event_price"),
+        **{name: total(name) for name in counts + money},
+    ).withColumns({name: F.col(name).cast("decimal(28,2)") for name in money})
+    mean_price = (F.col("all_prices") / F.col("event_count")).cast("decimal(22,6)")
+    return describe_sessions(so_far.withColumn("avg_event_price", mean_price)).select(*SESSIONS.columns)
+
+
+def met_values(events: DataFrame, *also: str) -> DataFrame:
+    """The product, category and brand of each event as rows: the session, a ``kind`` and a ``value``."""
+    values = [
+        F.struct(F.lit(kind).alias("kind"), F.col(column).cast("string").alias("value"))
+        for kind, column in enumerate(DIVERSITY.values())
+    ]
+    return events.select(*SESSION_KEY, *also, F.inline(F.array(*values))).where(F.col("value").isNotNull())
+
+
+def met_value_counts() -> list[Column]:
+    """Aggregates: the three distinct counts, over rows of ``met_values`` that hold each value once."""
+    return [F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(DIVERSITY)]
+
+
 def session_totals() -> list[Column]:
     """The aggregates that need a fixed amount of state per session. Rows without an event are ignored."""
     # Events often share a second; the later fields make the first touch the same on every run.

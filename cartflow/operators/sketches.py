@@ -3,7 +3,7 @@
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.functions import utc
@@ -19,7 +19,8 @@ PRICE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 # A frequent-items sketch of this size miscounts a product by at most 0.03% of all rows.
 TRACKED_PRODUCTS = 10_000
-SKETCH_MERGE_TASKS = 256
+
+MERGE_LANES = 256
 
 
 def daily_reach(events: DataFrame) -> DataFrame:
@@ -57,10 +58,12 @@ def price_quantiles(events: DataFrame) -> DataFrame:
     ]
     return (
         events.where(is_event(PURCHASE, REMOVAL))
+        .groupBy("event_type", "category_level_1", _merge_lane())
+        .agg(F.count("*").alias("events"), F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("event_type", "category_level_1")
         .agg(
-            F.count("*").alias("total_eventos"),
-            F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"),
+            F.sum("events").alias("total_eventos"),
+            F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
         .select("event_type", "category_level_1", "total_eventos", *quantiles)
     )
@@ -70,18 +73,17 @@ def most_removed_products(events: DataFrame, min_share: float = 0.005) -> DataFr
     """The products behind at least ``min_share`` of all removals, with their estimated removals.
 
     The cut is made a tenth below ``min_share``, so that an underestimate never hides a product.
-    Sketches are merged in two levels, so that no task has to take in one from every input partition.
     """
     cut = 0.9 * min_share
     tracked = F.lit(max(TRACKED_PRODUCTS, math.ceil(50 / min_share)))
     merged = (
         events.where(is_event(REMOVAL))
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGE_TASKS)))
+        .groupBy("event_type", _merge_lane())
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("product_id"), tracked).alias("sketch"),
             F.count("*").alias("all_removals"),
         )
-        .groupBy(F.lit(REMOVAL))
+        .groupBy("event_type")
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("all_removals").alias("all_removals"),
@@ -91,3 +93,8 @@ def most_removed_products(events: DataFrame, min_share: float = 0.005) -> DataFr
     return merged.select(F.inline(leaders).alias("product_id", "removals"), "all_removals").where(
         F.col("removals") >= F.col("all_removals") * cut
     )
+
+
+def _merge_lane() -> Column:
+    """An extra grouping key for a first merge, so that no task takes in a sketch from every input partition."""
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES))

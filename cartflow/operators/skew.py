@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from cartflow.runtime import materialize
 
+Order = Sequence[Column | str]
+
 
 class Measure(NamedTuple):
     """An aggregate of ``value`` that can be taken in parts; ``combine`` joins two nullable parts."""
@@ -22,10 +24,13 @@ class Measure(NamedTuple):
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec) -> Column:
+        return self.aggregate(self.value).over(window)
+
 
 def total(value: Column | str) -> Measure:
     """The sum, 0 over no values."""
-    return Measure(value, F.sum, lambda one, other: F.coalesce(one, F.lit(0)) + F.coalesce(other, F.lit(0)))
+    return Measure(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
 
 
 def smallest(value: Column | str) -> Measure:
@@ -38,39 +43,27 @@ def largest(value: Column | str) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
-def over_earlier_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
-) -> DataFrame:
+def over_earlier_rows(rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure) -> DataFrame:
     """Add each measure, taken over the rows of the same key that come before the row in ``order``.
 
     Rows that tie in ``order`` are put in some order among themselves.
     """
+    return _running(rows, keys, order, measures, last_row=-1)
 
-    def frame(window: WindowSpec, *ordering: Column | str) -> WindowSpec:
-        return window.orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-
-    in_block = frame(Window.partitionBy(*keys, "_block"), *order)
-    blocks = _with_blocks(rows, keys, order, measures, frame(Window.partitionBy("_key"), "_block"))
-    return blocks.select(
-        *rows.columns,
-        *(
-            measure.combine(F.col(f"_carry.{name}"), measure.aggregate(measure.value).over(in_block)).alias(name)
-            for name, measure in measures.items()
-        ),
-    )
+
+def over_rows_so_far(rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure) -> DataFrame:
+    """Like ``over_earlier_rows``, but with the row itself included."""
+    return _running(rows, keys, order, measures, last_row=Window.currentRow)
 
 
-def over_group(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **measures: Measure) -> DataFrame:
+def over_group(rows: DataFrame, keys: Sequence[str], spread_by: Order, **measures: Measure) -> DataFrame:
     """Add each measure, taken over all rows of the same key. A large key is cut along ``spread_by``."""
     in_block = Window.partitionBy(*keys, "_block")
-    blocks = _with_blocks(rows, keys, spread_by, measures, Window.partitionBy("_key"))
-    return blocks.select(
-        *rows.columns,
-        *(
-            F.coalesce(F.col(f"_carry.{name}"), measure.aggregate(measure.value).over(in_block)).alias(name)
-            for name, measure in measures.items()
-        ),
-    )
+    results = {
+        name: measure.combine(F.coalesce(f"_carry.{name}", measure.over(in_block)), F.lit(None))
+        for name, measure in measures.items()
+    }
+    return _in_blocks(rows, keys, spread_by, measures, Window.partitionBy("_key"), results)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
@@ -83,23 +76,53 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def _with_blocks(
+def repeat_rows(rows: DataFrame, copies: str, per_task: int = 100_000) -> DataFrame:
+    """Undo a count of identical rows: each row as often as ``copies`` says, a huge number by many tasks."""
+    columns = [name for name in rows.columns if name != copies]
+    portions = F.sequence(F.col(copies), F.lit(1), F.lit(-per_task))
+    return (
+        rows.withColumn("_remaining", F.explode(portions))
+        .repartition(*columns, "_remaining")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_remaining", F.lit(per_task)))))
+        .select(*columns)
+    )
+
+
+def _running(
+    rows: DataFrame, keys: Sequence[str], order: Order, measures: dict[str, Measure], last_row: int
+) -> DataFrame:
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+    earlier_blocks = Window.partitionBy("_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    results = {
+        name: measure.combine(F.col(f"_carry.{name}"), measure.over(in_block)) for name, measure in measures.items()
+    }
+    return _in_blocks(rows, keys, order, measures, earlier_blocks, results)
+
+
+def _in_blocks(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Order,
     measures: dict[str, Measure],
     across_blocks: WindowSpec,
+    results: dict[str, Column],
 ) -> DataFrame:
-    """Add ``_block`` and, for keys at the edge of a block, their measures ``across_blocks`` as ``_carry``."""
-    # The input partition tells identical rows apart, so that even a flood of copies is cut up.
+    """Add ``results``, which may use the row's ``_block`` and its key's measures ``across_blocks``.
+
+    Those measures are in the struct ``_carry``, which is null for a key that is not at a block's edge.
+    """
+    # The input partition breaks ties, so that even rows that are equal in key and order are cut up.
     # Block borders come from a sample, and are materialized so that every reader sees the same ones.
-    blocks = materialize(
+    cut_up = materialize(
         rows.withColumn("_block", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_block")
         .withColumn("_block", F.spark_partition_id())
-    ).withColumn("_key", F.struct(*keys))
-
+    )
+    blocks = cut_up.withColumn("_key", F.struct(*keys))
     edges = blocks.groupBy("_block").agg(F.explode(F.array(F.min("_key"), F.max("_key"))).alias("_key"))
+    if cut_up.rdd.getNumPartitions() == 1:
+        edges = edges.limit(0)
+
     carried = [measure.aggregate(name).over(across_blocks).alias(name) for name, measure in measures.items()]
     carry = (
         blocks.join(F.broadcast(edges), ["_block", "_key"], "left_semi")
@@ -107,4 +130,5 @@ def _with_blocks(
         .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
         .select("_block", "_key", F.struct(*carried).alias("_carry"))
     )
-    return blocks.join(F.broadcast(carry), ["_block", "_key"], "left")
+    with_carry = blocks.join(F.broadcast(carry), ["_block", "_key"], "left")
+    return with_carry.withColumns(results).drop("_block", "_key", "_carry")

@@ -14,7 +14,8 @@ def merge_arrival(events: DataFrame, warehouse: Warehouse, arrival: int) -> None
     """Insert the sessions that the clean events start, and update those that they continue.
 
     Arrivals are numbered from 0, and merging one again changes nothing. Only touched sessions are
-    written. They are rolled up afresh from their stored events, which keeps the distinct counts exact.
+    written. A continued session is rolled up afresh with its earlier events, which keeps its distinct
+    counts exact; history older than every continued session is not read.
     """
     sessions = UpsertTable(warehouse, MERGED_SESSIONS)
     expected = sessions.last_batch() + 1
@@ -22,25 +23,26 @@ def merge_arrival(events: DataFrame, warehouse: Warehouse, arrival: int) -> None
         raise ValueError(f"Arrival {arrival} is out of turn; the next one to merge is {expected}.")
 
     warehouse.replace(MERGED_EVENTS, events, batch_id=arrival)
-    stored = warehouse.read(MERGED_EVENTS)
-    relevant = stored.where(F.col("batch_id") == arrival)
-    if arrival > 0:
-        touched = broadcast_if_small(relevant.select("session_id").distinct())
-        earlier = stored.where(F.col("batch_id") < arrival).join(touched, "session_id", "left_semi")
-        relevant = relevant.unionByName(earlier)
-    sessions.apply(roll_up_sessions(relevant), arrival)
+    stored_events = warehouse.read(MERGED_EVENTS)
+    new_events = stored_events.where(F.col("batch_id") == arrival)
+    continued = broadcast_if_small(
+        sessions.as_of(arrival - 1)
+        .join(new_events.select("session_id").distinct(), "session_id", "left_semi")
+        .select("session_id", F.col("session_start").alias("known_since"))
+    )
+    oldest_start = continued.agg(F.unix_seconds(F.min("known_since"))).first()[0]
+    earlier_events = stored_events.where(
+        (F.col("batch_id") < arrival) & (F.col("event_ts") >= F.timestamp_seconds(F.lit(oldest_start)))
+    ).join(continued, "session_id", "left_semi")
+
+    touched = roll_up_sessions(new_events.unionByName(earlier_events)).join(continued, "session_id", "left")
+    change = F.when(F.col("known_since").isNull(), "inserted").otherwise("updated")
+    sessions.apply(touched.withColumn("last_change", change), arrival)
 
 
-def sessions_with_last_change(warehouse: Warehouse) -> DataFrame:
+def sessions_after_latest_arrival(warehouse: Warehouse) -> DataFrame:
     """The merged sessions, each marked ``inserted``, ``updated`` or ``unchanged`` by the latest arrival."""
     sessions = UpsertTable(warehouse, MERGED_SESSIONS)
     latest = sessions.last_batch()
-    known_before = sessions.as_of(latest - 1).select("session_id", F.lit(True).alias("was_known"))
-    last_change = (
-        F.when(F.col("batch_id") < latest, "unchanged").when(F.col("was_known"), "updated").otherwise("inserted")
-    )
-    return (
-        sessions.as_of(latest)
-        .join(known_before, "session_id", "left")
-        .select(*MERGED_SESSIONS.columns, last_change.alias("last_change"))
-    )
+    change = F.when(F.col("batch_id") == latest, F.col("last_change")).otherwise("unchanged")
+    return sessions.as_of(latest).withColumn("last_change", change).drop("batch_id")

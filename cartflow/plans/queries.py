@@ -98,7 +98,7 @@ def session_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = CLOSIN
     warehouse = Warehouse.scratch(spark)
     for number, received in enumerate(_arrivals(spark, data_dir, cutoff)):
         merging.merge_arrival(clean_events(received), warehouse, number)
-    return merging.sessions_with_last_change(warehouse)
+    return merging.sessions_after_latest_arrival(warehouse)
 
 
 def monthly_restatement(spark: SparkSession, data_dir: str, cutoff: datetime = CLOSING_TIME) -> DataFrame:

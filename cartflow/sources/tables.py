@@ -11,7 +11,7 @@ from cartflow.sources.landing import EVENT_SCHEMA
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``key`` is set on tables that are kept current by upserts."""
+    """A stored table. ``key`` and ``snapshot_every`` describe tables that are kept current by upserts."""
 
     name: str
     comment: str
@@ -19,6 +19,7 @@ class Table:
     schema: str
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    snapshot_every: int = 200
 
     @cached_property
     def columns(self) -> list[str]:
@@ -91,7 +92,9 @@ SESSIONS = Table(
         start_hour int, is_weekend boolean, cohort_month string""",
 )
 
-MERGED_SESSIONS = replace(SESSIONS, name="sessions_merged", key=("session_id",))
+MERGED_SESSIONS = replace(
+    SESSIONS, name="sessions_merged", schema=f"{SESSIONS.schema}, last_change string", key=("session_id",)
+)
 
 LIVE_SESSIONS = replace(SESSIONS, name="sessions_live", key=("session_id",))
 
@@ -150,6 +153,14 @@ DAILY_REACH = Table(
 
 LIVE_SEGMENTS = replace(SEGMENTS, name="segments_live", key=("category_level_1", "brand", "rango_precio"))
 
+RULE_COUNTS = Table(
+    name="quality_rule_counts",
+    comment="Received events that passed and failed each quality rule so far",
+    tags=GOLD,
+    schema="rule_name string, passed bigint, failed bigint, failed_only bigint",
+    key=("rule_name",),
+)
+
 HOURLY_ACTIVITY = Table(
     name="hourly_activity",
     comment="Events by type and revenue in each UTC hour",

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartflow.models.classifiers import FOREST, train
+from cartflow.models.incentives import choose_threshold
 from cartflow.models.registry import load_model, save_model
-from cartflow.models.validation import choose_threshold
 from cartflow.operators import cleaning
 from cartflow.sources import tables
 from cartflow.sources.arrivals import split_by_file_name
@@ -25,9 +25,6 @@ from cartflow.streaming.runner import replay
 
 ARRIVALS = 3
 
-# In the replay, an incentive wasted on a buyer is as bad as five abandoned carts that got none.
-INCENTIVE_COST = 5
-
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean event table, built arrival by arrival."""
@@ -36,6 +33,13 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.CLEAN_EVENTS).drop("source_file_path", "processing_timestamp")
 
 
+def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes and failures of each quality rule, kept current as rows are received."""
+    warehouse = Warehouse.scratch(spark)
+    replay(spark, _arrivals(spark, data_dir), partial(reports.keep_rule_counts, warehouse=warehouse))
+    return UpsertTable(warehouse, tables.RULE_COUNTS).read()
+
+
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each different event once, although rows repeat and files are sent again."""
     warehouse = Warehouse.scratch(spark)
@@ -99,7 +103,7 @@ def stream_incentive_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     history = CART_SESSIONS.read(spark, data_dir)
     forest = _stored_forest(warehouse, history)
-    threshold = choose_threshold(forest, history, INCENTIVE_COST)
+    threshold = choose_threshold(forest, history)
     _replay_clean_events(warehouse, data_dir, partial(risk.offer_incentives, model=forest, threshold=threshold))
     return warehouse.read(tables.INCENTIVE_OFFERS)
 

@@ -5,12 +5,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartflow.functions import utc
 from cartflow.functions.events import activity_totals
+from cartflow.operators.audits import rule_counts
 from cartflow.operators.segments import segment_abandonment
-from cartflow.sources.tables import HOURLY_ACTIVITY, LIVE_SEGMENTS
+from cartflow.sources.tables import HOURLY_ACTIVITY, LIVE_SEGMENTS, RULE_COUNTS
 from cartflow.sources.warehouse import Warehouse
 from cartflow.streaming.runner import upsert_into
 
 
+def keep_rule_counts(received: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep the counts of received rows that pass and fail each quality rule current."""
+    return upsert_into(rule_counts(received), warehouse, RULE_COUNTS)
+
+
 def keep_segments(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep abandonment by category, brand and price band current."""
     return upsert_into(segment_abandonment(events), warehouse, LIVE_SEGMENTS)

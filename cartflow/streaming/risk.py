@@ -3,6 +3,8 @@
 Both jobs score with a stored model, and stored models never change, so a restart scores as before.
 """
 
+from datetime import timedelta
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,17 +34,24 @@ def keep_session_risk(events: DataFrame, warehouse: Warehouse, model: PipelineMo
 
 
 def offer_incentives(
-    events: DataFrame, warehouse: Warehouse, model: PipelineModel, threshold: float, coupon_from: float = 50.0
+    events: DataFrame,
+    warehouse: Warehouse,
+    model: PipelineModel,
+    threshold: float,
+    coupon_from: float = 50.0,
+    max_idle: timedelta | None = None,
 ) -> DataStreamWriter:
     """Make one offer per open cart, in the first micro-batch in which its risk reaches the threshold.
 
     Carts worth at least ``coupon_from`` get a coupon and cheaper ones a reminder. An offer is never
-    repeated or withdrawn, and a session whose purchase is already known gets none.
+    repeated or withdrawn, and a session whose purchase is already known gets none. Nor does one whose
+    last event is over ``max_idle`` ago by the clock, so that a backlog does not trigger stale offers.
     """
     incentive = F.when(F.col("cart_value_events") >= coupon_from, "coupon").otherwise("reminder")
+    is_live = F.col("session_end") >= F.current_timestamp() - F.lit(max_idle) if max_idle else F.lit(True)
 
     def offer(sessions: DataFrame, batch_id: int) -> None:
-        open_carts = session_features(sessions.where("is_abandoned_cart"), "session_end")
+        open_carts = session_features(sessions.where(F.col("is_abandoned_cart") & is_live), "session_end")
         due = materialize(score(model, open_carts).where(F.col("probability") >= threshold))
         already_served = (
             warehouse.read(INCENTIVE_OFFERS)

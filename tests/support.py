@@ -3,6 +3,7 @@
 import csv
 import os
 from collections import Counter
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -17,6 +18,8 @@ from cartflow.operators.cleaning import clean_events
 from cartflow.runtime import build_session
 from cartflow.sources.datasets import RAW_EVENTS
 from cartflow.sources.landing import EVENT_FIELDS
+from cartflow.sources.warehouse import Warehouse
+from cartflow.streaming.runner import replay
 
 # A Saturday.
 START = datetime(2024, 1, 6, 10, tzinfo=UTC)
@@ -89,6 +92,12 @@ def land(folder: Path, name: str, rows: list[dict]) -> None:
         writer.writerows(rows)
 
 
+def states_after(warehouse: Warehouse, job: Callable, arrivals: list[list[dict]], read: Callable) -> list:
+    """What ``read`` finds after each arrival has been cleaned and streamed through the job."""
+    spark = warehouse.spark
+    return replay(spark, [cleaned(spark, *rows) for rows in arrivals], lambda stream: job(stream, warehouse), read)
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

@@ -13,7 +13,7 @@ from cartflow.plans import modelling
 from cartflow.plans.queries import score_new_sessions
 from cartflow.sources.datasets import CART_SESSIONS
 from cartflow.sources.tables import RUN_HISTORY
-from cartflow.streaming.queries import stream_incentive_triggers, stream_session_risk
+from cartflow.streaming.queries import stream_session_risk
 from tests import awkward
 from tests.support import bag, frame, pairwise_auc, records, sample_dir, values
 
@@ -235,11 +235,3 @@ def test_new_sessions_are_scored_well_and_alike_in_batch_and_stream(spark, data_
     assert 0.72 < pairwise_auc(batch[LABEL], batch.probability) < 0.95
     live = dict(values(stream_session_risk(spark, data_dir), "session_id", "probability"))
     assert live == batch[batch[LABEL] == 1].probability.to_dict()
-
-
-def test_every_cart_that_ends_up_risky_got_exactly_one_offer(spark, awkward_dir):
-    offers = stream_incentive_triggers(spark, awkward_dir).toPandas()
-    [threshold] = set(offers.threshold)
-    assert offers.session_id.is_unique and (offers.probability >= threshold).all()
-    final = score_new_sessions(spark, awkward_dir).toPandas()
-    assert set(final[(final[LABEL] == 1) & (final.probability >= threshold)].session_id) <= set(offers.session_id)

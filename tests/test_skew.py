@@ -66,6 +66,14 @@ def test_a_flood_of_identical_rows_is_shared_between_tasks(spark):
     assert max(Counter(tasks).values()) <= 4000
 
 
+def test_counted_rows_are_repeated_by_several_tasks(spark):
+    counts = {"once": 1, "exactly full": 100, "flood": 5001}
+    rows = frame(spark, [{"name": name, "n": count} for name, count in counts.items()], "name string, n bigint")
+    names, tasks = zip(*values(skew.repeat_rows(rows, "n", per_task=100).select("name", F.spark_partition_id())))
+    assert Counter(names) == counts
+    assert max(Counter(tasks).values()) <= 1500
+
+
 def test_only_a_side_counted_to_be_small_is_broadcast(spark, plan_of):
     large, side = spark.range(1000), spark.range(10)
     assert "BroadcastHashJoin" in plan_of(large.join(skew.broadcast_if_small(side, max_rows=10), "id"))

@@ -13,7 +13,7 @@ from cartflow.sources.warehouse import Warehouse
 from cartflow.streaming.runner import replay
 from tests.support import frame, values
 
-STOCK = Table("stock", "Units in the shop's stock", {"layer": "test"}, "item string, units int", key=("item",))
+STOCK = Table("stock", "The shop's stock", {"layer": "test"}, "item string, units int", key=("item",), snapshot_every=2)
 
 
 def stock(spark, **units):
@@ -51,7 +51,7 @@ def test_a_temporary_folder_is_gone_afterwards(spark):
 
 
 def test_upserts_follow_a_dictionary_across_snapshots_and_retries(spark, warehouse):
-    table = UpsertTable(warehouse, STOCK, snapshot_every=2)
+    table = UpsertTable(warehouse, STOCK)
     batches = [{"a": 1, "b": 1, "c": 1}, {"a": 2, "b": None}, {"d": 3, "unknown": None}, {}, {"b": 5, "a": None}]
     expected = {}
     assert table.read().isEmpty()
@@ -62,7 +62,7 @@ def test_upserts_follow_a_dictionary_across_snapshots_and_retries(spark, warehou
         expected = {item: units for item, units in (expected | changes).items() if units is not None}
         assert sorted(values(spark.table(warehouse.full_name(STOCK)))) == sorted(expected.items())
 
-    reopened = UpsertTable(Warehouse(spark, warehouse.location, schema="stock_reopened"), STOCK, snapshot_every=2)
+    reopened = UpsertTable(Warehouse(spark, warehouse.location, schema="stock_reopened"), STOCK)
     assert dict(values(reopened.read())) == expected
     assert sorted(values(reopened.as_of(3))) == [("a", 2, 1), ("c", 1, 0), ("d", 3, 2)]
 
