@@ -11,9 +11,10 @@ from cartflow.models import queries as model_queries
 from cartflow.models.classifiers import DECISION_THRESHOLD
 from cartflow.models.registry import load_model
 from cartflow.operators import queries as event_queries
+from cartflow.operators.features import first_cart_features
 from cartflow.plans import modelling, refresh
 from cartflow.plans import queries as job_queries
-from cartflow.runtime import build_session
+from cartflow.runtime import build_session, materialize
 from cartflow.sources import tables
 from cartflow.sources.upserts import UpsertTable
 from cartflow.sources.warehouse import Warehouse
@@ -63,7 +64,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and compare both classifiers on the stored features, and store the better one."""
     warehouse = _warehouse(spark, args)
-    return modelling.train_and_compare(warehouse.read(tables.FEATURES), warehouse, args.model)
+    if args.at_first_cart:
+        features = materialize(first_cart_features(warehouse.read(tables.CLEAN_EVENTS)))
+    else:
+        features = warehouse.read(tables.FEATURES)
+    return modelling.train_and_compare(features, warehouse, args.model)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -120,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         "--warehouse": {"required": True, "help": "folder that holds the tables, stream progress and models"},
         "--schema": {"help": "catalog schema for the tables; by default named after the warehouse folder"},
         "--model": {"required": True, "help": "name of the model in the warehouse"},
+        "--at-first-cart": {"action": "store_true", "help": "learn only from what was known at the first cart"},
         "--threshold": {"type": float, "default": DECISION_THRESHOLD, "help": "risk at which to make an offer"},
         "--idle-minutes": {"type": int, "default": 30, "help": "make no offer to a session idle for longer"},
         "--every": {"help": "keep running at this interval, such as '30 seconds', instead of stopping"},
@@ -141,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
 
     place, result = ("--warehouse", "--schema"), ("--rows", "--output")
     add("refresh", _refresh, "--landing", *place, *result)
-    add("train", _train, "--model", *place, *result)
+    add("train", _train, "--model", "--at-first-cart", *place, *result)
     add("score", _score, "--model", *place, *result)
     add("load", _load, "--landing", *place, "--every")
     add("stream", _stream, "job", *place, "--every")

@@ -1,8 +1,9 @@
 """The two abandonment classifiers: how they are fitted, and how they score sessions."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -17,35 +18,45 @@ from cartflow.runtime import map_concurrently, materialize
 
 DECISION_THRESHOLD = 0.5
 
-# Every task of a forest pass keeps statistics for all open nodes, which only pays off over enough rows.
-MIN_ROWS_PER_TASK = 3_000
 MAX_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A kind of model with its training settings."""
+    """A kind of model with its training settings.
+
+    Training makes many short passes, so a task needs ``min_rows_per_task`` rows to be worth starting.
+    """
 
     name: str
     run_name: str
-    estimator: type[Estimator]
+    estimator: Callable[..., Estimator]
     settings: Mapping[str, object]
+    min_rows_per_task: int
 
     def with_settings(self, **settings: object) -> "Classifier":
+        """The same classifier with some settings changed."""
         return replace(self, settings={**self.settings, **settings})
 
+    def task_count(self, rows: int, cores: int) -> int:
+        """Enough tasks to use the cores if the rows allow it, and more if they would be too large."""
+        return max(min(cores, math.ceil(rows / self.min_rows_per_task)), math.ceil(rows / MAX_ROWS_PER_TASK))
+
 
 LOGISTIC = Classifier(
     name="Logistic Regression",
     run_name="logistic_baseline",
     estimator=LogisticRegression,
     settings={"maxIter": 50, "weightCol": "weight"},
+    min_rows_per_task=50_000,
 )
 FOREST = Classifier(
     name="Random Forest",
     run_name="random_forest",
-    estimator=RandomForestClassifier,
+    # Remembering each row's node spares sending the trees to every task, and gives the same forest.
+    estimator=partial(RandomForestClassifier, cacheNodeIds=True),
     settings={"numTrees": 100, "maxDepth": 8, "seed": SEED, "weightCol": "weight"},
+    min_rows_per_task=1_000,
 )
 
 
@@ -57,19 +68,20 @@ def train(features: DataFrame, classifier: Classifier) -> PipelineModel:
 def fit(
     rows: DataFrame, classifiers: Sequence[Classifier], numeric: Sequence[str] = NUMERIC_PREDICTORS
 ) -> list[PipelineModel]:
-    """Fit each classifier on all of the weighted rows, which are encoded only once.
+    """Fit each classifier on all of the weighted rows. The encodings are learned once and shared.
 
     A forest draws its samples by position, so the rows are laid out by session id. The model then does
     not depend on how the table was stored.
     """
     spark = rows.sparkSession
-    tasks = _task_count(require_both_labels(rows), spark.sparkContext.defaultParallelism)
+    size = require_both_labels(rows)
     encoder = fit_encoder(rows, numeric)
-    laid_out = rows.repartition(tasks, "session_id").sortWithinPartitions("session_id")
-    encoded = materialize(encoder.transform(laid_out).select("features", LABEL, "weight"))
+    encoded = encoder.transform(rows).select("session_id", "features", LABEL, "weight")
 
     def fit_one(classifier: Classifier) -> PipelineModel:
-        fitted = classifier.estimator(labelCol=LABEL, **classifier.settings).fit(encoded)
+        tasks = classifier.task_count(size, spark.sparkContext.defaultParallelism)
+        laid_out = encoded.repartition(tasks, "session_id").sortWithinPartitions("session_id").drop("session_id")
+        fitted = classifier.estimator(labelCol=LABEL, **classifier.settings).fit(materialize(laid_out))
         return PipelineModel([*encoder.stages, fitted])
 
     return map_concurrently(spark, fit_one, classifiers)
@@ -104,7 +116,3 @@ def require_both_labels(rows: DataFrame) -> int:
             f"{sizes.get(1, 0)} abandoned and {sizes.get(0, 0)} converted sessions."
         )
     return sum(sizes.values())
-
-
-def _task_count(rows: int, cores: int) -> int:
-    return max(min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)), math.ceil(rows / MAX_ROWS_PER_TASK))

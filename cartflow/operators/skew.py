@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField, TimestampType
 
 from cartflow.runtime import materialize
 
@@ -66,14 +67,15 @@ def over_group(rows: DataFrame, keys: Sequence[str], spread_by: Order, **measure
     return _in_blocks(rows, keys, spread_by, measures, Window.partitionBy("_key"), results)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
-    """Prepare one side of a join: broadcast if it is counted to be small, otherwise shuffled.
+def broadcast_if_small(rows: DataFrame, max_bytes: int = 64 * 1024**2) -> DataFrame:
+    """Prepare one side of a join: broadcast if it is measured to be small, otherwise shuffled.
 
     Either way the side is materialized. Adaptive execution splits a skewed join partition only when
     both sides come straight from a shuffle, which the output of an aggregation does not.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    size = rows.agg(F.zeroifnull(F.sum(sum(map(_size_in_bytes, rows.schema))))).first()[0]
+    return F.broadcast(rows) if size <= max_bytes else rows
 
 
 def repeat_rows(rows: DataFrame, copies: str, per_task: int = 100_000) -> DataFrame:
@@ -121,6 +123,7 @@ def _in_blocks(
     blocks = cut_up.withColumn("_key", F.struct(*keys))
     edges = blocks.groupBy("_block").agg(F.explode(F.array(F.min("_key"), F.max("_key"))).alias("_key"))
     if cut_up.rdd.getNumPartitions() == 1:
+        # Nothing is carried between blocks, and without edges Spark leaves both joins out of the plan.
         edges = edges.limit(0)
 
     carried = [measure.aggregate(name).over(across_blocks).alias(name) for name, measure in measures.items()]
@@ -132,3 +135,11 @@ def _in_blocks(
     )
     with_carry = blocks.join(F.broadcast(carry), ["_block", "_key"], "left")
     return with_carry.withColumns(results).drop("_block", "_key", "_carry")
+
+
+def _size_in_bytes(field: StructField) -> Column:
+    """About what a value takes in a row: a fixed slot, and for text or nested values their length too."""
+    slot = F.lit(16).cast("bigint")
+    if isinstance(field.dataType, NumericType | TimestampType):
+        return slot
+    return slot + F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def has_content(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a file, or a folder with anything in it."""
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path) and len(file_system.listStatus(path)) > 0
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Make a folder and its parents, unless it exists."""
     file_system, path = resolve(spark, location)

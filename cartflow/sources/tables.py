@@ -30,6 +30,9 @@ SILVER = {"layer": "silver", "quality": "silver"}
 GOLD = {"layer": "gold", "quality": "gold"}
 MODEL = {"layer": "model"}
 
+# Tables with a row per session or cart are large, and few of their rows change more than a few times.
+RARELY = 10_000
+
 # Events
 
 RECEIVED_EVENTS = Table(
@@ -96,7 +99,7 @@ MERGED_SESSIONS = replace(
     SESSIONS, name="sessions_merged", schema=f"{SESSIONS.schema}, last_change string", key=("session_id",)
 )
 
-LIVE_SESSIONS = replace(SESSIONS, name="sessions_live", key=("session_id",))
+LIVE_SESSIONS = replace(SESSIONS, name="sessions_live", key=("session_id",), snapshot_every=RARELY)
 
 FEATURES = Table(
     name="session_features",
@@ -177,6 +180,7 @@ UNBOUGHT_CARTS = Table(
     schema="""session_id string, user_id bigint, product_id bigint, cart_ts timestamp, cart_events bigint,
         cart_value decimal(28,2)""",
     key=("session_id", "product_id", "cart_ts"),
+    snapshot_every=RARELY,
 )
 
 PURCHASE_SLOTS = Table(
@@ -214,6 +218,7 @@ SESSION_RISK = Table(
     schema="""session_id string, user_id bigint, session_end timestamp, event_count bigint,
         probability double, at_risk boolean""",
     key=("session_id",),
+    snapshot_every=RARELY,
 )
 
 INCENTIVE_OFFERS = Table(

@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Iterable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,16 @@ class Warehouse:
     Everything durable is in the files. A table is declared in the catalog on first use, so a new
     session, with or without a metastore, carries on where the last one stopped. The catalog schema
     is named after the location unless ``schema`` is given.
+
+    Refreshing a table replaces its files, so a folder or schema that holds anything else is refused.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str | None = None):
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.schema = schema or f"cartflow_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION {_literal(self.location)}")
+        self._claim_location()
+        self._claim_schema()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -39,7 +43,6 @@ class Warehouse:
 
     def read_stream(self, table: Table) -> DataFrame:
         """The rows of an append-only table as they are added."""
-        files.make_folder(self.spark, self.table_folder(table))
         reader = self.spark.readStream.schema(self.spark.table(self.declare(table)).schema)
         return reader.options(**FILE_STREAM_OPTIONS).parquet(self.table_folder(table))
 
@@ -97,12 +100,13 @@ class Warehouse:
         """Make the table known to the catalog and return its full name."""
         name, folder = self.full_name(table), self.table_folder(table)
         if not self.spark.catalog.tableExists(name):
+            files.make_folder(self.spark, folder)
             partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {partitioning} "
                 f"LOCATION {_literal(folder)} {_description(table)}"
             )
-            if table.partition_by and files.exists(self.spark, folder) and not self._is_fed_by_stream(table):
+            if table.partition_by and files.has_content(self.spark, folder) and not self._is_fed_by_stream(table):
                 self.spark.catalog.recoverPartitions(name)
         return name
 
@@ -126,6 +130,22 @@ class Warehouse:
         """Where the stream that feeds the table keeps its offsets and state."""
         return f"{self.location}/progress/{table.name}"
 
+    def _claim_location(self) -> None:
+        marker = f"{self.location}/_cartflow_warehouse"
+        if not files.exists(self.spark, marker):
+            if files.has_content(self.spark, self.location):
+                raise ValueError(f"{self.location} is neither empty nor a warehouse.")
+            files.make_folder(self.spark, marker)
+
+    def _claim_schema(self) -> None:
+        self.spark.sql(
+            f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` COMMENT 'Shop events, sessions, reports and scores' "
+            f"LOCATION {_literal(self.location)}"
+        )
+        location = unquote(self.spark.catalog.getDatabase(f"`{self.schema}`").locationUri)
+        if location != unquote(self.location):
+            raise ValueError(f"The schema {self.schema} already belongs to {location}.")
+
     def _batch_target(self, table: Table) -> str:
         """Readers of a stream-fed table see only the files in its commit log, so batch writes would vanish."""
         if self._is_fed_by_stream(table):

@@ -41,7 +41,7 @@ def keep_unbought_carts(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
         # Of the stored rows, only those of touched slots are shuffled, and only their time range is read.
         touched = broadcast_if_small(new_carts.select(_SLOT_KEY).union(new_purchases.select(_SLOT_KEY)).distinct())
-        first, last = touched.agg(F.min("slot"), F.max("slot")).fillna(0).first()
+        first, last = news.agg(F.zeroifnull(F.min("slot")) - 1, F.zeroifnull(F.max("slot"))).first()
         in_range = F.col("cart_ts").between(_slot_start(first), _slot_start(last + 1))
         open_carts = listed.as_of(batch_id - 1).where(in_range).withColumn("slot", _slot("cart_ts"))
         purchases = warehouse.read(PURCHASE_SLOTS).where(F.col("slot").between(first, last))

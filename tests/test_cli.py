@@ -27,7 +27,7 @@ def test_from_files_to_scores_and_live_tables(spark, warehouse, tmp_path, capsys
     cartflow("refresh", "--landing", str(folder))
     assert "gold_funnel" in capsys.readouterr().out
 
-    cartflow("train", "--model", "best")
+    cartflow("train", "--model", "best", "--at-first-cart")
     history = bag(warehouse.read(tables.RUN_HISTORY))
     assert len(history) == 4 and first_runs < history
 

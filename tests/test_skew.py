@@ -74,10 +74,11 @@ def test_counted_rows_are_repeated_by_several_tasks(spark):
     assert max(Counter(tasks).values()) <= 1500
 
 
-def test_only_a_side_counted_to_be_small_is_broadcast(spark, plan_of):
-    large, side = spark.range(1000), spark.range(10)
-    assert "BroadcastHashJoin" in plan_of(large.join(skew.broadcast_if_small(side, max_rows=10), "id"))
-    assert "BroadcastHashJoin" not in plan_of(large.join(skew.broadcast_if_small(side, max_rows=9), "id"))
+def test_only_a_side_measured_to_be_small_is_broadcast(spark, plan_of):
+    large, narrow = spark.range(1000), spark.range(10)
+    wide = narrow.withColumn("text", F.lit("x" * 1000))
+    assert "BroadcastHashJoin" in plan_of(large.join(skew.broadcast_if_small(narrow, max_bytes=5000), "id"))
+    assert "BroadcastHashJoin" not in plan_of(large.join(skew.broadcast_if_small(wide, max_bytes=5000), "id"))
 
 
 def test_cleaning_parses_once_reads_only_needed_fields_and_never_shuffles(spark, plan_of):

@@ -50,6 +50,13 @@ def test_a_temporary_folder_is_gone_afterwards(spark):
     assert files.exists(spark, str(Path(folder).parent))
 
 
+def test_a_warehouse_takes_over_no_folder_or_schema_of_others(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="neither empty nor a warehouse"):
+        Warehouse(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="already belongs to"):
+        Warehouse(spark, str(tmp_path / "second"), schema=warehouse.schema)
+
+
 def test_upserts_follow_a_dictionary_across_snapshots_and_retries(spark, warehouse):
     table = UpsertTable(warehouse, STOCK)
     batches = [{"a": 1, "b": 1, "c": 1}, {"a": 2, "b": None}, {"d": 3, "unknown": None}, {}, {"b": 5, "a": None}]
