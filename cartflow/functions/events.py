@@ -51,9 +51,14 @@ def session_key(user_text: str, token_text: str) -> Column:
     return F.sha2(F.concat_ws("|", F.trim(user_text), F.trim(token_text)), 256)
 
 
-def category_level(code: str, level: int) -> Column:
-    """One piece of a dotted category path, counted from 1. Null if the path is shorter."""
-    return F.get(F.split(code, r"\.", level + 1), level - 1)
+def top_category(code: str) -> Column:
+    """The first piece of a dotted category path."""
+    return F.substring_index(code, ".", 1)
+
+
+def subcategory(code: str) -> Column:
+    """The second piece of a dotted category path, null if it has only one."""
+    return F.when(F.col(code).contains("."), F.substring_index(F.substring_index(code, ".", 2), ".", -1))
 
 
 def price_band(price: str) -> Column:

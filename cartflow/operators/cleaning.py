@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.functions import parsing, utc
-from cartflow.functions.events import EVENT_TYPES, category_level, is_event, price_band, session_key
+from cartflow.functions.events import EVENT_TYPES, is_event, price_band, session_key, subcategory, top_category
 from cartflow.sources.landing import EVENT_FIELDS
 
 TYPED_FIELDS = ("event_ts", *EVENT_FIELDS[1:])
@@ -18,11 +18,11 @@ def quality_rules() -> dict[str, Column]:
     """What a typed event must satisfy, by published rule name. No rule is ever null."""
     return {
         "fecha_valida": F.col("event_ts").isNotNull(),
-        "tipo_evento_valido": F.col("event_type").isNotNull() & is_event(*EVENT_TYPES),
+        "tipo_evento_valido": F.coalesce(is_event(*EVENT_TYPES), F.lit(False)),
         "producto_valido": F.col("product_id").isNotNull(),
         "usuario_valido": F.col("user_id").isNotNull(),
         "sesion_presente": F.col("user_session").isNotNull(),
-        "precio_valido": F.col("price").isNotNull() & (F.col("price") > 0),
+        "precio_valido": F.coalesce(F.col("price") > 0, F.lit(False)),
     }
 
 
@@ -47,8 +47,8 @@ def clean_events(received: DataFrame) -> DataFrame:
         .select(
             *TYPED_FIELDS,
             session_key("text.user_id", "text.user_session").alias("session_id"),
-            category_level("category_code", 1).alias("category_level_1"),
-            category_level("category_code", 2).alias("category_level_2"),
+            top_category("category_code").alias("category_level_1"),
+            subcategory("category_code").alias("category_level_2"),
             price_band("price").alias("rango_precio"),
             day.alias("event_date"),
             F.year(day).alias("event_year"),

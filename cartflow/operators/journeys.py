@@ -55,12 +55,13 @@ def observed_moves(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("entries"), F.sum("copies").alias("events"))
     )
 
-    # Copies of an event move within their state. Each entry into a state is booked as a departure from
-    # the shop, which the next entry in the same session then takes back.
     origin, state, entered, nowhere = F.col("origin"), F.col("state"), F.col("entries"), F.lit(None)
     bookings = [
+        # The step from the previous event to this one, which has no state if it is the purchase.
         (origin, state, state.isNull(), entered),
+        # The steps between copies of one event.
         (state, state, F.lit(False), F.col("events") - entered),
+        # Those who left the shop from a state are those who entered it, less those who moved on.
         (state, nowhere, F.lit(False), entered),
         (origin, nowhere, F.lit(False), -entered),
     ]

@@ -121,9 +121,11 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(table)} {_description(table)} AS {query}")
 
     def full_name(self, table: Table) -> str:
+        """The table's name in SQL."""
         return f"`{self.schema}`.`{table.name}`"
 
     def table_folder(self, table: Table) -> str:
+        """Where the table's files are."""
         return f"{self.location}/{table.name}"
 
     def progress_folder(self, table: Table) -> str:

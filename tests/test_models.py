@@ -132,6 +132,11 @@ def test_odds_ratios_converge_with_constant_predictors_by_either_method(planted,
     check_odds_ratios(explanations.odds_ratios(planted), planted)
 
 
+def test_odds_ratios_end_even_without_a_unique_optimum(planted):
+    degenerate = planted.withColumns({"view_count": F.col(LABEL), "cart_count": F.col("remove_count")})
+    assert values(explanations.odds_ratios(degenerate), "feature") == list(NUMERIC_PREDICTORS)
+
+
 def test_a_planted_signal_is_found_and_the_stored_model_scores_alike(spark, warehouse, planted):
     model = train(planted, SMALL_FOREST)
     assert explanations.forest_importance(spark, model).first().feature == "remove_count"
