@@ -39,6 +39,7 @@ STREAMS = {
     "unique-events": (tables.CLEAN_EVENTS, repeats.keep_unique_events),
     "sessions": (tables.CLEAN_EVENTS, sessions.keep_sessions),
     "segments": (tables.CLEAN_EVENTS, reports.keep_segments),
+    "prices": (tables.CLEAN_EVENTS, reports.keep_prices),
     "hourly-activity": (tables.CLEAN_EVENTS, reports.keep_hourly_activity),
     "unbought-carts": (tables.CLEAN_EVENTS, carts.keep_unbought_carts),
 }
@@ -58,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load new event files and bring sessions, features and reports up to date."""
-    return refresh.refresh_all(args.landing, _warehouse(spark, args))
+    return refresh.refresh_all(args.landing, _warehouse(spark, args), args.incremental)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -124,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         "--landing": {"required": True, "help": "folder in which the CSV event files land"},
         "--warehouse": {"required": True, "help": "folder that holds the tables, stream progress and models"},
         "--schema": {"help": "catalog schema for the tables; by default named after the warehouse folder"},
+        "--incremental": {"action": "store_true", "help": "keep running totals instead of reading all events"},
         "--model": {"required": True, "help": "name of the model in the warehouse"},
         "--at-first-cart": {"action": "store_true", "help": "learn only from what was known at the first cart"},
         "--threshold": {"type": float, "default": DECISION_THRESHOLD, "help": "risk at which to make an offer"},
@@ -146,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **arguments[argument])
 
     place, result = ("--warehouse", "--schema"), ("--rows", "--output")
-    add("refresh", _refresh, "--landing", *place, *result)
+    add("refresh", _refresh, "--landing", "--incremental", *place, *result)
     add("train", _train, "--model", "--at-first-cart", *place, *result)
     add("score", _score, "--model", *place, *result)
     add("load", _load, "--landing", *place, "--every")

@@ -15,7 +15,7 @@ def load_clean_events(received: DataFrame, warehouse: Warehouse) -> None:
 
 def load_with_quarantine(received: DataFrame, warehouse: Warehouse) -> None:
     """Replace both the clean events and the quarantine, which together hold every row exactly once."""
-    warehouse.replace_all([(CLEAN_EVENTS, clean_events(received)), (QUARANTINE, rejected_events(received))])
+    warehouse.replace_all((CLEAN_EVENTS, clean_events(received)), (QUARANTINE, rejected_events(received)))
 
 
 def backfill_month(received: DataFrame, warehouse: Warehouse, year: int, month: int) -> None:

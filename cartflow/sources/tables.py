@@ -156,6 +156,8 @@ DAILY_REACH = Table(
 
 LIVE_SEGMENTS = replace(SEGMENTS, name="segments_live", key=("category_level_1", "brand", "rango_precio"))
 
+LIVE_PRICES = replace(PRICES, name="prices_live", key=("event_type", "category_level_1", "rango_precio"))
+
 RULE_COUNTS = Table(
     name="quality_rule_counts",
     comment="Received events that passed and failed each quality rule so far",

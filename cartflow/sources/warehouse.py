@@ -1,7 +1,6 @@
 """Stored tables: Parquet folders under one location, declared in Spark's catalog."""
 
 import hashlib
-from collections.abc import Iterable
 from functools import reduce
 from urllib.parse import unquote
 
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartflow.runtime import map_concurrently, new_folder
+from cartflow.runtime import map_concurrently, materialize, new_folder
 from cartflow.sources import files
 from cartflow.sources.landing import FILE_STREAM_OPTIONS
 from cartflow.sources.tables import Table
@@ -49,14 +48,17 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, **partition: int) -> None:
         """Replace all rows, or those of one partition, keeping the table's comment and tags.
 
-        ``rows`` need not hold the columns named in ``partition``.
+        ``rows`` need not hold the columns named in ``partition``. Spark clears its target before it
+        computes anything, so stored rows are given up only once their replacement is materialized.
         """
-        values = ", ".join(f"{column} = {value:d}" for column, value in partition.items())
-        target = self._batch_target(table) + (f" PARTITION ({values})" if partition else "")
+        values = [f"{column}={value:d}" for column, value in partition.items()]
+        target = self._batch_target(table) + (f" PARTITION ({', '.join(values)})" if partition else "")
         rows = rows.select(*(column for column in table.columns if column not in partition))
+        if files.has_content(self.spark, "/".join([self.table_folder(table), *values])):
+            rows = materialize(rows)
         rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
-    def replace_all(self, contents: Iterable[tuple[Table, DataFrame]]) -> None:
+    def replace_all(self, *contents: tuple[Table, DataFrame]) -> None:
         """Replace the rows of several tables that don't depend on each other, side by side."""
         map_concurrently(self.spark, lambda content: self.replace(*content), contents)
 

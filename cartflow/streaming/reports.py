@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartflow.functions import utc
 from cartflow.functions.events import activity_totals
 from cartflow.operators.audits import rule_counts
-from cartflow.operators.segments import segment_abandonment
-from cartflow.sources.tables import HOURLY_ACTIVITY, LIVE_SEGMENTS, RULE_COUNTS
+from cartflow.operators.segments import bought_versus_removed, segment_abandonment
+from cartflow.sources.tables import HOURLY_ACTIVITY, LIVE_PRICES, LIVE_SEGMENTS, RULE_COUNTS
 from cartflow.sources.warehouse import Warehouse
 from cartflow.streaming.runner import upsert_into
 
@@ -22,6 +22,11 @@ def keep_segments(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return upsert_into(segment_abandonment(events), warehouse, LIVE_SEGMENTS)
 
 
+def keep_prices(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep the volume and mean price of bought and of removed products current."""
+    return upsert_into(bought_versus_removed(events), warehouse, LIVE_PRICES)
+
+
 def keep_hourly_activity(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep event counts and revenue per hour current. A late event corrects the hour it happened in."""
     hours = events.groupBy(utc.hour_start("event_ts").alias("hour_start")).agg(*activity_totals())

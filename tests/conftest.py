@@ -5,6 +5,20 @@ from cartflow.sources.warehouse import Warehouse
 from tests import awkward, support
 
 
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="also run every query on sample and on empty tables")
+
+
+def pytest_configure(config):
+    config.addinivalue_line("markers", "thorough: repeats a check on further data; runs only with --thorough")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--thorough"):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("thorough")])
+        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return support.start_session(tmp_path_factory.mktemp("catalog"))

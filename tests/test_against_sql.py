@@ -9,11 +9,20 @@ from tests.support import assert_matches_sql, sample_dir
 STATEMENTS = load_statements(LIBRARY)
 NAMES = sorted(QUERIES.keys() & STATEMENTS.keys())
 
+MAIN_RESULTS = {"typed_events", "session_rollup", "top_abandoned_segments", "feature_vectors", "model_comparison"}
+NEVER_EMPTY = {
+    "category_index",
+    "category_subtotals",
+    "conversion_funnel",
+    "feature_drift",
+    "feature_profile",
+    "quality_rule_counts",
+    "split_sizes",
+}
 
-@pytest.mark.parametrize("name", NAMES)
-def test_on_sample_data(spark, name):
-    data_dir = sample_dir("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+def thorough_except(always: set[str]) -> list:
+    return [name if name in always else pytest.param(name, marks=pytest.mark.thorough) for name in NAMES]
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -22,6 +31,18 @@ def test_on_awkward_data(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
 
 
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", thorough_except(MAIN_RESULTS))
+def test_on_sample_data(spark, name):
+    data_dir = sample_dir("sf0.01")
+    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+
+@pytest.mark.parametrize("name", thorough_except(NEVER_EMPTY))
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+
+
+@pytest.mark.parametrize("name", ["monthly_conversion", "cohort_label_rate"])
+def test_months_come_in_order(spark, awkward_dir, name):
+    months = [row.cohort_month for row in QUERIES[name](spark, awkward_dir).collect()]
+    assert len(months) > 3 and months == sorted(months)

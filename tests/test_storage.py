@@ -4,6 +4,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
 
 from cartflow import runtime
 from cartflow.sources import files
@@ -57,6 +58,14 @@ def test_a_warehouse_takes_over_no_folder_or_schema_of_others(spark, warehouse,
         Warehouse(spark, str(tmp_path / "second"), schema=warehouse.schema)
 
 
+def test_a_replacement_that_fails_leaves_the_stored_rows(spark, warehouse):
+    warehouse.replace(STOCK, stock(spark, a=1))
+    failing = spark.range(1).selectExpr("'b' AS item", "int(raise_error('source went away')) AS units")
+    with pytest.raises(PySparkException, match="source went away"):
+        warehouse.replace(STOCK, failing)
+    assert values(warehouse.read(STOCK)) == [("a", 1)]
+
+
 def test_upserts_follow_a_dictionary_across_snapshots_and_retries(spark, warehouse):
     table = UpsertTable(warehouse, STOCK)
     batches = [{"a": 1, "b": 1, "c": 1}, {"a": 2, "b": None}, {"d": 3, "unknown": None}, {}, {"b": 5, "a": None}]
