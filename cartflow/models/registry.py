@@ -26,7 +26,10 @@ def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     """The model stored under a name."""
-    return PipelineModel.load(_model_folder(warehouse, name))
+    folder = _model_folder(warehouse, name)
+    if not files.exists(warehouse.spark, folder):
+        raise FileNotFoundError(f"There is no model named {name!r} in {warehouse.location}.")
+    return PipelineModel.load(folder)
 
 
 def describe_runs(spark: SparkSession, classifiers: Sequence[Classifier]) -> DataFrame:

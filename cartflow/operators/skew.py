@@ -122,7 +122,8 @@ def _in_blocks(
     )
     blocks = cut_up.withColumn("_key", F.struct(*keys))
     edges = blocks.groupBy("_block").agg(F.explode(F.array(F.min("_key"), F.max("_key"))).alias("_key"))
-    if cut_up.rdd.getNumPartitions() == 1:
+    block_count = max(cut_up.rdd.getNumPartitions(), 1)
+    if block_count == 1:
         # Nothing is carried between blocks, and without edges Spark leaves both joins out of the plan.
         edges = edges.limit(0)
 
@@ -133,7 +134,9 @@ def _in_blocks(
         .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
         .select("_block", "_key", F.struct(*carried).alias("_carry"))
     )
-    with_carry = blocks.join(F.broadcast(carry), ["_block", "_key"], "left")
+    # Left to itself, the window would hash the blocks and pile several of a large key onto one task.
+    one_per_task = cut_up.repartitionById(block_count, "_block").withColumn("_key", F.struct(*keys))
+    with_carry = one_per_task.join(F.broadcast(carry), ["_block", "_key"], "left")
     return with_carry.withColumns(results).drop("_block", "_key", "_carry")
 
 

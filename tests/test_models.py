@@ -148,6 +148,8 @@ def test_a_planted_signal_is_found_and_the_stored_model_scores_alike(spark, ware
     assert encoding.feature_names(stored) == encoding.feature_names(model)
     with pytest.raises(FileExistsError):
         registry.save_model(warehouse, "forest", model)
+    with pytest.raises(FileNotFoundError):
+        registry.load_model(warehouse, "another forest")
 
 
 def test_the_fit_ignores_layout_excluded_columns_and_test_predictors(planted):

@@ -10,6 +10,7 @@ from cartflow.cli import QUERIES
 from cartflow.operators import skew
 from cartflow.operators.queries import valid_events
 from cartflow.operators.sessions import roll_up_sessions
+from cartflow.runtime import default_settings
 from tests.support import frame, sample_dir, values
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -63,7 +64,7 @@ def test_a_flood_of_identical_rows_is_shared_between_tasks(spark):
     numbered = skew.over_earlier_rows(copies, ["key"], ["time"], before=skew.total(F.lit(1)))
     numbers, tasks = zip(*values(numbered.select("before", F.spark_partition_id())))
     assert sorted(numbers) == list(range(8000))
-    assert max(Counter(tasks).values()) <= 4000
+    assert max(Counter(tasks).values()) <= 2000
 
 
 def test_counted_rows_are_repeated_by_several_tasks(spark):
@@ -81,6 +82,19 @@ def test_only_a_side_measured_to_be_small_is_broadcast(spark, plan_of):
     assert "BroadcastHashJoin" not in plan_of(large.join(skew.broadcast_if_small(wide, max_bytes=5000), "id"))
 
 
+def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, plan_of):
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")))
+    sizes = skew.broadcast_if_small(rows.groupBy("key").count(), max_bytes=0)
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with default_settings(spark, scaled_down):
+        joined = rows.join(sizes, "key")
+        assert joined.toArrow().num_rows == 60_000
+        assert "skew=true" in plan_of(joined)
+
+
 def test_cleaning_parses_once_reads_only_needed_fields_and_never_shuffles(spark, plan_of):
     plan = plan_of(valid_events(spark, sample_dir("sf0.001")).select("event_date", "event_hour", "rango_precio"))
     assert plan.count("HH:mm:ss z") == 1
