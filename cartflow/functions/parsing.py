@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 # The layout of received times, the type of prices and the stand-in for a missing brand or category.
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss z"
-UTC_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss VV"
 PRICE_TYPE = "decimal(18,2)"
 UNKNOWN = "unknown"
 
@@ -15,11 +14,14 @@ _HUGE_EXPONENT = r"(?<=[eE][+-]?)0*[1-9][0-9]{4,}"
 def parse_time(name: str) -> Column:
     """An instant in whole seconds. The text must name its zone or offset.
 
-    Nearly all times say ``UTC``, which is read much faster as a zone id than among all zone names.
+    Reading by pattern would be the costliest part of cleaning. Nearly all times are in UTC, and those
+    are cast instead, which gives the same instants in less than half the time.
     """
     text = F.trim(name)
-    in_utc = F.try_to_timestamp(text, F.lit(UTC_TIME_FORMAT))
-    return F.when(text.endswith(" UTC"), in_utc).otherwise(F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT)))
+    clock_time = _bytes_at(text, 1, len("yyyy-MM-dd HH:mm:ss")).try_cast("timestamp_ntz")
+    since_epoch = clock_time - F.lit("1970-01-01").cast("timestamp_ntz")
+    by_pattern = F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT))
+    return F.when(_has_utc_layout(text), F.timestamp_seconds(since_epoch.cast("bigint"))).otherwise(by_pattern)
 
 
 def parse_id(name: str) -> Column:
@@ -52,3 +54,20 @@ def parse_label(name: str) -> Column:
 def parse_token(name: str) -> Column:
     """A case-sensitive token, null if blank."""
     return F.when(F.trim(name) != "", F.trim(name))
+
+
+def _has_utc_layout(text: Column) -> Column:
+    """Pins down enough positions to rule out what only a cast accepts: short fields, ``T`` and fractions."""
+    return (
+        (F.octet_length(text) == len("yyyy-MM-dd HH:mm:ss UTC"))
+        & text.endswith(" UTC")
+        & (_bytes_at(text, 5) == "-")
+        & (_bytes_at(text, 11) == " ")
+        & (_bytes_at(text, 17) == ":")
+        & _bytes_at(text, 19).between("0", "9")
+    )
+
+
+def _bytes_at(text: Column, position: int, length: int = 1) -> Column:
+    """A substring by byte position, which spares counting characters."""
+    return F.substring(text.cast("binary"), position, length).cast("string")

@@ -60,8 +60,9 @@ def over_rows_so_far(rows: DataFrame, keys: Sequence[str], order: Order, **measu
 def over_group(rows: DataFrame, keys: Sequence[str], spread_by: Order, **measures: Measure) -> DataFrame:
     """Add each measure, taken over all rows of the same key. A large key is cut along ``spread_by``."""
     in_block = Window.partitionBy(*keys, "_block")
+    is_inside = F.col("_carry").isNull()
     results = {
-        name: measure.combine(F.coalesce(f"_carry.{name}", measure.over(in_block)), F.lit(None))
+        name: measure.combine(F.col(f"_carry.{name}"), F.when(is_inside, measure.over(in_block)))
         for name, measure in measures.items()
     }
     return _in_blocks(rows, keys, spread_by, measures, Window.partitionBy("_key"), results)
@@ -82,9 +83,11 @@ def repeat_rows(rows: DataFrame, copies: str, per_task: int = 100_000) -> DataFr
     """Undo a count of identical rows: each row as often as ``copies`` says, a huge number by many tasks."""
     columns = [name for name in rows.columns if name != copies]
     portions = F.sequence(F.col(copies), F.lit(1), F.lit(-per_task))
+    # The number is given, or adaptive execution would merge the portions while they are still tiny.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.withColumn("_remaining", F.explode(portions))
-        .repartition(*columns, "_remaining")
+        .repartition(tasks, *columns, "_remaining")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_remaining", F.lit(per_task)))))
         .select(*columns)
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartflow.models import evaluation, registry
 from cartflow.models.classifiers import FOREST, train
 from cartflow.operators import audits, corrections, features, funnels, segments, sketches
+from cartflow.operators.arrivals import split_at_landing_time
 from cartflow.operators.cleaning import clean_events
 from cartflow.operators.queries import valid_events
 from cartflow.operators.sessions import roll_up_sessions, summarize_sessions
@@ -19,7 +20,6 @@ from cartflow.plans import batch_loads, merging, modelling
 from cartflow.plans.refresh import rebuild_derived_tables
 from cartflow.runtime import materialize
 from cartflow.sources import tables
-from cartflow.sources.arrivals import split_at_landing_time
 from cartflow.sources.datasets import CART_SESSIONS, LANDING_FILES, MODEL_RUNS, RAW_EVENTS, SCORED_SESSIONS
 from cartflow.sources.warehouse import Warehouse
 from cartflow.streaming import ingest

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -48,14 +49,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may go without the setting, and then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="cartflow-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    if in_use is None or urlparse(folder).path not in in_use:
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

@@ -15,8 +15,8 @@ from cartflow.models.classifiers import FOREST, train
 from cartflow.models.incentives import choose_threshold
 from cartflow.models.registry import load_model, save_model
 from cartflow.operators import cleaning
+from cartflow.operators.arrivals import split_by_file_name
 from cartflow.sources import tables
-from cartflow.sources.arrivals import split_by_file_name
 from cartflow.sources.datasets import CART_SESSIONS, RAW_EVENTS
 from cartflow.sources.upserts import UpsertTable
 from cartflow.sources.warehouse import Warehouse

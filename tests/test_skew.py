@@ -13,7 +13,7 @@ from cartflow.operators.sessions import roll_up_sessions
 from cartflow.runtime import default_settings
 from tests.support import frame, sample_dir, values
 
-pytestmark = pytest.mark.usefixtures("like_a_cluster")
+on_many_partitions = pytest.mark.usefixtures("like_a_cluster")
 
 
 @pytest.fixture
@@ -33,6 +33,7 @@ def readings():
     return [{"key": key, "time": time, "amount": rng.choice((None, *range(9)))} for time, key in enumerate(keys)]
 
 
+@on_many_partitions
 def test_measures_over_earlier_rows_equal_a_plain_loop(spark, readings):
     result = skew.over_earlier_rows(
         frame(spark, readings, "key string, time int, amount int"),
@@ -50,6 +51,7 @@ def test_measures_over_earlier_rows_equal_a_plain_loop(spark, readings):
     assert sorted(values(result, "time", "later_total", "next_time", "last_time")) == expected
 
 
+@on_many_partitions
 def test_measures_over_groups_equal_a_plain_loop(spark, readings):
     rows = frame(spark, readings, "key string, time int, amount int")
     result = skew.over_group(rows, keys=["key"], spread_by=["time"], whole=skew.total("amount"))
@@ -59,6 +61,7 @@ def test_measures_over_groups_equal_a_plain_loop(spark, readings):
     assert sorted(values(result, "time", "whole")) == expected
 
 
+@on_many_partitions
 def test_a_flood_of_identical_rows_is_shared_between_tasks(spark):
     copies = spark.range(8000, numPartitions=16).select(F.lit("robot").alias("key"), F.lit(0).alias("time"))
     numbered = skew.over_earlier_rows(copies, ["key"], ["time"], before=skew.total(F.lit(1)))
@@ -75,6 +78,7 @@ def test_counted_rows_are_repeated_by_several_tasks(spark):
     assert max(Counter(tasks).values()) <= 1500
 
 
+@on_many_partitions
 def test_only_a_side_measured_to_be_small_is_broadcast(spark, plan_of):
     large, narrow = spark.range(1000), spark.range(10)
     wide = narrow.withColumn("text", F.lit("x" * 1000))
@@ -82,6 +86,7 @@ def test_only_a_side_measured_to_be_small_is_broadcast(spark, plan_of):
     assert "BroadcastHashJoin" not in plan_of(large.join(skew.broadcast_if_small(wide, max_bytes=5000), "id"))
 
 
+@on_many_partitions
 def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, plan_of):
     rows = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")))
     sizes = skew.broadcast_if_small(rows.groupBy("key").count(), max_bytes=0)
@@ -109,6 +114,7 @@ def test_the_rollup_gathers_no_session_in_memory(spark, plan_of):
 @pytest.mark.parametrize(
     "name", ["auc_metrics", "roc_curve", "cart_recovery", "user_history_features", "daily_conversion_trend"]
 )
+@on_many_partitions
 def test_ordered_work_needs_no_pairing_and_no_single_task(spark, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample_dir("sf0.001")))
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "EvalPython"))

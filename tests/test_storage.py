@@ -22,13 +22,15 @@ def stock(spark, **units):
     return frame(spark, rows, f"{STOCK.schema}, is_deleted boolean")
 
 
-def session_stub(master, shared_folder):
-    context = Mock(master=master, getCheckpointDir=Mock(return_value=None))
+def session_stub(master, shared_folder, checkpoints=None):
+    context = Mock(master=master, getCheckpointDir=Mock(return_value=checkpoints))
     return Mock(sparkContext=context, conf={runtime.SHARED_FOLDER_SETTING: shared_folder})
 
 
 def test_a_cluster_works_in_its_shared_folder():
-    assert runtime.new_folder(session_stub("yarn", "hdfs:///work/"), "x").startswith("hdfs:///work/cartflow-x-")
+    spark = session_stub("yarn", "hdfs:///work/", checkpoints="file:/elsewhere")
+    assert runtime.new_folder(spark, "x").startswith("hdfs:///work/cartflow-x-")
+    spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///work/")
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
