@@ -3,19 +3,21 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.models import queries as model_queries
 from cartflow.models.classifiers import DECISION_THRESHOLD
 from cartflow.models.registry import load_model
+from cartflow.operators import audits
 from cartflow.operators import queries as event_queries
 from cartflow.operators.features import first_cart_features
-from cartflow.plans import modelling, refresh
+from cartflow.plans import batch_loads, modelling, refresh
 from cartflow.plans import queries as job_queries
 from cartflow.runtime import build_session, materialize
 from cartflow.sources import tables
+from cartflow.sources.landing import read_landed_events
 from cartflow.sources.upserts import UpsertTable
 from cartflow.sources.warehouse import Warehouse
 from cartflow.streaming import carts, ingest, repeats, reports, risk, sessions
@@ -62,6 +64,19 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return refresh.refresh_all(args.landing, _warehouse(spark, args), args.incremental)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """In a warehouse that no stream feeds, replace one month from all landed files and rebuild the reports."""
+    warehouse = _warehouse(spark, args)
+    batch_loads.backfill_month(read_landed_events(spark, args.landing), warehouse, args.month.year, args.month.month)
+    refresh.rebuild_derived_tables(warehouse)
+    return audits.daily_volume(warehouse.read(tables.CLEAN_EVENTS)).orderBy("event_date")
+
+
+def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the landed files that hold rows, without storing anything."""
+    return audits.file_lineage(read_landed_events(spark, args.landing)).orderBy("source_file")
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and compare both classifiers on the stored features, and store the better one."""
     warehouse = _warehouse(spark, args)
@@ -120,12 +135,17 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.schema)
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "--landing": {"required": True, "help": "folder in which the CSV event files land"},
         "--warehouse": {"required": True, "help": "folder that holds the tables, stream progress and models"},
         "--schema": {"help": "catalog schema for the tables; by default named after the warehouse folder"},
         "--incremental": {"action": "store_true", "help": "keep running totals instead of reading all events"},
+        "--month": {"required": True, "type": _month, "help": "the UTC month to replace, such as 2024-01"},
         "--model": {"required": True, "help": "name of the model in the warehouse"},
         "--at-first-cart": {"action": "store_true", "help": "learn only from what was known at the first cart"},
         "--threshold": {"type": float, "default": DECISION_THRESHOLD, "help": "risk at which to make an offer"},
@@ -149,6 +169,8 @@ def _parser() -> argparse.ArgumentParser:
 
     place, result = ("--warehouse", "--schema"), ("--rows", "--output")
     add("refresh", _refresh, "--landing", "--incremental", *place, *result)
+    add("backfill", _backfill, "--landing", "--month", *place, *result)
+    add("files", _files, "--landing", *result)
     add("train", _train, "--model", "--at-first-cart", *place, *result)
     add("score", _score, "--model", *place, *result)
     add("load", _load, "--landing", *place, "--every")

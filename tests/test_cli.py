@@ -8,7 +8,7 @@ from cartflow.cli import main
 from cartflow.plans.modelling import files_to_best_model
 from cartflow.sources import tables
 from tests import awkward
-from tests.support import bag, land, values
+from tests.support import bag, event, land, values
 
 
 def test_from_files_to_scores_and_live_tables(spark, warehouse, tmp_path, capsys):
@@ -42,6 +42,16 @@ def test_from_files_to_scores_and_live_tables(spark, warehouse, tmp_path, capsys
     assert bag(exported, "session_id", "probability") == bag(open_carts, "session_id", "probability")
 
 
+def test_a_month_is_backfilled_from_the_listed_files(warehouse, tmp_path, capsys):
+    folder = tmp_path / "landing"
+    land(folder, "two-months.csv", [event("view"), event("cart", 40 * 86_400)])
+    main(["files", "--landing", str(folder)])
+    assert "two-months.csv" in capsys.readouterr().out
+
+    main(["backfill", "--landing", str(folder), "--month", "2024-02", "--warehouse", warehouse.location])
+    assert values(warehouse.read(tables.MONTHLY_TREND)) == [("2024-02", 1, 0, 0, None)]
+
+
 def test_a_ready_made_query_is_shown(awkward_dir, capsys):
     main(["query", "quality_rule_counts", "--data", awkward_dir])
     assert "precio_valido" in capsys.readouterr().out
