@@ -18,7 +18,13 @@ def load_with_quarantine(received: DataFrame, warehouse: Warehouse) -> None:
     warehouse.replace_all((CLEAN_EVENTS, clean_events(received)), (QUARANTINE, rejected_events(received)))
 
 
-def backfill_month(received: DataFrame, warehouse: Warehouse, year: int, month: int) -> None:
-    """Replace one UTC month of the clean events from these rows. Other months' files are not touched."""
+def backfill_month(received: DataFrame, warehouse: Warehouse, year: int, month: int, allow_empty: bool = False) -> None:
+    """Replace one UTC month of the clean events from these rows. Other months' files are not touched.
+
+    Rows without any event of that month are more likely the wrong input than a wish to erase it, and
+    are refused unless ``allow_empty`` is set.
+    """
     events = clean_events(received).where((F.col("event_year") == year) & (F.col("event_month") == month))
+    if not allow_empty and events.isEmpty():
+        raise ValueError(f"The input holds no valid event of {year}-{month:02}; the stored month was left as it is.")
     warehouse.replace(CLEAN_EVENTS, events, event_year=year, event_month=month)

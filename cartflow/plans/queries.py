@@ -116,7 +116,7 @@ def backfill_month(
     on_time, _ = _arrivals(spark, data_dir, cutoff)
     warehouse = Warehouse.scratch(spark)
     batch_loads.load_clean_events(on_time, warehouse)
-    batch_loads.backfill_month(RAW_EVENTS.read(spark, data_dir), warehouse, year, month)
+    batch_loads.backfill_month(RAW_EVENTS.read(spark, data_dir), warehouse, year, month, allow_empty=True)
     return audits.daily_volume(warehouse.read(tables.CLEAN_EVENTS))
 
 

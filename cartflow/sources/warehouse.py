@@ -41,7 +41,8 @@ class Warehouse:
         return self.spark.table(self.refresh(table)).select(*table.columns)
 
     def read_stream(self, table: Table) -> DataFrame:
-        """The rows of an append-only table as they are added."""
+        """The rows of a stream-fed table as they are added."""
+        self._refuse_if_written_in_batch(table)
         reader = self.spark.readStream.schema(self.spark.table(self.declare(table)).schema)
         return reader.options(**FILE_STREAM_OPTIONS).parquet(self.table_folder(table))
 
@@ -74,6 +75,7 @@ class Warehouse:
 
     def append_stream(self, table: Table, stream: DataFrame) -> DataStreamWriter:
         """A writer that adds each row of the stream exactly once, across any number of restarts."""
+        self._refuse_if_written_in_batch(table)
         self.declare(table)
         return (
             stream.select(*table.columns)
@@ -156,6 +158,11 @@ class Warehouse:
             raise ValueError(f"{table.name} is fed by a stream and cannot also be written in batch.")
         return self.declare(table)
 
+    def _refuse_if_written_in_batch(self, table: Table) -> None:
+        """A stream that read such a table would take replaced rows for new ones; one that fed it would hide them."""
+        if not self._is_fed_by_stream(table) and files.has_content(self.spark, self.table_folder(table)):
+            raise ValueError(f"{table.name} is written in batch and cannot also be used by a stream.")
+
     def _is_fed_by_stream(self, table: Table) -> bool:
         return files.exists(self.spark, f"{self.table_folder(table)}/_spark_metadata")
 

@@ -90,3 +90,12 @@ def test_a_stream_fed_table_refuses_batch_writes(spark, warehouse):
     with pytest.raises(ValueError, match="fed by a stream"):
         warehouse.replace(STOCK, stock(spark, b=2))
     assert values(warehouse.read(STOCK)) == [("a", 1)]
+
+
+def test_a_batch_written_table_refuses_streams(spark, warehouse):
+    warehouse.replace(STOCK, stock(spark, a=1))
+    with pytest.raises(ValueError, match="written in batch"):
+        warehouse.read_stream(STOCK)
+    with pytest.raises(ValueError, match="written in batch"):
+        replay(spark, [stock(spark, b=2)], lambda stream: warehouse.append_stream(STOCK, stream))
+    assert values(warehouse.read(STOCK)) == [("a", 1)]
