@@ -12,7 +12,7 @@ from cartflow.models.classifiers import DECISION_THRESHOLD
 from cartflow.models.registry import load_model
 from cartflow.operators import audits
 from cartflow.operators import queries as event_queries
-from cartflow.operators.features import first_cart_features
+from cartflow.operators.features import live_features
 from cartflow.plans import batch_loads, modelling, refresh
 from cartflow.plans import queries as job_queries
 from cartflow.runtime import build_session, materialize
@@ -61,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load new event files and bring sessions, features and reports up to date."""
-    return refresh.refresh_all(args.landing, _warehouse(spark, args), args.incremental)
+    return refresh.refresh_all(args.landing, _warehouse(spark, args), args.incremental, args.force)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,8 +80,8 @@ def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and compare both classifiers on the stored features, and store the better one."""
     warehouse = _warehouse(spark, args)
-    if args.at_first_cart:
-        features = materialize(first_cart_features(warehouse.read(tables.CLEAN_EVENTS)))
+    if args.live:
+        features = materialize(live_features(warehouse.read(tables.CLEAN_EVENTS)))
     else:
         features = warehouse.read(tables.FEATURES)
     return modelling.train_and_compare(features, warehouse, args.model)
@@ -109,7 +109,7 @@ def _risk(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the abandonment risk of open carts current."""
     warehouse = _warehouse(spark, args)
     events, model = warehouse.read_stream(tables.CLEAN_EVENTS), load_model(warehouse, args.model)
-    run(spark, risk.keep_session_risk(events, warehouse, model), args.every)
+    run(spark, risk.keep_session_risk(events, warehouse, model, args.into), args.every)
 
 
 def _offers(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -145,9 +145,11 @@ def _parser() -> argparse.ArgumentParser:
         "--warehouse": {"required": True, "help": "folder that holds the tables, stream progress and models"},
         "--schema": {"help": "catalog schema for the tables; by default named after the warehouse folder"},
         "--incremental": {"action": "store_true", "help": "keep running totals instead of reading all events"},
+        "--force": {"action": "store_true", "help": "replace the derived tables even if no event is new"},
         "--month": {"required": True, "type": _month, "help": "the UTC month to replace, such as 2024-01"},
         "--model": {"required": True, "help": "name of the model in the warehouse"},
-        "--at-first-cart": {"action": "store_true", "help": "learn only from what was known at the first cart"},
+        "--live": {"action": "store_true", "help": "learn from unfinished sessions, for risk and offers, not score"},
+        "--into": {"default": tables.SESSION_RISK.name, "help": "the risk table; each model needs its own"},
         "--threshold": {"type": float, "default": DECISION_THRESHOLD, "help": "risk at which to make an offer"},
         "--idle-minutes": {"type": int, "default": 30, "help": "make no offer to a session idle for longer"},
         "--every": {"help": "keep running at this interval, such as '30 seconds', instead of stopping"},
@@ -168,14 +170,14 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **arguments[argument])
 
     place, result = ("--warehouse", "--schema"), ("--rows", "--output")
-    add("refresh", _refresh, "--landing", "--incremental", *place, *result)
+    add("refresh", _refresh, "--landing", "--incremental", "--force", *place, *result)
     add("backfill", _backfill, "--landing", "--month", *place, *result)
     add("files", _files, "--landing", *result)
-    add("train", _train, "--model", "--at-first-cart", *place, *result)
+    add("train", _train, "--model", "--live", *place, *result)
     add("score", _score, "--model", *place, *result)
     add("load", _load, "--landing", *place, "--every")
     add("stream", _stream, "job", *place, "--every")
-    add("risk", _risk, "--model", *place, "--every")
+    add("risk", _risk, "--model", "--into", *place, "--every")
     add("offers", _offers, "--model", "--threshold", "--idle-minutes", *place, "--every")
     add("show", _show, "table", *place, *result)
     add("query", _query, "name", "--data", *result)

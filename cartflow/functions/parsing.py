@@ -20,8 +20,10 @@ def parse_time(name: str) -> Column:
     text = F.trim(name)
     clock_time = _bytes_at(text, 1, len("yyyy-MM-dd HH:mm:ss")).try_cast("timestamp_ntz")
     since_epoch = clock_time - F.lit("1970-01-01").cast("timestamp_ntz")
-    by_pattern = F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT))
-    return F.when(_has_utc_layout(text), F.timestamp_seconds(since_epoch.cast("bigint"))).otherwise(by_pattern)
+    in_utc = F.timestamp_seconds(since_epoch.cast("bigint"))
+    # The pattern would also take signed years of any length, and raises on those beyond a timestamp's range.
+    by_pattern = F.when(_has_four_digit_year(text), F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT)))
+    return F.when(_has_utc_layout(text), in_utc).otherwise(by_pattern)
 
 
 def parse_id(name: str) -> Column:
@@ -61,13 +63,17 @@ def _has_utc_layout(text: Column) -> Column:
     return (
         (F.octet_length(text) == len("yyyy-MM-dd HH:mm:ss UTC"))
         & text.endswith(" UTC")
-        & (_bytes_at(text, 5) == "-")
+        & _has_four_digit_year(text)
         & (_bytes_at(text, 11) == " ")
         & (_bytes_at(text, 17) == ":")
         & _bytes_at(text, 19).between("0", "9")
     )
 
 
+def _has_four_digit_year(text: Column) -> Column:
+    return _bytes_at(text, 5) == "-"
+
+
 def _bytes_at(text: Column, position: int, length: int = 1) -> Column:
     """A substring by byte position, which spares counting characters."""
     return F.substring(text.cast("binary"), position, length).cast("string")

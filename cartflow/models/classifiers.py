@@ -70,18 +70,20 @@ def fit(
 ) -> list[PipelineModel]:
     """Fit each classifier on all of the weighted rows. The encodings are learned once and shared.
 
-    A forest draws its samples by position, so the rows are laid out by session id. The model then does
-    not depend on how the table was stored.
+    A forest draws its samples by position, so the rows are laid out by a hash of their content. The model
+    then does not depend on how the table was stored.
     """
     spark = rows.sparkSession
     size = require_both_labels(rows)
     encoder = fit_encoder(rows, numeric)
     encoded = encoder.transform(rows).select("session_id", "features", LABEL, "weight")
+    place = F.xxhash64("session_id", "features")
 
     def fit_one(classifier: Classifier) -> PipelineModel:
         tasks = classifier.task_count(size, spark.sparkContext.defaultParallelism)
-        laid_out = encoded.repartition(tasks, "session_id").sortWithinPartitions("session_id").drop("session_id")
-        fitted = classifier.estimator(labelCol=LABEL, **classifier.settings).fit(materialize(laid_out))
+        laid_out = encoded.repartition(tasks, place).sortWithinPartitions(place)
+        estimator = classifier.estimator(labelCol=LABEL, **classifier.settings)
+        fitted = estimator.fit(materialize(laid_out.drop("session_id")))
         return PipelineModel([*encoder.stages, fitted])
 
     return map_concurrently(spark, fit_one, classifiers)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.models import curves, encoding, evaluation, explanations, incentives, inputs, profiles, validation
 from cartflow.models.classifiers import FOREST, LOGISTIC, train, train_and_score
-from cartflow.operators.features import first_cart_features, session_features
+from cartflow.operators.features import first_cart_features, live_features, session_features
 from cartflow.operators.queries import valid_events
 from cartflow.operators.sessions import roll_up_sessions
 from cartflow.runtime import materialize
@@ -79,6 +79,11 @@ def first_cart_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_score(materialize(first_cart_features(valid_events(spark, data_dir))), FOREST)
 
 
+def live_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both classifiers trained and tested on carts that are still open, which is what the streams score."""
+    return validation.compare_on_split(materialize(live_features(valid_events(spark, data_dir)))).results
+
+
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features ranked by their importance in the forest."""
     return explanations.forest_importance(spark, train(CART_SESSIONS.read(spark, data_dir), FOREST))

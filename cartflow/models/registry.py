@@ -14,14 +14,18 @@ from cartflow.sources.tables import RUN_HISTORY
 from cartflow.sources.warehouse import Warehouse
 
 
-def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
-    """Store a model with its encodings. A name is given only once, and only to a completely written model."""
-    folder = _model_folder(warehouse, name)
-    if files.exists(warehouse.spark, folder):
+def require_unused_name(warehouse: Warehouse, name: str) -> None:
+    """Raise if a model is already stored under the name. Stored models are never replaced."""
+    if files.exists(warehouse.spark, _model_folder(warehouse, name)):
         raise FileExistsError(f"There is already a model named {name!r}; store the new one under another name.")
+
+
+def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
+    """Store a model with its encodings. It gets its name only once it is completely written."""
+    require_unused_name(warehouse, name)
     draft = _model_folder(warehouse, f"draft-{uuid.uuid4().hex}")
     model.save(draft)
-    files.rename(warehouse.spark, draft, folder)
+    files.rename(warehouse.spark, draft, _model_folder(warehouse, name))
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:

@@ -24,10 +24,12 @@ def split_by_file_name(received: DataFrame, arrivals: int) -> list[DataFrame]:
     name = F.col("source_file")
     first_names = (
         received.select(name)
+        .dropna()
         .distinct()
         .repartitionByRange(arrivals, name)
         .groupBy(F.spark_partition_id())
         .agg(F.min(name).alias("first_name"))
     )
-    borders = [name >= row.first_name for row in sorted(first_names.select("first_name").collect())[1:]]
+    later_starts = sorted(row.first_name for row in first_names.collect())[1:]
+    borders = [name.isNotNull() & (name >= start) for start in later_starts]
     return [received.where(start & ~end) for start, end in pairwise([F.lit(True), *borders, F.lit(False)])]

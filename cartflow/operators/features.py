@@ -1,12 +1,12 @@
-"""Feature tables for the abandonment models, each with one row per session that has a cart."""
+"""Feature tables for the abandonment models, covering the sessions that have a cart."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.functions import utc
 from cartflow.functions.events import CART, PURCHASE, count_events, is_event, time_of
-from cartflow.operators.sessions import ROLLUP_INPUT, SESSION_KEY, roll_up_sessions
-from cartflow.operators.skew import broadcast_if_small, largest, over_earlier_rows, total
+from cartflow.operators.sessions import ROLLUP_INPUT, SESSION_KEY, roll_up_sessions, sessions_over_time
+from cartflow.operators.skew import broadcast_if_small, largest, over_earlier_rows, over_group, total
 from cartflow.runtime import materialize
 from cartflow.sources.tables import FEATURES
 
@@ -69,6 +69,22 @@ def first_cart_features(events: DataFrame) -> DataFrame:
     )
 
 
+def live_features(events: DataFrame) -> DataFrame:
+    """The rows that a stream would have scored, each labelled with what its session did in the end.
+
+    Unlike the other feature tables, this has a row for every second in which an open cart changed, so
+    a long session counts for more than a short one. The split still keeps each session on one side.
+    """
+    moments = over_group(
+        session_features(sessions_over_time(events), "session_end", "has_purchase"),
+        keys=["session_id"],
+        spread_by=["session_end"],
+        ever_buys=largest("has_purchase"),
+    )
+    open_carts = moments.where(~F.col("has_purchase"))
+    return open_carts.withColumn(LABEL, (~F.col("ever_buys")).cast("int")).select(*FEATURES.columns)
+
+
 def user_history(sessions: DataFrame) -> DataFrame:
     """For each cart session, the user's record over the sessions that had ended before it started.
 

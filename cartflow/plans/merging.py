@@ -1,9 +1,9 @@
 """Sessions maintained by merging numbered arrivals, for histories too long to rebuild on every refresh."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cartflow.operators.sessions import roll_up_sessions
+from cartflow.operators.sessions import ROLLUP_INPUT, roll_up_sessions
 from cartflow.operators.skew import broadcast_if_small
 from cartflow.sources.tables import MERGED_EVENTS, MERGED_SESSIONS
 from cartflow.sources.upserts import UpsertTable
@@ -22,9 +22,13 @@ def merge_arrival(events: DataFrame, warehouse: Warehouse, arrival: int) -> None
     if not 0 <= arrival <= expected:
         raise ValueError(f"Arrival {arrival} is out of turn; the next one to merge is {expected}.")
 
-    warehouse.replace(MERGED_EVENTS, events, batch_id=arrival)
+    if arrival == expected:
+        warehouse.replace(MERGED_EVENTS, events, batch_id=arrival)
     stored_events = warehouse.read(MERGED_EVENTS)
     new_events = stored_events.where(F.col("batch_id") == arrival)
+    if arrival < expected and _checksum(events) != _checksum(new_events):
+        raise ValueError(f"Arrival {arrival} was merged with other events; the next one to merge is {expected}.")
+
     continued = broadcast_if_small(
         sessions.as_of(arrival - 1)
         .join(new_events.select("session_id").distinct(), "session_id", "left_semi")
@@ -46,3 +50,7 @@ def sessions_after_latest_arrival(warehouse: Warehouse) -> DataFrame:
     latest = sessions.last_batch()
     change = F.when(F.col("batch_id") == latest, F.col("last_change")).otherwise("unchanged")
     return sessions.as_of(latest).withColumn("last_change", change).drop("batch_id")
+
+
+def _checksum(events: DataFrame) -> Row:
+    return events.agg(F.count("*"), F.sum(F.xxhash64(*ROLLUP_INPUT).cast("decimal(38,0)"))).first()

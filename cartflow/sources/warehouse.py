@@ -27,7 +27,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, schema: str | None = None):
         self.spark = spark
         self.location = files.qualified(spark, location)
-        self.schema = schema or f"cartflow_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
+        self.schema = schema or f"cartflow_{_digest(self.location)}"
         self._claim_location()
         self._claim_schema()
 
@@ -102,6 +102,8 @@ class Warehouse:
 
     def declare(self, table: Table) -> str:
         """Make the table known to the catalog and return its full name."""
+        if table.key:
+            raise ValueError(f"{table.name} is kept by upserts; use it through an UpsertTable.")
         name, folder = self.full_name(table), self.table_folder(table)
         if not self.spark.catalog.tableExists(name):
             files.make_folder(self.spark, folder)
@@ -136,6 +138,14 @@ class Warehouse:
         """Where the stream that feeds the table keeps its offsets and state."""
         return f"{self.location}/progress/{table.name}"
 
+    def pin(self, table: Table, role: str, value: str) -> None:
+        """Tie the stream that feeds the table to the first value it is given, such as its source folder."""
+        pins = f"{self.location}/pins/{table.name}/{role}"
+        marker = f"{pins}/{_digest(value)}"
+        if files.has_content(self.spark, pins) and not files.exists(self.spark, marker):
+            raise ValueError(f"{table.name} was started with another {role} and cannot go on with {value}.")
+        files.make_folder(self.spark, marker)
+
     def _claim_location(self) -> None:
         marker = f"{self.location}/_cartflow_warehouse"
         if not files.exists(self.spark, marker):
@@ -172,5 +182,9 @@ def _description(table: Table) -> str:
     return f"COMMENT {_literal(table.comment)} TBLPROPERTIES ({tags})"
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,8 +1,6 @@
-"""Acting on open carts while there is still time: current risk scores and one-time offers.
-
-Both jobs score with a stored model, and stored models never change, so a restart scores as before.
-"""
+"""Acting on open carts while there is still time: current risk scores and one-time offers."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.ml import PipelineModel
@@ -21,16 +19,24 @@ from cartflow.streaming.runner import for_each_batch
 from cartflow.streaming.sessions import changed_sessions
 
 
-def keep_session_risk(events: DataFrame, warehouse: Warehouse, model: PipelineModel) -> DataStreamWriter:
-    """Score every cart session that a micro-batch changes, and take it out once it has a purchase."""
-    risks = UpsertTable(warehouse, SESSION_RISK)
+def keep_session_risk(
+    events: DataFrame, warehouse: Warehouse, model: PipelineModel, table_name: str = SESSION_RISK.name
+) -> DataStreamWriter:
+    """Score every cart session that a micro-batch changes, and take it out once it has a purchase.
+
+    All scores in a table come from one model, so a restart must bring the same one. A new model gets a
+    table of its own, which it fills from the start of the stream.
+    """
+    table = replace(SESSION_RISK, name=table_name)
+    warehouse.pin(table, "model", model.uid)
+    risks = UpsertTable(warehouse, table)
 
     def update(sessions: DataFrame, batch_id: int) -> None:
         scored = score(model, session_features(sessions, "session_end", "has_purchase"))
         changes = scored.withColumns({"at_risk": predicts_abandonment(), "is_deleted": F.col("has_purchase")})
         risks.apply(changes, batch_id)
 
-    return for_each_batch(changed_sessions(events), warehouse, SESSION_RISK, update)
+    return for_each_batch(changed_sessions(events), warehouse, table, update)
 
 
 def offer_incentives(
@@ -48,7 +54,7 @@ def offer_incentives(
     last event is over ``max_idle`` ago by the clock, so that a backlog does not trigger stale offers.
     """
     incentive = F.when(F.col("cart_value_events") >= coupon_from, "coupon").otherwise("reminder")
-    is_live = F.col("session_end") >= F.current_timestamp() - F.lit(max_idle) if max_idle else F.lit(True)
+    is_live = F.lit(True) if max_idle is None else F.col("session_end") >= F.current_timestamp() - F.lit(max_idle)
 
     def offer(sessions: DataFrame, batch_id: int) -> None:
         open_carts = session_features(sessions.where(F.col("is_abandoned_cart") & is_live), "session_end")

@@ -10,7 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from cartflow.models.incentives import backtest_offers
-from cartflow.models.queries import incentive_backtest
+from cartflow.models.queries import incentive_backtest, live_model_comparison
+from cartflow.operators.features import live_features
 from cartflow.operators.queries import valid_events
 from cartflow.operators.sessions import roll_up_sessions, sessions_over_time
 from cartflow.plans.queries import score_new_sessions
@@ -18,7 +19,7 @@ from cartflow.sources import tables
 from cartflow.sources.upserts import UpsertTable
 from cartflow.streaming import risk
 from cartflow.streaming.queries import stream_incentive_triggers
-from tests.support import at, bag, cleaned, event, frame, records, states_after, values
+from tests.support import at, bag, cleaned, event, frame, records, sample_dir, states_after, values
 
 RISING_RISK = [
     [event("cart", user_id=1, price=80), event("cart", user_id=2), event("cart", user_id=3), event("view", user_id=4)],
@@ -48,6 +49,8 @@ def test_risk_follows_open_carts_until_they_buy(warehouse):
         [(1, 0.5, False), (2, 0.25, False)],
         [(1, 0.75, True), (2, 0.5, False)],
     ]
+    with pytest.raises(ValueError, match="started with another model"):
+        states_after(warehouse, partial(risk.keep_session_risk, model=RemovalsModel()), RISING_RISK, lambda: None)
 
 
 def test_an_offer_is_made_once_when_the_risk_first_reaches_the_threshold(warehouse):
@@ -77,6 +80,22 @@ def test_the_backtest_makes_the_same_offers_and_knows_which_were_wasted(spark):
     assert sorted(values(offers, "user_id", "triggered_at", "bought_anyway")) == [(1, at(10), False), (2, at(20), True)]
 
 
+def test_live_features_end_before_the_purchase_but_are_labelled_by_it(spark):
+    events = cleaned(spark, *sum(RISING_RISK, []))
+    assert sorted(values(live_features(events), "user_id", "duration_seconds", "label_abandonment")) == [
+        (1, 0, 1),
+        (1, 10, 1),
+        (1, 20, 1),
+        (2, 0, 1),
+        (2, 20, 1),
+        (3, 0, 0),
+    ]
+
+
+def test_live_models_beat_chance_on_held_out_sessions(spark):
+    assert all(0.5 < area < 0.95 for area in values(live_model_comparison(spark, sample_dir("sf0.01")), "auc_roc"))
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_sessions_over_time_equal_rollups_of_the_events_up_to_each_second(spark, awkward_dir):
     events = valid_events(spark, awkward_dir)

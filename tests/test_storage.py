@@ -1,5 +1,6 @@
 """Working folders, the warehouse and upserts."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -14,7 +15,8 @@ from cartflow.sources.warehouse import Warehouse
 from cartflow.streaming.runner import replay
 from tests.support import frame, values
 
-STOCK = Table("stock", "The shop's stock", {"layer": "test"}, "item string, units int", key=("item",), snapshot_every=2)
+STOCK = Table("stock", "The shop's stock", {"layer": "test"}, "item string, units int")
+LIVE_STOCK = replace(STOCK, key=("item",), snapshot_every=2)
 
 
 def stock(spark, **units):
@@ -69,7 +71,7 @@ def test_a_replacement_that_fails_leaves_the_stored_rows(spark, warehouse):
 
 
 def test_upserts_follow_a_dictionary_across_snapshots_and_retries(spark, warehouse):
-    table = UpsertTable(warehouse, STOCK)
+    table = UpsertTable(warehouse, LIVE_STOCK)
     batches = [{"a": 1, "b": 1, "c": 1}, {"a": 2, "b": None}, {"d": 3, "unknown": None}, {}, {"b": 5, "a": None}]
     expected = {}
     assert table.read().isEmpty()
@@ -78,11 +80,13 @@ def test_upserts_follow_a_dictionary_across_snapshots_and_retries(spark, warehou
             table.apply(stock(spark, d=99, half_written=1), batch_id)
         table.apply(stock(spark, **changes), batch_id)
         expected = {item: units for item, units in (expected | changes).items() if units is not None}
-        assert sorted(values(spark.table(warehouse.full_name(STOCK)))) == sorted(expected.items())
+        assert sorted(values(spark.table(warehouse.full_name(LIVE_STOCK)))) == sorted(expected.items())
 
-    reopened = UpsertTable(Warehouse(spark, warehouse.location, schema="stock_reopened"), STOCK)
+    reopened = UpsertTable(Warehouse(spark, warehouse.location, schema="stock_reopened"), LIVE_STOCK)
     assert dict(values(reopened.read())) == expected
     assert sorted(values(reopened.as_of(3))) == [("a", 2, 1), ("c", 1, 0), ("d", 3, 2)]
+    with pytest.raises(ValueError, match="kept by upserts"):
+        warehouse.read(LIVE_STOCK)
 
 
 def test_a_stream_fed_table_refuses_batch_writes(spark, warehouse):
