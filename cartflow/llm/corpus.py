@@ -30,6 +30,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable(text: Column | str) -> Column:
+    """The text as Python can decode it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else. Pure ASCII takes the built-in, which is many times faster."""
     is_ascii = F.length(text) == F.octet_length(text)

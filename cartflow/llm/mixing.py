@@ -9,6 +9,7 @@ its *position* from 0 to 1. All of it is built-in SQL functions.
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,21 +60,35 @@ def plan_curriculum(
     )
 
 
-def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Every copy that the plan takes, with all columns of ``docs``, range-sorted by its ``position``.
+def training_order(docs: DataFrame, plan: DataFrame, position_column: str | None = "position") -> DataFrame:
+    """Every copy that the plan takes, with all columns of ``docs``, range-sorted by its position.
 
-    An input column of that name is replaced. Ties go by source and id, and rows that are equal in id, text and source
-    stand in for each other.
+    The position is added as ``position_column``, or replaces it, unless that is None. Ties go by source and id, and
+    rows that are equal in id, text and source stand in for each other.
     """
     keys = ["origin", "row_key"]
     contents = docs.select(_origin(), corpus.row_key(docs).alias("row_key"), F.struct("*").alias("document"))
     copies = plan.select(_origin(), "row_key", F.explode("positions").alias("position"))
-    return (
-        copies.join(contents.dropDuplicates(keys), keys)
-        .orderBy("position", *keys)
-        .select(F.col("document").withField("position", F.col("position")).alias("document"))
-        .select("document.*")
-    )
+    ordered = copies.join(contents.dropDuplicates(keys), keys).orderBy("position", *keys)
+    if position_column:
+        ordered = ordered.withColumn("document", F.col("document").withField(position_column, F.col("position")))
+    return ordered.select("document.*")
+
+
+def with_sequence(stored: DataFrame) -> DataFrame:
+    """Add or replace ``sequence``: each row's number from 0, by the name of its Parquet file and its place in it.
+
+    Spark writes sorted rows to files in name order, but reads files in any order; this recovers the training order.
+    It is null for rows that do not come straight from files.
+    """
+    try:
+        place = stored.metadataColumn("_metadata")
+    except AnalysisException:
+        return stored.withColumn("sequence", F.lit(None).cast("bigint"))
+    rows = stored.select(F.struct("*").alias("document"), place.file_path.alias("file"), place.row_index.alias("row"))
+    starts = over_earlier_rows(rows.groupBy("file").count(), [], ["file"], start=total("count"))
+    numbered = F.col("document").withField("sequence", F.col("start") + F.col("row"))
+    return rows.join(corpus.lookup(starts), "file").select(numbered.alias("document")).select("document.*")
 
 
 def _origin() -> Column:

@@ -1,11 +1,17 @@
 """Ready-made corpus jobs, each over a whole dataset of ``corpus.py`` in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import mixing, secret_scan, spans, vector_search
-from cartflow.llm.corpus import DOCUMENTS, EMBEDDINGS, PAGES
+from cartflow.llm import mixing, pieces, pii, secret_scan, spans, vector_search
+from cartflow.llm.corpus import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from cartflow.llm.exact_dedup import DigestIndex
+from cartflow.llm.minhash import MinHash, near_duplicate_groups
+from cartflow.llm.ngram_classifier import NgramClassifier
+from cartflow.llm.quality import train_quality
+from cartflow.llm.toxicity import train_toxicity
 from cartflow.llm.url_filter import UrlRule, judge_urls
 from cartflow.runtime import new_folder
 
@@ -26,6 +32,12 @@ def standard_curriculum(docs: DataFrame) -> DataFrame:
     return mixing.plan_curriculum(docs, mixing.repeating_schedules(docs, SOURCE_SCHEDULES), budget=1.5, max_epochs=2)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, where linked documents share 80% of their word pairs."""
+    minhash = MinHash(shingle_words=2, threshold=0.8)
+    return near_duplicate_groups(DOCUMENTS.read(spark, data_dir), minhash).drop("row_key")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, in the order in which training first meets them."""
     plan = standard_curriculum(DOCUMENTS.read(spark, data_dir))
@@ -55,3 +67,38 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product, in integer steps of 1/64."""
     vectors = EMBEDDINGS.read(spark, data_dir).withColumn("embedding", vector_search.quantize("embedding", 64))
     return vector_search.top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids with a tenth of the merges dropped, and whether they decode to its text."""
+    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
+    return pieces.encode_documents(docs, pieces.load_vocabulary(), dropout=0.1)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    found = pii.find_personal_data(DOCUMENTS.read(spark, data_dir))
+    return found.select("doc_id", *spans.summary(found.spans, pii.BASE_KINDS))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a model that has not seen the labels of a ``held_out`` fifth."""
+    return _scores(spark, data_dir, "toxic", train_toxicity, held_out=_fold(5) == 0)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is, by a model that has not seen the labels of a ``held_out`` third."""
+    return _scores(spark, data_dir, "quality", train_quality, held_out=_fold(3) == 1)
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _scores(
+    spark: SparkSession, data_dir: str, label: str, train: Callable[..., NgramClassifier], held_out: Column
+) -> DataFrame:
+    docs = DOCUMENTS.read(spark, data_dir)
+    model = train(docs, LABELS.read(spark, data_dir).where(~held_out).withColumnRenamed(label, "label"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
