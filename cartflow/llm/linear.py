@@ -119,7 +119,7 @@ def _log_loss(margins: np.ndarray, labels: np.ndarray | float) -> np.ndarray:
     return np.logaddexp(0, margins) - labels * margins
 
 
-def _minimize(objective: Callable, point: np.ndarray, tolerance: float = 1e-6, steps: int = 300) -> np.ndarray:
+def _minimize(objective: Callable, point: np.ndarray, tolerance: float = 1e-8, steps: int = 300) -> np.ndarray:
     """Limited-memory BFGS with backtracking, for a smooth convex function that returns its value and gradient."""
     value, gradient = objective(point)
     history = deque(maxlen=10)

@@ -54,10 +54,14 @@ def encode_documents(
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be from 0 to 1.")
     added = StructType.fromDDL(_ADDED)
-    request = F.struct(corpus.readable("text").alias("text"), F.xxhash64(F.lit(seed), key).alias("key"))
-    requests = docs.withColumn("text", request).drop(*added.names)
-    schema = StructType([*requests.drop("text").schema, *added])
-    return requests.mapInArrow(partial(_encode_partition, vocabulary, dropout), schema)
+    requests = docs.drop(*added.names).select(
+        F.struct("*").withField("text", F.lit("")).alias("row"),
+        corpus.readable("text").alias("text"),
+        F.xxhash64(F.lit(seed), key).alias("key"),
+    )
+    schema = StructType([requests.schema["row"], *added])
+    encoded = requests.mapInArrow(partial(_encode_partition, vocabulary, dropout), schema)
+    return encoded.select("row.*", *added.names).drop("text")
 
 
 def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -75,16 +79,13 @@ def _encode_partition(
     vocabulary: Vocabulary, dropout: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for step in _steps(pc.binary_length(batch["text"].field("text")).to_numpy()):
+        for step in _steps(pc.binary_length(batch["text"]).to_numpy()):
             rows = batch.take(step)
-            texts = rows["text"].field("text").to_pylist()
-            ids = vocabulary.encode(texts, rows["text"].field("key").to_numpy(), dropout)
-            lossless = [one == other for one, other in zip(vocabulary.decode(ids), texts)]
-            yield (
-                rows.drop_columns("text")
-                .append_column("token_ids", ids)
-                .append_column("n_tokens", pc.list_value_length(ids))
-                .append_column("lossless", pa.array(lossless, pa.bool_()))
+            texts = rows["text"].to_pylist()
+            ids = vocabulary.encode(texts, rows["key"].to_numpy(), dropout)
+            lossless = pa.array([one == other for one, other in zip(vocabulary.decode(ids), texts)], pa.bool_())
+            yield pa.record_batch(
+                {"row": rows["row"], "token_ids": ids, "n_tokens": pc.list_value_length(ids), "lossless": lossless}
             )
 
 
