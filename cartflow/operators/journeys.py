@@ -1,32 +1,26 @@
 """Shopping journeys as a Markov chain, whose states are a category and an event type."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.functions.events import EVENT_TYPES, PURCHASE, is_event
-from cartflow.operators.skew import largest, over_earlier_rows, total
-from cartflow.runtime import constant_rows, materialize
+from cartflow.operators.skew import broadcast_if_small, largest, over_earlier_rows, total
+from cartflow.runtime import materialize, materialize_and_measure
 
 STATE = ("category_level_1", "event_type")
 
-MAX_DIRECT_PAIRS = 250_000
+_MOVES_PER_JOB = 8
 
 
-def purchase_chances(events: DataFrame, max_direct_states: int = 3000, tolerance: float = 1e-12) -> DataFrame:
+def purchase_chances(events: DataFrame, tolerance: float = 1e-12) -> DataFrame:
     """Per state: its number of moves, and the chance that a shopper in it goes on to buy.
 
-    The events reduce to one count per observed pair of states. A chain with few enough states and pairs
-    is a small linear system and is solved directly. Any other is iterated on the cluster until every
-    chance is known to within ``tolerance``.
+    The events reduce to one count per observed pair of states. Journeys are then followed on the cluster,
+    for as many moves as it takes to know every chance to within ``tolerance``.
     """
     moves = materialize(observed_moves(events))
     states = moves.groupBy("source").agg(F.sum("moves").alias("moves"))
-    if 0 < moves.count() <= MAX_DIRECT_PAIRS and states.count() <= max_direct_states:
-        chances = _solve_directly(moves)
-    else:
-        chances = _solve_by_iteration(moves, tolerance)
-    return states.join(chances, "source").select(
+    return states.join(_follow_journeys(moves, tolerance), "source").select(
         "source.*", "moves", F.col("chance").alias("purchase_probability")
     )
 
@@ -75,44 +69,22 @@ def observed_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def _solve_directly(moves: DataFrame) -> DataFrame:
-    counts = moves.collect()
-    states = sorted({row.source for row in counts})
-    position = {state: index for index, state in enumerate(states)}
-    system, purchases = np.zeros((len(states), len(states))), np.zeros(len(states))
-    for row in counts:
-        source = position[row.source]
-        system[source, source] += row.moves
-        if row.bought:
-            purchases[source] = row.moves
-        elif row.target is not None:
-            system[source, position[row.target]] -= row.moves
-
-    # States that cannot reach a purchase stay out of the system, so that their chance is exactly 0.
-    can_buy = frontier = purchases > 0
-    while frontier.any():
-        frontier = (system[:, frontier] < 0).any(axis=1) & ~can_buy
-        can_buy = can_buy | frontier
-    chances = np.zeros(len(states))
-    chances[can_buy] = np.linalg.solve(system[np.ix_(can_buy, can_buy)], purchases[can_buy])
-
-    return constant_rows(moves.sparkSession, source=[state.asDict() for state in states], chance=chances.clip(0, 1))
-
-
-def _solve_by_iteration(moves: DataFrame, tolerance: float) -> DataFrame:
-    """Follow all journeys one move further per pass.
+def _follow_journeys(moves: DataFrame, tolerance: float) -> DataFrame:
+    """Each job follows all journeys several moves further, and measures how many are left.
 
     ``undecided`` is the share of a state's journeys that have not ended yet, which bounds the error of
     its chance. Moves within a state only delay the outcome and are left out.
     """
-    onward = moves.where(~F.col("source").eqNullSafe(F.col("target")))
+    onward = broadcast_if_small(moves.where(~F.col("source").eqNullSafe(F.col("target"))))
+    endings = onward.where(F.col("target").isNull()).select(
+        "source", "moves", F.col("bought").cast("double").alias("chance"), F.lit(0.0).alias("undecided")
+    )
+    means = [(F.sum(F.col("moves") * F.col(name)) / F.sum("moves")).alias(name) for name in ("chance", "undecided")]
     values = moves.select("source", F.lit(0.0).alias("chance"), F.lit(1.0).alias("undecided")).distinct()
-    ends = {"chance": F.col("bought").cast("double"), "undecided": F.lit(0.0)}
-    means = [
-        (F.sum(F.col("moves") * F.coalesce(name, at_end)) / F.sum("moves")).alias(name)
-        for name, at_end in ends.items()
-    ]
-    while not values.where(F.col("undecided") > tolerance).isEmpty():
-        targets = values.withColumnRenamed("source", "target")
-        values = materialize(onward.join(targets, "target", "left").groupBy("source").agg(*means))
+    error = 1.0
+    while error > tolerance:
+        for _ in range(_MOVES_PER_JOB):
+            continued = values.withColumnRenamed("source", "target").join(onward, "target").drop("target", "bought")
+            values = continued.unionByName(endings).groupBy("source").agg(*means)
+        values, error = materialize_and_measure(values, F.zeroifnull(F.max("undecided")))
     return values.drop("undecided")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampType
 
-from cartflow.runtime import materialize
+from cartflow.runtime import materialize_and_measure
 
 Order = Sequence[Column | str]
 
@@ -74,8 +74,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = 64 * 1024**2) -> DataFr
     Either way the side is materialized. Adaptive execution splits a skewed join partition only when
     both sides come straight from a shuffle, which the output of an aggregation does not.
     """
-    rows = materialize(rows)
-    size = rows.agg(F.zeroifnull(F.sum(sum(map(_size_in_bytes, rows.schema))))).first()[0]
+    rows, size = materialize_and_measure(rows, F.zeroifnull(F.sum(sum(map(_size_in_bytes, rows.schema)))))
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
@@ -118,14 +117,14 @@ def _in_blocks(
     """
     # The input partition breaks ties, so that even rows that are equal in key and order are cut up.
     # Block borders come from a sample, and are materialized so that every reader sees the same ones.
-    cut_up = materialize(
+    cut_up, block_count = materialize_and_measure(
         rows.withColumn("_block", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_block")
-        .withColumn("_block", F.spark_partition_id())
+        .withColumn("_block", F.spark_partition_id()),
+        F.zeroifnull(F.max("_block")) + 1,
     )
     blocks = cut_up.withColumn("_key", F.struct(*keys))
     edges = blocks.groupBy("_block").agg(F.explode(F.array(F.min("_key"), F.max("_key"))).alias("_key"))
-    block_count = max(cut_up.rdd.getNumPartitions(), 1)
     if block_count == 1:
         # Nothing is carried between blocks, and without edges Spark leaves both joins out of the plan.
         edges = edges.limit(0)

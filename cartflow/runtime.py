@@ -5,12 +5,12 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -71,6 +71,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like ``materialize``, but the same job also takes an aggregate of the rows."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
+
+
 def constant_rows(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """A handful of rows, given column by column. They become part of the plan and need no Python worker."""
     return spark.createDataFrame(pa.table(columns))

@@ -46,8 +46,7 @@ def test_purchase_chances_equal_brute_force(spark, awkward_dir):
     assert sorted(values(purchase_reach_probability(spark, awkward_dir))) == expected
 
 
-@pytest.mark.parametrize("max_direct_states", [1000, 0])
-def test_both_solvers_agree_and_dead_ends_are_exactly_zero(spark, max_direct_states):
+def test_loops_converge_and_dead_ends_are_exactly_zero(spark):
     events = cleaned(
         spark,
         *(event(kind, time) for time, kind in enumerate(["view", "cart", "view", "cart", "purchase", "cart"])),
@@ -55,7 +54,7 @@ def test_both_solvers_agree_and_dead_ends_are_exactly_zero(spark, max_direct_sta
         *(event("cart", user_id=user) for user in range(210, 250)),
         *(event("view", time % 5, user_id=2, category_code="robots") for time in range(300)),
     )
-    chances = sorted(values(purchase_chances(events, max_direct_states)))
+    chances = sorted(values(purchase_chances(events)))
     assert chances == follow_journeys(events)
     assert chances[0] == ("robots", "view", 300, 0.0)
 
