@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -25,22 +26,29 @@ MAX_ROWS_PER_TASK = 500_000
 class Classifier:
     """A kind of model with its training settings.
 
-    Training makes many short passes, so a task needs ``min_rows_per_task`` rows to be worth starting.
+    Training makes many short passes, so a second task is worth starting only beyond ``single_task_rows``.
     """
 
     name: str
     run_name: str
     estimator: Callable[..., Estimator]
     settings: Mapping[str, object]
-    min_rows_per_task: int
+    single_task_rows: int
 
     def with_settings(self, **settings: object) -> "Classifier":
         """The same classifier with some settings changed."""
         return replace(self, settings={**self.settings, **settings})
 
-    def task_count(self, rows: int, cores: int) -> int:
-        """Enough tasks to use the cores if the rows allow it, and more if they would be too large."""
-        return max(min(cores, math.ceil(rows / self.min_rows_per_task)), math.ceil(rows / MAX_ROWS_PER_TASK))
+    def task_count(self, rows: int) -> int:
+        """Tasks grow in number and in size alike, until they are full. The cluster has no say in it."""
+        return math.ceil(max(math.sqrt(rows / self.single_task_rows), rows / MAX_ROWS_PER_TASK))
+
+
+class Fitted(NamedTuple):
+    """One model per classifier, and the number of rows that they learned from."""
+
+    models: list[PipelineModel]
+    rows: int
 
 
 LOGISTIC = Classifier(
@@ -48,7 +56,7 @@ LOGISTIC = Classifier(
     run_name="logistic_baseline",
     estimator=LogisticRegression,
     settings={"maxIter": 50, "weightCol": "weight"},
-    min_rows_per_task=50_000,
+    single_task_rows=50_000,
 )
 FOREST = Classifier(
     name="Random Forest",
@@ -56,22 +64,20 @@ FOREST = Classifier(
     # Remembering each row's node spares sending the trees to every task, and gives the same forest.
     estimator=partial(RandomForestClassifier, cacheNodeIds=True),
     settings={"numTrees": 100, "maxDepth": 8, "seed": SEED, "weightCol": "weight"},
-    min_rows_per_task=1_000,
+    single_task_rows=400,
 )
 
 
 def train(features: DataFrame, classifier: Classifier) -> PipelineModel:
     """Fit one classifier, with its encodings, on the training side of a feature table."""
-    return fit(training_rows(features), [classifier])[0]
+    return fit(training_rows(features), [classifier]).models[0]
 
 
-def fit(
-    rows: DataFrame, classifiers: Sequence[Classifier], numeric: Sequence[str] = NUMERIC_PREDICTORS
-) -> list[PipelineModel]:
-    """Fit each classifier on all of the weighted rows. The encodings are learned once and shared.
+def fit(rows: DataFrame, classifiers: Sequence[Classifier], numeric: Sequence[str] = NUMERIC_PREDICTORS) -> Fitted:
+    """Fit each classifier on all of the weighted rows. Encodings and layouts are made once and shared.
 
-    A forest draws its samples by position, so the rows are laid out by a hash of their content. The model
-    then does not depend on how the table was stored.
+    A forest draws its samples by position, so the rows are laid out by their number and a hash of their
+    content. The model then depends neither on how the table was stored nor on the size of the cluster.
     """
     spark = rows.sparkSession
     size = require_both_labels(rows)
@@ -79,14 +85,15 @@ def fit(
     encoded = encoder.transform(rows).select("session_id", "features", LABEL, "weight")
     place = F.xxhash64("session_id", "features")
 
+    def lay_out(tasks: int) -> tuple[int, DataFrame]:
+        return tasks, materialize(encoded.repartition(tasks, place).sortWithinPartitions(place).drop("session_id"))
+
     def fit_one(classifier: Classifier) -> PipelineModel:
-        tasks = classifier.task_count(size, spark.sparkContext.defaultParallelism)
-        laid_out = encoded.repartition(tasks, place).sortWithinPartitions(place)
         estimator = classifier.estimator(labelCol=LABEL, **classifier.settings)
-        fitted = estimator.fit(materialize(laid_out.drop("session_id")))
-        return PipelineModel([*encoder.stages, fitted])
+        return PipelineModel([*encoder.stages, estimator.fit(layouts[classifier.task_count(size)])])
 
-    return map_concurrently(spark, fit_one, classifiers)
+    layouts = dict(map_concurrently(spark, lay_out, {classifier.task_count(size) for classifier in classifiers}))
+    return Fitted(map_concurrently(spark, fit_one, classifiers), size)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

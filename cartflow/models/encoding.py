@@ -1,21 +1,19 @@
 """The feature vector: the numeric predictors, then one slot per category value seen in training."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.models.inputs import TEST, TRAIN, on_side
+from cartflow.models.inputs import TEST, TRAIN, filled, on_side
 from cartflow.operators.features import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS
-from cartflow.operators.skew import over_earlier_rows, total
+from cartflow.operators.skew import broadcast_if_small, over_earlier_rows, total
 from cartflow.runtime import constant_rows
 
-# Every slot becomes part of the fitted model, which has to fit in one process.
-MAX_CATEGORY_SLOTS = 100_000
-
-_FILLED = "_filled"
+_FILLED, _ONE_HOT = "_filled", "_ohe_"
 
 
 def category_index(split_rows: DataFrame) -> DataFrame:
@@ -45,7 +43,7 @@ def fit_encoder(train: DataFrame, numeric: Sequence[str] = NUMERIC_PREDICTORS) -
     """Learn the stages that add ``features``.
 
     They fill missing numbers themselves and leave the slots of a null or unseen category at 0, so a
-    stored copy can score any feature table as it is.
+    stored copy can score any feature table as it is. The category values become part of the model.
     """
     slots = _category_slots(train)
     # Values are indexed under their slot names, because MLlib refuses a category that is empty text.
@@ -68,24 +66,27 @@ def feature_names(model: PipelineModel) -> list[str]:
     return _numeric_names(model) + [name for indexer in indexers for name in indexer.labels]
 
 
-def named_slots(encoder: PipelineModel, features: DataFrame) -> DataFrame:
-    """Each session's vector as one named row per slot, without the category slots that hold 0."""
-    # A vector is stored either densely, or as the positions and values of the slots that are not 0.
-    vector = F.unwrap_udt("features")
-    positions = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
-    numeric_slots = len(_numeric_names(encoder))
-    return (
-        encoder.transform(features)
-        .select("session_id", F.map_from_arrays(positions, vector["values"]).alias("content"))
-        .withColumn("slot", F.explode(F.array_union(F.lit(list(range(numeric_slots))), F.map_keys("content"))))
-        .select(
-            "session_id",
-            "slot",
-            F.get(F.lit(feature_names(encoder)), "slot").alias("feature"),
-            F.coalesce(F.try_element_at("content", "slot"), F.lit(0.0)).alias("feature_value"),
-        )
-        .where((F.col("slot") < numeric_slots) | (F.col("feature_value") != 0))
+def named_slots(split_rows: DataFrame) -> DataFrame:
+    """The vector that ``fit_encoder`` would give each session, as one named row per slot.
+
+    Category slots that hold 0 are left out. Their numbers come from a join, so there may be any number of them.
+    """
+    index = broadcast_if_small(category_index(split_rows).select("column_name", "category_value", "idx").dropna())
+    widths = dict(index.groupBy("column_name").count().collect())
+    starts = accumulate((widths.get(column, 0) for column in CATEGORICAL_PREDICTORS), initial=len(NUMERIC_PREDICTORS))
+    start = F.coalesce(*(F.when(F.col("column_name") == name, at) for name, at in zip(CATEGORICAL_PREDICTORS, starts)))
+
+    numbers = [
+        F.struct(F.lit(slot).alias("slot"), F.lit(name).alias("feature"), filled(name).cast("double").alias("value"))
+        for slot, name in enumerate(NUMERIC_PREDICTORS)
+    ]
+    categories = (
+        split_rows.unpivot("session_id", list(CATEGORICAL_PREDICTORS), "column_name", "category_value")
+        .join(index, ["column_name", "category_value"])
+        .select("session_id", start + F.col("idx"), F.concat_ws(_ONE_HOT, "column_name", "category_value"), F.lit(1.0))
     )
+    slots = split_rows.select("session_id", F.inline(F.array(*numbers))).union(categories)
+    return slots.withColumnRenamed("value", "feature_value")
 
 
 def _category_slots(train: DataFrame) -> dict[str, list[str]]:
@@ -96,10 +97,8 @@ def _category_slots(train: DataFrame) -> dict[str, list[str]]:
         .groupBy("column_name", "category_value")
         .agg(F.count("*").alias("train_rows"))
         .orderBy("column_name", *_most_frequent_first())
-        .take(MAX_CATEGORY_SLOTS + 1)
+        .collect()
     )
-    if len(values) > MAX_CATEGORY_SLOTS:
-        raise ValueError(f"The categorical predictors have over {MAX_CATEGORY_SLOTS} values; group the rare ones.")
     slots: dict[str, list[str]] = {}
     for column, value, _ in values:
         slots.setdefault(column, []).append(_slot_name(column, value))
@@ -116,4 +115,4 @@ def _most_frequent_first() -> list[Column]:
 
 
 def _slot_name(column: str, value: str) -> str:
-    return f"{column}_ohe_{value}"
+    return f"{column}{_ONE_HOT}{value}"

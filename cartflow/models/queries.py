@@ -45,9 +45,7 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector that the models read for each session, as named slots."""
-    sessions = CART_SESSIONS.read(spark, data_dir)
-    encoder = encoding.fit_encoder(inputs.with_split(sessions).where(inputs.on_side(inputs.TRAIN)))
-    return encoding.named_slots(encoder, sessions)
+    return encoding.named_slots(inputs.with_split(CART_SESSIONS.read(spark, data_dir)))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Cutting stored raw events into the arrivals in which they can be loaded. Every row is in exactly one."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from itertools import pairwise
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,17 +11,33 @@ from pyspark.sql import functions as F
 from cartflow.operators.skew import broadcast_if_small
 
 
-def split_at_landing_time(received: DataFrame, listing: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class Arrivals(Sequence[DataFrame]):
+    """A sequence of ``size`` arrivals, held as one DataFrame whose rows are ``numbered`` by their ``arrival``."""
+
+    numbered: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, *arrivals: DataFrame) -> "Arrivals":
+        numbered = (rows.withColumn("arrival", F.lit(number)) for number, rows in enumerate(arrivals))
+        return cls(reduce(DataFrame.unionByName, numbered), len(arrivals))
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, number: int) -> DataFrame:
+        return self.numbered.where(F.col("arrival") == range(self.size)[number]).drop("arrival")
+
+
+def split_at_landing_time(received: DataFrame, listing: DataFrame, cutoff: datetime) -> Arrivals:
     """The rows of the files listed as landed before the cutoff, and all other rows."""
-    early_files = broadcast_if_small(
-        listing.where(F.col("source_file_modification_time") < cutoff).select("source_file")
-    )
-    on_time = received.join(early_files, "source_file", "left_semi")
-    late = received.join(early_files, "source_file", "left_anti")
-    return on_time, late
+    early_files = listing.where(F.col("source_file_modification_time") < cutoff).select("source_file").distinct()
+    marked = received.join(broadcast_if_small(early_files.withColumn("arrival", F.lit(0))), "source_file", "left")
+    return Arrivals(marked.select(*received.columns, F.coalesce("arrival", F.lit(1)).alias("arrival")), 2)
 
 
-def split_by_file_name(received: DataFrame, arrivals: int) -> list[DataFrame]:
+def split_by_file_name(received: DataFrame, arrivals: int) -> Arrivals:
     """Up to ``arrivals`` runs of whole files in name order, which for dated exports is time order."""
     name = F.col("source_file")
     first_names = (
@@ -31,5 +49,5 @@ def split_by_file_name(received: DataFrame, arrivals: int) -> list[DataFrame]:
         .agg(F.min(name).alias("first_name"))
     )
     later_starts = sorted(row.first_name for row in first_names.collect())[1:]
-    borders = [name.isNotNull() & (name >= start) for start in later_starts]
-    return [received.where(start & ~end) for start, end in pairwise([F.lit(True), *borders, F.lit(False)])]
+    borders_passed = [(name.isNotNull() & (name >= start)).cast("int") for start in later_starts]
+    return Arrivals(received.withColumn("arrival", sum(borders_passed, F.lit(0))), len(later_starts) + 1)

@@ -1,12 +1,12 @@
 """Starting streaming jobs: once, continuously, or over a replay of stored events."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartflow.runtime import Result, default_settings, is_local, map_concurrently
+from cartflow.operators.arrivals import Arrivals
+from cartflow.runtime import Result, default_settings, is_local
 from cartflow.sources import files
 from cartflow.sources.landing import FILE_STREAM_OPTIONS
 from cartflow.sources.tables import Table
@@ -24,7 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-MIN_ROWS_PER_FILE = 25_000
+# A row group is read by one task, so small ones let even a small arrival use several cores.
+_REPLAY_ROW_GROUP_BYTES = 1024**2
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> None:
@@ -62,7 +63,7 @@ def upsert_into(stream: DataFrame, warehouse: Warehouse, table: Table) -> DataSt
 
 
 def replay(
-    spark: SparkSession, arrivals: Sequence[DataFrame], job: Job, after_each: Callable[[], Result] = lambda: None
+    spark: SparkSession, arrivals: Arrivals, job: Job, after_each: Callable[[], Result] = lambda: None
 ) -> list[Result]:
     """Run a job over past arrivals one by one, to see what it would have stored.
 
@@ -73,17 +74,13 @@ def replay(
         inbox = f"{folder}/inbox"
         files.make_folder(spark, inbox)
         reader = spark.readStream.schema(arrivals[0].schema).options(**FILE_STREAM_OPTIONS, recursiveFileLookup="true")
-
-        def prepare(number: int) -> None:
-            # Each file is read by one task, so even a small arrival gets a file per core.
-            rows_per_file = math.ceil(arrivals[number].count() / spark.sparkContext.defaultParallelism)
-            writer = arrivals[number].write.option("maxRecordsPerFile", max(rows_per_file, MIN_ROWS_PER_FILE))
-            writer.parquet(f"{folder}/{number}")
+        writer = arrivals.numbered.write.option("parquet.block.size", _REPLAY_ROW_GROUP_BYTES)
+        writer.partitionBy("arrival").parquet(f"{folder}/waiting")
 
         def deliver(number: int) -> Result:
-            files.rename(spark, f"{folder}/{number}", f"{inbox}/{number}")
+            if files.exists(spark, waiting := f"{folder}/waiting/arrival={number}"):
+                files.rename(spark, waiting, f"{inbox}/{number}")
             run(spark, job(reader.parquet(inbox)))
             return after_each()
 
-        map_concurrently(spark, prepare, range(len(arrivals)))
         return [deliver(number) for number in range(len(arrivals))]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartflow.operators.arrivals import Arrivals
 from cartflow.operators.cleaning import clean_events
 from cartflow.runtime import build_session
 from cartflow.sources.datasets import RAW_EVENTS
@@ -25,10 +26,10 @@ from cartflow.streaming.runner import replay
 START = datetime(2024, 1, 6, 10, tzinfo=UTC)
 
 
-def start_session(folder: Path) -> SparkSession:
+def start_session(folder: Path, master: str = "local[*]") -> SparkSession:
     """A session far from UTC, so that any dependence on the session's time zone shows."""
     spark = build_session(
-        "local[*]",
+        master,
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kolkata",
@@ -95,7 +96,8 @@ def land(folder: Path, name: str, rows: list[dict]) -> None:
 def states_after(warehouse: Warehouse, job: Callable, arrivals: list[list[dict]], read: Callable) -> list:
     """What ``read`` finds after each arrival has been cleaned and streamed through the job."""
     spark = warehouse.spark
-    return replay(spark, [cleaned(spark, *rows) for rows in arrivals], lambda stream: job(stream, warehouse), read)
+    events = Arrivals.of(*(cleaned(spark, *rows) for rows in arrivals))
+    return replay(spark, events, lambda stream: job(stream, warehouse), read)
 
 
 def records(rows: DataFrame) -> list[dict]:

@@ -1,5 +1,8 @@
 """Training, explaining and validating, judged by held-out accuracy and by recomputation in NumPy."""
 
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
+
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -15,7 +18,7 @@ from cartflow.sources.datasets import CART_SESSIONS
 from cartflow.sources.tables import RUN_HISTORY
 from cartflow.streaming.queries import stream_session_risk
 from tests import awkward
-from tests.support import bag, frame, pairwise_auc, records, sample_dir, values
+from tests.support import bag, frame, pairwise_auc, records, sample_dir, start_session, values
 
 SMALL_FOREST = FOREST.with_settings(numTrees=10, maxDepth=4)
 
@@ -181,10 +184,34 @@ def test_training_stops_unless_both_labels_occur(planted):
         validation.compare_on_latest_month(planted.withColumn("cohort_month", F.lit("2023-10")))
 
 
-def test_training_stops_when_the_model_would_be_too_wide(planted, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORY_SLOTS", 5)
-    with pytest.raises(ValueError, match="over 5 values"):
-        train(planted, LOGISTIC)
+def test_any_number_of_category_values_gets_a_slot(spark):
+    sessions = spark.range(100_500).select(
+        F.col("id").cast("string").alias("session_id"),
+        *(F.lit(1).alias(name) for name in NUMERIC_PREDICTORS),
+        F.format_string("%06d", "id").alias("first_category"),
+        F.lit("low").alias("first_price_range"),
+        F.lit(inputs.TRAIN).alias("split"),
+    )
+    expected = [(100_511, "first_category_ohe_100499"), (100_512, "first_price_range_ohe_low")]
+    slots = encoding.named_slots(sessions).where("session_id = '100499' AND slot >= 12")
+    assert sorted(values(slots, "slot", "feature")) == expected
+    encoded = encoding.fit_encoder(sessions).transform(sessions)
+    assert encoded.schema["features"].metadata["ml_attr"]["num_attrs"] == 100_513
+
+
+def forest_scores(spark):
+    sessions = frame(spark, awkward.cart_sessions(5000), CART_SESSIONS.schema)
+    return sorted(values(train_and_score(sessions, SMALL_FOREST), "session_id", "probability"))
+
+
+def forest_scores_on_one_core(folder):
+    return forest_scores(start_session(folder, "local[1]"))
+
+
+def test_the_forest_is_the_same_on_any_number_of_cores(spark, tmp_path):
+    with ProcessPoolExecutor(1, get_context("spawn")) as other_process:
+        on_one_core = other_process.submit(forest_scores_on_one_core, tmp_path)
+        assert forest_scores(spark) == on_one_core.result()
 
 
 def test_without_test_rows_the_logistic_model_is_best(planted):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cartflow import runtime
+from cartflow.operators.arrivals import Arrivals
 from cartflow.sources import files
 from cartflow.sources.tables import Table
 from cartflow.sources.upserts import UpsertTable
@@ -90,7 +91,7 @@ def test_upserts_follow_a_dictionary_across_snapshots_and_retries(spark, warehou
 
 
 def test_a_stream_fed_table_refuses_batch_writes(spark, warehouse):
-    replay(spark, [stock(spark, a=1)], lambda stream: warehouse.append_stream(STOCK, stream))
+    replay(spark, Arrivals.of(stock(spark, a=1)), lambda stream: warehouse.append_stream(STOCK, stream))
     with pytest.raises(ValueError, match="fed by a stream"):
         warehouse.replace(STOCK, stock(spark, b=2))
     assert values(warehouse.read(STOCK)) == [("a", 1)]
@@ -101,5 +102,5 @@ def test_a_batch_written_table_refuses_streams(spark, warehouse):
     with pytest.raises(ValueError, match="written in batch"):
         warehouse.read_stream(STOCK)
     with pytest.raises(ValueError, match="written in batch"):
-        replay(spark, [stock(spark, b=2)], lambda stream: warehouse.append_stream(STOCK, stream))
+        replay(spark, Arrivals.of(stock(spark, b=2)), lambda stream: warehouse.append_stream(STOCK, stream))
     assert values(warehouse.read(STOCK)) == [("a", 1)]
