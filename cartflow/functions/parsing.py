@@ -28,7 +28,7 @@ def parse_time(name: str) -> Column:
 
 def parse_id(name: str) -> Column:
     """A 64-bit integer: ``007`` is 7, while ``12.0`` and ``1e3`` are unreadable."""
-    return F.col(name).try_cast("bigint")
+    return F.when(_is_printable(F.col(name)), F.col(name).try_cast("bigint"))
 
 
 def parse_price(name: str) -> Column:
@@ -40,7 +40,7 @@ def parse_price(name: str) -> Column:
     text = F.col(name)
     has_exponent = text.contains("e") | text.contains("E")
     castable = F.when(has_exponent, F.regexp_replace(text, _HUGE_EXPONENT, "9999")).otherwise(text)
-    return castable.try_cast(PRICE_TYPE)
+    return F.when(_is_printable(text), castable.try_cast(PRICE_TYPE))
 
 
 def parse_keyword(name: str) -> Column:
@@ -58,6 +58,12 @@ def parse_token(name: str) -> Column:
     return F.when(F.trim(name) != "", F.trim(name))
 
 
+def _is_printable(number: Column) -> Column:
+    """A cast would ignore control characters around a number. Most numbers have digits there, and need no search."""
+    has_plain_ends = number.between("0", ":") & _bytes_at(number, -1).between("0", "9")
+    return has_plain_ends | ~number.rlike(r"[^\s!-~]")
+
+
 def _has_utc_layout(text: Column) -> Column:
     """Pins down enough positions to rule out what only a cast accepts: short fields, ``T`` and fractions."""
     return (

@@ -1,7 +1,8 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,6 +34,31 @@ def has_content(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and len(file_system.listStatus(path)) > 0
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if there is no such folder."""
+    file_system, path = resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    matching = file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(entry.getPath().getName() for entry in matching)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small file. It gets its name, which must not be taken, only once it is complete."""
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    file_system, path = resolve(spark, draft)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, location)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Make a folder and its parents, unless it exists."""
     file_system, path = resolve(spark, location)

@@ -1,13 +1,23 @@
 """The landing folder: comma-separated event files with a header, read without any cleaning.
 
-Fields bind by position and stay text. Short lines are padded with nulls, extra fields are dropped
-and blank lines are skipped, so no malformed line stops a load. Spark does not see files whose name
-starts with ``_`` or ``.``; upload under such a name and rename the file when it is complete.
+Fields bind by position and stay text. Short lines are padded with nulls, extra fields are dropped, and
+lines of nothing but spaces are skipped, so no malformed line stops a load. Spark does not see files whose
+name starts with ``_`` or ``.``; upload under such a name and rename the file when it is complete. A load
+warns of such files.
+
+Files are read as text, because Spark's CSV source fails on a line with too many fields and loses lines of tabs.
 """
 
+import warnings
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow.sources import files
+
 # The fields of an event file, in file order.
 EVENT_FIELDS = (
     "event_time",
@@ -22,9 +32,8 @@ EVENT_FIELDS = (
 )
 EVENT_SCHEMA = ", ".join(f"{field} string" for field in EVENT_FIELDS)
 
-# The parser gives up on a line with more fields than maxColumns, and its default is within reach of a
-# file that has lost its line breaks.
-CSV_OPTIONS = {"header": "true", "escape": '"', "maxColumns": "1000000", "recursiveFileLookup": "true"}
+# One field and the comma after it. It is either wrapped in quotes, within which a quote is doubled, or plain.
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 # A backlog is worked off in micro-batches of bounded size. By default Spark would also skip a new
 # file whose modification time is a week behind the newest one, which loses late deliveries.
@@ -33,27 +42,64 @@ FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 1024**3), "maxFileAge": "
 
 def read_landed_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of every file in the folder, with its lineage."""
-    return _with_lineage(spark.read.schema(EVENT_SCHEMA).options(**CSV_OPTIONS).csv(folder))
+    _warn_of_hidden_files(spark, folder)
+    return _events(spark.read.text(folder, recursiveFileLookup=True))
 
 
 def stream_landed_events(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of each new file in the folder, with their lineage. A file is read only once."""
-    reader = spark.readStream.schema(EVENT_SCHEMA).options(**CSV_OPTIONS, **FILE_STREAM_OPTIONS)
-    return _with_lineage(reader.csv(folder))
-
-
-def _with_lineage(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {
-            "source_file": _unescape("_metadata.file_name"),
-            "source_file_path": _unescape("_metadata.file_path"),
-            "source_file_size": F.col("_metadata.file_size"),
-            "source_file_modification_time": F.col("_metadata.file_modification_time"),
-            "processing_timestamp": F.current_timestamp(),
-        }
+    _warn_of_hidden_files(spark, folder)
+    return _events(spark.readStream.options(**FILE_STREAM_OPTIONS).text(folder, recursiveFileLookup=True))
+
+
+def _warn_of_hidden_files(spark: SparkSession, folder: str) -> None:
+    hidden = [name for name in files.names_in(spark, folder, "[_.]*") if not name.endswith(("_SUCCESS", ".crc"))]
+    if hidden:
+        warnings.warn(f"Not loaded from {folder} until they are renamed: {', '.join(hidden)}", stacklevel=3)
+
+
+def _events(lines: DataFrame) -> DataFrame:
+    lineage = {
+        "source_file": _unescape("_metadata.file_name"),
+        "source_file_path": _unescape("_metadata.file_path"),
+        "source_file_size": F.col("_metadata.file_size"),
+        "source_file_modification_time": F.col("_metadata.file_modification_time"),
+        "processing_timestamp": F.current_timestamp(),
+    }
+    fields = [F.nullif(F.get("fields", number), F.lit("")).alias(name) for number, name in enumerate(EVENT_FIELDS)]
+    return (
+        lines.where(F.trim("value") != "")
+        .where(~_is_header())
+        .withColumns({"fields": _split(F.col("value")), **lineage})
+        .select(*fields, *lineage)
     )
 
 
+def _is_header() -> Column:
+    """Whether the line is the first of its file. No SQL function knows, so Python looks at one number per line."""
+
+    @F.arrow_udf("boolean")
+    def starts_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        numbers = np.zeros(1, np.int64)
+        for batch in batches:
+            numbers = np.concatenate([numbers[-1:], batch.to_numpy()])
+            yield pa.array((numbers[1:] != numbers[:-1]) & (numbers[1:] != 0))
+
+    file_number = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).otherwise(0)
+    return starts_file.asNondeterministic()(file_number)
+
+
+def _split(line: Column) -> Column:
+    """The line's first fields, without their quotes."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inside).otherwise(field)
+
+    quoted = F.slice(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), 1, len(EVENT_FIELDS))
+    return F.when(line.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(line, ",", len(EVENT_FIELDS) + 1))
+
+
 def _unescape(name: str) -> Column:
     """Spark reports files as URIs, in which ``%20`` is a space but ``+`` is itself."""
     text = F.col(name)
