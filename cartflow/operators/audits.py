@@ -95,13 +95,15 @@ def repeated_events(events: DataFrame, listing: DataFrame) -> DataFrame:
 def arrival_lateness(events: DataFrame, listing: DataFrame) -> DataFrame:
     """Per event type and whole days from event to landing: the events, and the share arrived by then.
 
-    It tells how long to wait before figures can be called final. Only listed files have a landing time.
+    It tells how long to wait before figures can be called final. Events of unlisted files come last, with
+    a null ``days_late``.
     """
-    days_late = F.greatest(F.floor(utc.seconds_between("event_ts", "landed_at") / utc.DAY), F.lit(0))
+    days = F.floor(utc.seconds_between("event_ts", "landed_at") / utc.DAY)
+    days_late = F.when(days < 0, 0).otherwise(days)
     same_type = Window.partitionBy("event_type")
-    arrived = F.sum("events").over(same_type.orderBy("days_late"))
+    arrived = F.sum("events").over(same_type.orderBy(F.asc_nulls_last("days_late")))
     return (
-        events.join(broadcast_if_small(_landing_times(listing)), "source_file")
+        events.join(broadcast_if_small(_landing_times(listing)), "source_file", "left")
         .groupBy("event_type", days_late.cast("int").alias("days_late"))
         .agg(F.count("*").alias("events"))
         .withColumn("arrived_share", arrived / F.sum("events").over(same_type))
