@@ -1,6 +1,7 @@
 """What the corpus operators share: their datasets, text expressions, row keys and intermediate tables."""
 
 import itertools
+import re
 import string
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -20,9 +21,6 @@ EMBEDDINGS = Dataset("embeddings", "vec_id bigint, embedding array<float>")
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Tables that steer a join over texts are broadcast up to this measured size, and shuffled beyond it.
-LOOKUP_BYTES = 16 * 1024**2
-
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -51,8 +49,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def lookup(rows: DataFrame) -> DataFrame:
-    """The narrow side of a join, in a form that is broadcast if small and otherwise lets Spark split hot keys."""
-    return broadcast_if_small(rows, LOOKUP_BYTES)
+    """The narrow side of a join, stored and measured.
+
+    Within the session's broadcast threshold it spares the other side its shuffle. Beyond it Spark can split hot keys.
+    """
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgt]?)", threshold).groups()
+    return broadcast_if_small(rows, int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit))
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
