@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.models import queries as model_queries
-from cartflow.models.classifiers import DECISION_THRESHOLD
+from cartflow.models.incentives import INCENTIVE_COST
 from cartflow.models.registry import load_model
 from cartflow.operators import audits
 from cartflow.operators import queries as event_queries
@@ -72,6 +72,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return audits.daily_volume(warehouse.read(tables.CLEAN_EVENTS)).orderBy("event_date")
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """In a refreshed warehouse, clean one month again from the stored raw events and correct the reports."""
+    return refresh.repair_month(_warehouse(spark, args), args.month.year, args.month.month)
+
+
 def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the landed files that hold rows, without storing anything."""
     return audits.file_lineage(read_landed_events(spark, args.landing)).orderBy("source_file")
@@ -87,6 +92,12 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return modelling.train_and_compare(features, warehouse, args.model)
 
 
+def _train_offers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store a model for open carts with its cheapest threshold, and rehearse its offers on the stored events."""
+    warehouse = _warehouse(spark, args)
+    return modelling.offer_to_open_carts(warehouse.read(tables.CLEAN_EVENTS), warehouse, args.model, args.cost)
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score the stored features with a stored model."""
     warehouse = _warehouse(spark, args)
@@ -117,7 +128,8 @@ def _offers(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, args)
     events, model = warehouse.read_stream(tables.CLEAN_EVENTS), load_model(warehouse, args.model)
     max_idle = timedelta(minutes=args.idle_minutes)
-    run(spark, risk.offer_incentives(events, warehouse, model, args.threshold, max_idle=max_idle), args.every)
+    threshold = modelling.stored_threshold(warehouse, args.model) if args.threshold is None else args.threshold
+    run(spark, risk.offer_incentives(events, warehouse, model, threshold, max_idle=max_idle), args.every)
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -150,7 +162,8 @@ def _parser() -> argparse.ArgumentParser:
         "--model": {"required": True, "help": "name of the model in the warehouse"},
         "--live": {"action": "store_true", "help": "learn from unfinished sessions, for risk and offers, not score"},
         "--into": {"default": tables.SESSION_RISK.name, "help": "the risk table; each model needs its own"},
-        "--threshold": {"type": float, "default": DECISION_THRESHOLD, "help": "risk at which to make an offer"},
+        "--threshold": {"type": float, "help": "risk at which to make an offer; by default the model's own"},
+        "--cost": {"type": int, "default": INCENTIVE_COST, "help": "missed carts that one wasted offer is worth"},
         "--idle-minutes": {"type": int, "default": 30, "help": "make no offer to a session idle for longer"},
         "--every": {"help": "keep running at this interval, such as '30 seconds', instead of stopping"},
         "--data": {"required": True, "help": "folder that holds the Parquet datasets"},
@@ -172,8 +185,10 @@ def _parser() -> argparse.ArgumentParser:
     place, result = ("--warehouse", "--schema"), ("--rows", "--output")
     add("refresh", _refresh, "--landing", "--incremental", "--force", *place, *result)
     add("backfill", _backfill, "--landing", "--month", *place, *result)
+    add("repair", _repair, "--month", *place, *result)
     add("files", _files, "--landing", *result)
     add("train", _train, "--model", "--live", *place, *result)
+    add("train-offers", _train_offers, "--model", "--cost", *place, *result)
     add("score", _score, "--model", *place, *result)
     add("load", _load, "--landing", *place, "--every")
     add("stream", _stream, "job", *place, "--every")

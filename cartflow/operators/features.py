@@ -72,8 +72,8 @@ def first_cart_features(events: DataFrame) -> DataFrame:
 def live_features(events: DataFrame) -> DataFrame:
     """The rows that a stream would have scored, each labelled with what its session did in the end.
 
-    Unlike the other feature tables, this has a row for every second in which an open cart changed, so
-    a long session counts for more than a short one. The split still keeps each session on one side.
+    Unlike the other feature tables, this has a row for every second (``session_end``) in which an open cart changed,
+    so a long session counts for more than a short one. The split still keeps each session on one side.
     """
     moments = over_group(
         session_features(sessions_over_time(events), "session_end", "has_purchase"),
@@ -82,7 +82,7 @@ def live_features(events: DataFrame) -> DataFrame:
         ever_buys=largest("has_purchase"),
     )
     open_carts = moments.where(~F.col("has_purchase"))
-    return open_carts.withColumn(LABEL, (~F.col("ever_buys")).cast("int")).select(*FEATURES.columns)
+    return open_carts.withColumn(LABEL, (~F.col("ever_buys")).cast("int")).select(*FEATURES.columns, "session_end")
 
 
 def user_history(sessions: DataFrame) -> DataFrame:

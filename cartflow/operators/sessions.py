@@ -1,5 +1,7 @@
 """Sessions: all events that share a user and a session token. No pause ends one."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,54 +30,83 @@ ROLLUP_INPUT = (
     "rango_precio",
 )
 
+_COUNTS = ("event_count", "view_count", "cart_count", "remove_count", "purchase_count")
+_MONEY = ("price_total", "cart_value_events", "purchase_value")
+
+# The totals from which a session is described, and how those of its parts combine into those of the whole.
+MERGED_BY = {
+    **dict.fromkeys(("session_start", "first_touch"), smallest),
+    **dict.fromkeys(("session_end", "max_event_price"), largest),
+    **dict.fromkeys((*_COUNTS, *_MONEY, *DIVERSITY), total),
+}
+
 
 def roll_up_sessions(events: DataFrame, *also: str) -> DataFrame:
     """One row per session: span, activity, diversity, money, funnel stages and first touch.
 
-    Distinct values are shuffled by session and value, never gathered in a set, so a session may be of
-    any size. They are counted apart from the rest: in one aggregation Spark would carry every other
-    measure on four copies of each event and sort them all, which takes three times as long.
+    The events are read once, and hash-aggregated into a line per session and product. That one shuffle feeds
+    both the totals and the distinct counts. Distinct values are shuffled by session and value, never gathered
+    in a set, so a session may be of any size.
 
     Ids travel as bytes and not as hex digits, which saves a third of the shuffle. ``also`` names
     columns to keep that have one value per session.
     """
     key = [*SESSION_KEY, *also]
-    by_session = events.withColumn("session_id", F.to_binary("session_id", F.lit("hex"))).groupBy(key)
-    totals = by_session.agg(*session_totals())
-    diversity = by_session.agg(*(F.count_distinct(column).alias(name) for name, column in DIVERSITY.items()))
+    lines = (
+        events.withColumn("session_id", F.to_binary("session_id", F.lit("hex")))
+        .groupBy(*key, *DIVERSITY.values(), "category_level_1", "rango_precio")
+        .agg(*_fixed_width_totals())
+        # Spark prunes no columns through a generator, so both readers plan the same shuffle and share it.
+        .select(F.inline(F.array(F.struct("*"))))
+        .withColumn("first_touch", _touch("session_start"))
+        .groupBy(key)
+    )
+    totals = lines.agg(*merged_totals(name for name in MERGED_BY if name not in DIVERSITY))
+    diversity = lines.agg(*(F.count_distinct(column).alias(name) for name, column in DIVERSITY.items()))
     sessions = totals.join(diversity, key).withColumn("session_id", F.lower(F.hex("session_id")))
     return describe_sessions(sessions).select(*SESSIONS.columns, *also)
 
 
 def summarize_sessions(events: DataFrame) -> DataFrame:
     """Sessions without their distinct counts, in one shuffle of pre-aggregated rows."""
-    return describe_sessions(events.groupBy(*SESSION_KEY).agg(*session_totals()))
+    return describe_sessions(events.groupBy(*SESSION_KEY).agg(*session_totals())).drop("first_touch", "price_total")
 
 
-def sessions_over_time(events: DataFrame) -> DataFrame:
-    """Each session as it stood after every second in which it had an event; that second is ``session_end``."""
-    first_met = (
-        met_values(events, "event_ts").groupBy(*SESSION_KEY, "kind", "value").agg(F.min("event_ts").alias("moment"))
-    )
-    seconds = (
-        events.select(*ROLLUP_INPUT, F.col("event_ts").alias("moment"))
+def sessions_over_time(
+    events: DataFrame, first_met: DataFrame | None = None, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Each session as it stood after every second in which it had an event; that second is ``session_end``.
+
+    To carry sessions on, give their ``earlier`` totals, and in ``first_met`` only the values that they had not met
+    before. A late event then counts after all that was known, and does not move ``session_end`` back.
+    """
+    first_met = first_meetings(events) if first_met is None else first_met
+    parts = session_parts(events.withColumn("moment", F.col("event_ts")), first_met, "moment")
+    if earlier is not None:
+        parts = parts.unionByName(earlier, allowMissingColumns=True)
+    measures = {name: measure(name) for name, measure in MERGED_BY.items()}
+    so_far = over_rows_so_far(parts, keys=["session_id"], order=[F.asc_nulls_first("moment")], **measures)
+    return describe_sessions(so_far.where(F.col("moment").isNotNull())).select(*SESSIONS.columns)
+
+
+def session_parts(events: DataFrame, first_met: DataFrame, *by: str) -> DataFrame:
+    """The totals of ``MERGED_BY`` over these events and first meetings, per session and any further columns."""
+    return (
+        events.select(*ROLLUP_INPUT, *by)
         .unionByName(first_met, allowMissingColumns=True)
-        .groupBy(*SESSION_KEY, "moment")
-        .agg(*session_totals(), *met_value_counts(), F.sum("price").alias("all_prices"))
+        .groupBy(*SESSION_KEY, *by)
+        .agg(*session_totals(), *met_value_counts())
     )
-    counts = ("event_count", "view_count", "cart_count", "remove_count", "purchase_count", *DIVERSITY)
-    money = ("cart_value_events", "purchase_value", "all_prices")
-    so_far = over_rows_so_far(
-        seconds,
-        keys=["session_id"],
-        order=["moment"],
-        session_start=smallest("session_start"),
-        first_touch=smallest("first_touch"),
-        max_event_price=largest("max_event_price"),
-        **{name: total(name) for name in counts + money},
-    ).withColumns({name: F.col(name).cast("decimal(28,2)") for name in money})
-    mean_price = (F.col("all_prices") / F.col("event_count")).cast("decimal(22,6)")
-    return describe_sessions(so_far.withColumn("avg_event_price", mean_price)).select(*SESSIONS.columns)
+
+
+def merged_totals(names: Iterable[str] = MERGED_BY) -> list[Column]:
+    """Aggregates: the totals of whole sessions from those of their parts."""
+    return [MERGED_BY[name](name).aggregate(name).alias(name) for name in names]
+
+
+def first_meetings(events: DataFrame) -> DataFrame:
+    """The different rows of ``met_values``, each with the ``moment`` at which the session first met it."""
+    return met_values(events, "event_ts").groupBy(*SESSION_KEY, "kind", "value").agg(F.min("event_ts").alias("moment"))
 
 
 def met_values(events: DataFrame, *also: str) -> DataFrame:
@@ -94,29 +125,16 @@ def met_value_counts() -> list[Column]:
 
 def session_totals() -> list[Column]:
     """The aggregates that need a fixed amount of state per session. Rows without an event are ignored."""
-    # Events often share a second; the later fields make the first touch the same on every run.
-    touch = F.struct("event_ts", "product_id", "category_level_1", "rango_precio")
-    return [
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        F.count("event_ts").alias("event_count"),
-        count_events(VIEW).alias("view_count"),
-        count_events(CART).alias("cart_count"),
-        count_events(REMOVAL).alias("remove_count"),
-        count_events(PURCHASE).alias("purchase_count"),
-        F.avg("price").alias("avg_event_price"),
-        F.max("price").alias("max_event_price"),
-        sum_prices(CART).alias("cart_value_events"),
-        sum_prices(PURCHASE).alias("purchase_value"),
-        F.min(F.when(F.col("event_ts").isNotNull(), touch)).alias("first_touch"),
-    ]
+    first_touch = F.min(F.when(F.col("event_ts").isNotNull(), _touch("event_ts")))
+    return [*_fixed_width_totals(), first_touch.alias("first_touch")]
 
 
 def describe_sessions(totals: DataFrame) -> DataFrame:
-    """Add what follows from ``session_totals``: duration, funnel stages and the context of the start."""
+    """Add what follows from ``session_totals``: duration, mean price, funnel stages and the context of the start."""
     has_cart, has_purchase = F.col("cart_count") > 0, F.col("purchase_count") > 0
-    return totals.withColumns(
+    return totals.withColumns({name: F.col(name).cast("decimal(28,2)") for name in _MONEY}).withColumns(
         {
+            "avg_event_price": (F.col("price_total") / F.col("event_count")).cast("decimal(22,6)"),
             "duration_seconds": utc.seconds_between("session_start", "session_end"),
             "has_view": F.col("view_count") > 0,
             "has_cart": has_cart,
@@ -128,4 +146,25 @@ def describe_sessions(totals: DataFrame) -> DataFrame:
             "is_weekend": utc.is_weekend("session_start"),
             "cohort_month": utc.month_label(utc.date("session_start")),
         }
-    ).drop("first_touch")
+    )
+
+
+def _fixed_width_totals() -> list[Column]:
+    return [
+        F.min("event_ts").alias("session_start"),
+        F.max("event_ts").alias("session_end"),
+        F.count("event_ts").alias("event_count"),
+        count_events(VIEW).alias("view_count"),
+        count_events(CART).alias("cart_count"),
+        count_events(REMOVAL).alias("remove_count"),
+        count_events(PURCHASE).alias("purchase_count"),
+        F.sum("price").alias("price_total"),
+        F.max("price").alias("max_event_price"),
+        sum_prices(CART).alias("cart_value_events"),
+        sum_prices(PURCHASE).alias("purchase_value"),
+    ]
+
+
+def _touch(time: str) -> Column:
+    """Events often share a second; the later fields make the first touch the same on every run."""
+    return F.struct(F.col(time).alias("event_ts"), "product_id", "category_level_1", "rango_precio")

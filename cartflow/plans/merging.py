@@ -1,56 +1,40 @@
 """Sessions maintained by merging numbered arrivals, for histories too long to rebuild on every refresh."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.operators.sessions import ROLLUP_INPUT, roll_up_sessions
-from cartflow.operators.skew import broadcast_if_small
-from cartflow.sources.tables import MERGED_EVENTS, MERGED_SESSIONS
+from cartflow.operators.sessions import ROLLUP_INPUT
+from cartflow.runtime import materialize_and_measure
+from cartflow.sources.journal import Journal
+from cartflow.sources.tables import MERGED_SESSIONS, SESSIONS
 from cartflow.sources.upserts import UpsertTable
 from cartflow.sources.warehouse import Warehouse
+from cartflow.streaming.totals import merge_events
 
 
 def merge_arrival(events: DataFrame, warehouse: Warehouse, arrival: int) -> None:
     """Insert the sessions that the clean events start, and update those that they continue.
 
-    Arrivals are numbered from 0, and merging one again changes nothing. Only touched sessions are
-    written. A continued session is rolled up afresh with its earlier events, which keeps its distinct
-    counts exact; history older than every continued session is not read.
+    Arrivals are numbered from 0, and merging one again changes nothing. Only touched sessions are written,
+    from their stored totals and the new events; earlier events are not even kept.
     """
-    sessions = UpsertTable(warehouse, MERGED_SESSIONS)
-    expected = sessions.last_batch() + 1
+    merged = Journal(warehouse.spark, warehouse.progress_folder(MERGED_SESSIONS))
+    expected = len(merged)
     if not 0 <= arrival <= expected:
         raise ValueError(f"Arrival {arrival} is out of turn; the next one to merge is {expected}.")
 
+    hashes = F.sum(F.xxhash64(*ROLLUP_INPUT).cast("decimal(38,0)"))
+    events, checksum = materialize_and_measure(events.select(*ROLLUP_INPUT), hashes.cast("string"))
     if arrival == expected:
-        warehouse.replace(MERGED_EVENTS, events, batch_id=arrival)
-    stored_events = warehouse.read(MERGED_EVENTS)
-    new_events = stored_events.where(F.col("batch_id") == arrival)
-    if arrival < expected and _checksum(events) != _checksum(new_events):
+        merge_events(events, warehouse, MERGED_SESSIONS, arrival)
+        merged.append(arrival=arrival, checksum=checksum)
+    elif {"arrival": arrival, "checksum": checksum} not in merged.newest_first():
         raise ValueError(f"Arrival {arrival} was merged with other events; the next one to merge is {expected}.")
 
-    continued = broadcast_if_small(
-        sessions.as_of(arrival - 1)
-        .join(new_events.select("session_id").distinct(), "session_id", "left_semi")
-        .select("session_id", F.col("session_start").alias("known_since"))
-    )
-    oldest_start = continued.agg(F.unix_seconds(F.min("known_since"))).first()[0]
-    earlier_events = stored_events.where(
-        (F.col("batch_id") < arrival) & (F.col("event_ts") >= F.timestamp_seconds(F.lit(oldest_start)))
-    ).join(continued, "session_id", "left_semi")
-
-    touched = roll_up_sessions(new_events.unionByName(earlier_events)).join(continued, "session_id", "left")
-    change = F.when(F.col("known_since").isNull(), "inserted").otherwise("updated")
-    sessions.apply(touched.withColumn("last_change", change), arrival)
-
 
 def sessions_after_latest_arrival(warehouse: Warehouse) -> DataFrame:
     """The merged sessions, each marked ``inserted``, ``updated`` or ``unchanged`` by the latest arrival."""
     sessions = UpsertTable(warehouse, MERGED_SESSIONS)
     latest = sessions.last_batch()
     change = F.when(F.col("batch_id") == latest, F.col("last_change")).otherwise("unchanged")
-    return sessions.as_of(latest).withColumn("last_change", change).drop("batch_id")
-
-
-def _checksum(events: DataFrame) -> Row:
-    return events.agg(F.count("*"), F.sum(F.xxhash64(*ROLLUP_INPUT).cast("decimal(38,0)"))).first()
+    return sessions.as_of(latest).select(*SESSIONS.columns, change.alias("last_change"))

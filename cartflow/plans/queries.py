@@ -17,7 +17,7 @@ from cartflow.operators.cleaning import clean_events
 from cartflow.operators.queries import valid_events
 from cartflow.operators.sessions import roll_up_sessions, summarize_sessions
 from cartflow.plans import batch_loads, merging, modelling
-from cartflow.plans.refresh import rebuild_derived_tables
+from cartflow.plans.refresh import update_derived_tables
 from cartflow.runtime import materialize
 from cartflow.sources import tables
 from cartflow.sources.datasets import CART_SESSIONS, LANDING_FILES, MODEL_RUNS, RAW_EVENTS, SCORED_SESSIONS
@@ -81,11 +81,11 @@ def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_event_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = CLOSING_TIME) -> DataFrame:
-    """The existing sessions that a refresh with the late files corrected, before and after."""
+    """The existing sessions that an incremental refresh with the late files corrected, before and after."""
     warehouse = Warehouse.scratch(spark)
 
     def refresh() -> DataFrame:
-        rebuild_derived_tables(warehouse)
+        update_derived_tables(warehouse)
         return materialize(corrections.session_standing(warehouse.read(tables.SESSIONS)))
 
     append_valid_events = partial(ingest.clean, warehouse=warehouse)
@@ -135,6 +135,11 @@ def score_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.score_sessions(_current_features(spark, data_dir), warehouse, FOREST.run_name)
 
 
+def open_cart_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each open cart's peak risk and its offer, by a forest and threshold learnt from the training sessions."""
+    return modelling.offer_to_open_carts(valid_events(spark, data_dir), Warehouse.scratch(spark), "open_carts")
+
+
 def evaluation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of monthly evaluations, to which the latest month is appended last."""
     warehouse = Warehouse.scratch(spark)

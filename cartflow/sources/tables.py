@@ -19,7 +19,7 @@ class Table:
     schema: str
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
-    snapshot_every: int = 200
+    snapshot_every: int = 50
 
     @cached_property
     def columns(self) -> list[str]:
@@ -30,9 +30,6 @@ SILVER = {"layer": "silver", "quality": "silver"}
 GOLD = {"layer": "gold", "quality": "gold"}
 MODEL = {"layer": "model"}
 
-# Tables with a row per session or cart are large, and few of their rows change more than a few times.
-RARELY = 10_000
-
 # Events
 
 RECEIVED_EVENTS = Table(
@@ -70,16 +67,6 @@ UNIQUE_EVENTS = Table(
         price decimal(18,2), user_id bigint""",
 )
 
-MERGED_EVENTS = Table(
-    name="events_merged",
-    comment="The events behind the merged sessions, by the arrival that brought them",
-    tags=SILVER,
-    schema="""session_id string, user_id bigint, event_ts timestamp, event_type string, product_id bigint,
-        category_id bigint, brand string, price decimal(18,2), category_level_1 string,
-        rango_precio string, batch_id bigint""",
-    partition_by=("batch_id",),
-)
-
 # Sessions
 
 SESSIONS = Table(
@@ -96,10 +83,22 @@ SESSIONS = Table(
 )
 
 MERGED_SESSIONS = replace(
-    SESSIONS, name="sessions_merged", schema=f"{SESSIONS.schema}, last_change string", key=("session_id",)
+    SESSIONS,
+    name="sessions_merged",
+    schema=f"""{SESSIONS.schema}, last_change string, price_total decimal(28,2),
+        first_touch struct<event_ts: timestamp, product_id: bigint, category_level_1: string, rango_precio: string>""",
+    key=("session_id",),
 )
 
-LIVE_SESSIONS = replace(SESSIONS, name="sessions_live", key=("session_id",), snapshot_every=RARELY)
+MET_VALUES = Table(
+    name="sessions_merged_values",
+    comment="Each product, category and brand that a merged session has met, and when it first did",
+    tags=SILVER,
+    schema="session_id string, user_id bigint, kind int, value string, moment timestamp, batch_id bigint",
+    partition_by=("batch_id",),
+)
+
+LIVE_SESSIONS = replace(SESSIONS, name="sessions_live", key=("session_id",))
 
 FEATURES = Table(
     name="session_features",
@@ -181,8 +180,8 @@ UNBOUGHT_CARTS = Table(
     tags=GOLD,
     schema="""session_id string, user_id bigint, product_id bigint, cart_ts timestamp, cart_events bigint,
         cart_value decimal(28,2)""",
-    key=("session_id", "product_id", "cart_ts"),
-    snapshot_every=RARELY,
+    # Snapshots come out sorted by key, so with the time first a reader can skip the days that it does not need.
+    key=("cart_ts", "session_id", "product_id"),
 )
 
 PURCHASE_SLOTS = Table(
@@ -220,7 +219,6 @@ SESSION_RISK = Table(
     schema="""session_id string, user_id bigint, session_end timestamp, event_count bigint,
         probability double, at_risk boolean""",
     key=("session_id",),
-    snapshot_every=RARELY,
 )
 
 INCENTIVE_OFFERS = Table(
@@ -228,6 +226,23 @@ INCENTIVE_OFFERS = Table(
     comment="The one coupon or reminder offered to a session, and what was known at that moment",
     tags=MODEL,
     schema="""session_id string, user_id bigint, triggered_at timestamp, event_count bigint,
-        cart_value_events double, probability double, threshold double, incentive string, batch_id bigint""",
+        cart_value_events double, probability double, threshold double, incentive string, already_bought boolean,
+        batch_id bigint""",
     partition_by=("batch_id",),
 )
+
+OFFER_SESSIONS = replace(MERGED_SESSIONS, name="incentive_sessions")
+
+OFFER_THRESHOLDS = Table(
+    name="offer_thresholds",
+    comment="The risk from which each stored open-cart model makes an offer",
+    tags=MODEL,
+    schema="model_name string, incentive_cost int, threshold double",
+)
+
+OPEN_CART_OFFERS = Table(
+    name="open_cart_offers",
+    comment="The first moment at which an open cart's risk reached the model's threshold",
+    tags=MODEL,
+    schema="session_id string, user_id bigint, offer_ts timestamp, offer_probability double",
+)

@@ -1,18 +1,26 @@
 """Stored tables: Parquet folders under one location, declared in Spark's catalog."""
 
 import hashlib
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, replace
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from cartflow.runtime import map_concurrently, materialize, new_folder
+from cartflow.runtime import map_concurrently, new_folder
 from cartflow.sources import files
+from cartflow.sources.journal import Journal
 from cartflow.sources.landing import FILE_STREAM_OPTIONS
 from cartflow.sources.tables import Table
 
+# Stands for the catalog schema in a stored query, since a later session may choose another.
+_ANY_SCHEMA = "<schema>."
+
 
 class Warehouse:
     """The tables, stream progress and models kept under one location.
@@ -21,13 +29,15 @@ class Warehouse:
     session, with or without a metastore, carries on where the last one stopped. The catalog schema
     is named after the location unless ``schema`` is given.
 
-    Refreshing a table replaces its files, so a folder or schema that holds anything else is refused.
+    No stored file is ever overwritten or removed. A replacement is written to a folder of its own, and
+    takes effect by one entry in the table's journal. A folder or schema that holds anything else is refused.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str | None = None):
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.schema = schema or f"cartflow_{_digest(self.location)}"
+        self._declared: dict[str, tuple[int, list[str]]] = {}
         self._claim_location()
         self._claim_schema()
 
@@ -40,24 +50,56 @@ class Warehouse:
         """The rows stored now. A table that was never written is empty."""
         return self.spark.table(self.refresh(table)).select(*table.columns)
 
-    def read_stream(self, table: Table) -> DataFrame:
-        """The rows of a stream-fed table as they are added."""
+    def read_stream(self, table: Table, repaired: bool = False) -> DataFrame:
+        """The rows of a stream-fed table as they are added.
+
+        With ``repaired`` they are as the repairs so far left them; such a stream must start afresh after the next.
+        """
         self._refuse_if_written_in_batch(table)
-        reader = self.spark.readStream.schema(self.spark.table(self.declare(table)).schema)
-        return reader.options(**FILE_STREAM_OPTIONS).parquet(self.table_folder(table))
+        self.declare(table)
+
+        def stream(folder: str) -> DataFrame:
+            return self.spark.readStream.schema(table.schema).options(**FILE_STREAM_OPTIONS).parquet(folder)
+
+        repairs = self._replacements(table)[1] if repaired else []
+        rows = stream(self.table_folder(table)).where(_not_repaired(repairs))
+        for repair in repairs:
+            values = {column: F.lit(value) for column, value in repair["partition"].items()}
+            rows = rows.unionByName(stream(f"{self.location}/{repair['folder']}").withColumns(values))
+        return rows
 
     def replace(self, table: Table, rows: DataFrame, **partition: int) -> None:
         """Replace all rows, or those of one partition, keeping the table's comment and tags.
 
-        ``rows`` need not hold the columns named in ``partition``. Spark clears its target before it
-        computes anything, so stored rows are given up only once their replacement is materialized.
+        ``rows`` need not hold the columns named in ``partition``. They are written once, and readers see the
+        stored rows until the new ones are complete.
         """
+        name = self._batch_target(table)
         values = [f"{column}={value:d}" for column, value in partition.items()]
-        target = self._batch_target(table) + (f" PARTITION ({', '.join(values)})" if partition else "")
-        rows = rows.select(*(column for column in table.columns if column not in partition))
-        if files.has_content(self.spark, "/".join([self.table_folder(table), *values])):
-            rows = materialize(rows)
-        rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        whole, parts = self._replacements(table)
+        was_replaced = whole or any(not partition or part["partition"] == partition for part in parts)
+        if was_replaced or files.has_content(self.spark, "/".join([self.table_folder(table), *values])):
+            self._write_replacement(table, rows, partition)
+        else:
+            target = f"{name} PARTITION ({', '.join(values)})" if partition else name
+            rows = _stored_columns(table, rows, partition)
+            rows.sparkSession.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
+
+    def repair(self, table: Table, rows: DataFrame, superseded: str, **partition: int) -> None:
+        """In one partition of a stream-fed table, put ``rows`` in the place of those for which ``superseded`` holds.
+
+        The stream goes on as before, so that SQL condition must hold for no row that it has yet to bring. The
+        table becomes a view of the streamed rows and the latest repair of each partition.
+        """
+        if not self._is_fed_by_stream(table):
+            raise ValueError(f"{table.name} is not fed by a stream; replace its rows instead.")
+        self._write_replacement(table, rows, partition, superseded=superseded)
+
+    def replace_by_view(self, table: Table, query: str, inputs: Sequence[Table]) -> None:
+        """Replace all rows by a query over other tables of the warehouse, in this session and in later ones."""
+        portable = query.replace(f"`{self.schema}`.", _ANY_SCHEMA)
+        self.replacements(table).append(partition={}, query=portable, inputs=list(map(asdict, inputs)))
+        self.declare(table)
 
     def replace_all(self, *contents: tuple[Table, DataFrame]) -> None:
         """Replace the rows of several tables that don't depend on each other, side by side."""
@@ -104,24 +146,24 @@ class Warehouse:
         """Make the table known to the catalog and return its full name."""
         if table.key:
             raise ValueError(f"{table.name} is kept by upserts; use it through an UpsertTable.")
-        name, folder = self.full_name(table), self.table_folder(table)
-        if not self.spark.catalog.tableExists(name):
-            files.make_folder(self.spark, folder)
-            partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {partitioning} "
-                f"LOCATION {_literal(folder)} {_description(table)}"
-            )
-            if table.partition_by and files.has_content(self.spark, folder) and not self._is_fed_by_stream(table):
-                self.spark.catalog.recoverPartitions(name)
+        name, entries = self.full_name(table), len(self.replacements(table))
+        entries_seen, _ = self._declared.get(table.name, (0, []))
+        if entries != entries_seen or not self.spark.catalog.tableExists(name):
+            self._declared[table.name] = entries, self._declare_current(table)
         return name
 
     def refresh(self, table: Table) -> str:
         """Forget the table's cached file listing, which misses what streams wrote, and return its full name."""
         name = self.declare(table)
-        self.spark.catalog.refreshTable(name)
+        _, inputs = self._declared.get(table.name, (0, []))
+        for listed in inputs or [name]:
+            self.spark.catalog.refreshTable(listed)
         return name
 
+    def replacements(self, table: Table) -> Journal:
+        """The table's replacements and repairs. Folders that later entries have superseded may be left to expire."""
+        return Journal(self.spark, f"{self.location}/replacements/{table.name}/journal")
+
     def declare_view(self, table: Table, query: str) -> None:
         """Offer a query to SQL users under the table's name, comment and tags."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(table)} {_description(table)} AS {query}")
@@ -162,6 +204,70 @@ class Warehouse:
         if location != unquote(self.location):
             raise ValueError(f"The schema {self.schema} already belongs to {location}.")
 
+    def _write_replacement(self, table: Table, rows: DataFrame, partition: Mapping[str, int], **facts: str) -> None:
+        folder = f"replacements/{table.name}/{uuid.uuid4().hex}"
+        writer = _stored_columns(table, rows, partition).write.partitionBy(*(() if partition else table.partition_by))
+        writer.parquet(f"{self.location}/{folder}")
+        self.replacements(table).append(partition=partition, folder=folder, **facts)
+        self.declare(table)
+
+    def _replacements(self, table: Table) -> tuple[dict, list[dict]]:
+        """The journal entries in force: the latest for the whole table, if any, and since then for each partition."""
+        parts = {}
+        for entry in self.replacements(table).newest_first():
+            if not entry["partition"]:
+                return entry, list(parts.values())
+            parts.setdefault(frozenset(entry["partition"].items()), entry)
+        return {}, list(parts.values())
+
+    def _declare_current(self, table: Table) -> list[str]:
+        """Bring the catalog in line with the journal. If the table is a view, return the tables behind it."""
+        whole, parts = self._replacements(table)
+        if "query" in whole:
+            inputs = [self.declare(Table(**fields)) for fields in whole["inputs"]]
+            query = whole["query"].replace(_ANY_SCHEMA, f"`{self.schema}`.")
+        elif parts and self._is_fed_by_stream(table):
+            inputs = [
+                self._declare_folders(replace(table, name=f"{table.name}_streamed"), table.name, []),
+                self._declare_folders(replace(table, name=f"{table.name}_repairs"), f"{table.name}_repairs", parts),
+            ]
+            streamed, repairs = (f"SELECT {', '.join(table.columns)} FROM {name}" for name in inputs)
+            query = f"{streamed} WHERE {_not_repaired(parts)} UNION ALL {repairs}"
+        else:
+            self._declare_folders(table, whole.get("folder", table.name), parts)
+            return []
+        if self._kind(table) == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self.full_name(table)}")
+        self.declare_view(table, query)
+        return inputs
+
+    def _declare_folders(self, table: Table, folder: str, parts: Sequence[dict]) -> str:
+        """Declare the table over a folder of the warehouse, with some partitions in folders of their own."""
+        name, folder, kind = self.full_name(table), f"{self.location}/{folder}", self._kind(table)
+        if kind == "EXTERNAL" and not table.partition_by:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+            return name
+        if kind in ("EXTERNAL", "VIEW"):
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+        files.make_folder(self.spark, folder)
+        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {partitioning} "
+            f"LOCATION {_literal(folder)} {_description(table)}"
+        )
+        if table.partition_by and files.has_content(self.spark, folder) and not _has_commit_log(self.spark, folder):
+            self.spark.catalog.recoverPartitions(name)
+        for part in parts:
+            partition, location = ", ".join(_equalities(part)), _literal(f"{self.location}/{part['folder']}")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({partition}) LOCATION {location}")
+            self.spark.sql(f"ALTER TABLE {name} PARTITION ({partition}) SET LOCATION {location}")
+        return name
+
+    def _kind(self, table: Table) -> str | None:
+        name = self.full_name(table)
+        return self.spark.catalog.getTable(name).tableType if self.spark.catalog.tableExists(name) else None
+
     def _batch_target(self, table: Table) -> str:
         """Readers of a stream-fed table see only the files in its commit log, so batch writes would vanish."""
         if self._is_fed_by_stream(table):
@@ -174,7 +280,25 @@ class Warehouse:
             raise ValueError(f"{table.name} is written in batch and cannot also be used by a stream.")
 
     def _is_fed_by_stream(self, table: Table) -> bool:
-        return files.exists(self.spark, f"{self.table_folder(table)}/_spark_metadata")
+        return _has_commit_log(self.spark, self.table_folder(table))
+
+
+def _has_commit_log(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, f"{folder}/_spark_metadata")
+
+
+def _stored_columns(table: Table, rows: DataFrame, partition: Mapping[str, int]) -> DataFrame:
+    fields = [field for field in StructType.fromDDL(table.schema) if field.name not in partition]
+    return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields))
+
+
+def _equalities(entry: dict) -> list[str]:
+    return [f"{column} = {value:d}" for column, value in entry["partition"].items()]
+
+
+def _not_repaired(repairs: Sequence[dict]) -> str:
+    repaired = [" AND ".join([*_equalities(repair), f"({repair['superseded']})"]) for repair in repairs]
+    return " AND ".join(f"NOT ({condition})" for condition in repaired) or "true"
 
 
 def _description(table: Table) -> str:

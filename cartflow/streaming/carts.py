@@ -6,6 +6,9 @@ settled exactly if the last purchase in its slot is not before it, or the first
 slot comes soon enough, so two times per slot stand for all purchases.
 """
 
+from collections import deque
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -37,22 +40,38 @@ def keep_unbought_carts(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
         )
         new_carts = news.where(is_event(CART)).withColumnRenamed("event_ts", "cart_ts")
         new_purchases = _purchase_slots(news.where(is_event(PURCHASE)))
-        warehouse.replace(PURCHASE_SLOTS, new_purchases, batch_id=batch_id)
+        warehouse.replace(PURCHASE_SLOTS, new_purchases.sortWithinPartitions("slot"), batch_id=batch_id)
 
-        # Of the stored rows, only those of touched slots are shuffled, and only their time range is read.
+        # Of the stored rows, only those of touched slots are shuffled, and only their days are read.
         touched = broadcast_if_small(new_carts.select(_SLOT_KEY).union(new_purchases.select(_SLOT_KEY)).distinct())
-        first, last = news.agg(F.zeroifnull(F.min("slot")) - 1, F.zeroifnull(F.max("slot"))).first()
-        in_range = F.col("cart_ts").between(_slot_start(first), _slot_start(last + 1))
+        ranges = _touched_days(touched)
+        in_range = _any(F.col("cart_ts").between(_slot_start(first), _slot_start(last + 1)) for first, last in ranges)
         open_carts = listed.as_of(batch_id - 1).where(in_range).withColumn("slot", _slot("cart_ts"))
-        purchases = warehouse.read(PURCHASE_SLOTS).where(F.col("slot").between(first, last))
+        purchases = warehouse.read(PURCHASE_SLOTS).where(_any(F.col("slot").between(*slots) for slots in ranges))
         changes = _changes(
             open_carts.join(touched, _SLOT_KEY, "left_semi"), new_carts, purchases.join(touched, _SLOT_KEY, "left_semi")
         )
-        listed.apply(materialize(changes), batch_id)
+        listed.apply(changes.sortWithinPartitions("cart_ts"), batch_id)
 
     return for_each_batch(events.where(is_event(CART, PURCHASE)), warehouse, UNBOUGHT_CARTS, update)
 
 
+def _touched_days(slots: DataFrame) -> list[tuple[int, int]]:
+    """The first and last slot of each run of days that holds any of these slots. The calendar bounds their number."""
+    per_day = utc.DAY // SETTLE_SECONDS
+    days = {day for (day,) in slots.select(F.floor(F.col("slot") / per_day)).distinct().collect()}
+    firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-1, 1))
+    return [(first * per_day, (last + 1) * per_day - 1) for first, last in zip(firsts, lasts)]
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    """Their disjunction as a balanced tree, which stays shallow enough to plan however many there are."""
+    waiting = deque([F.lit(False), *conditions])
+    while len(waiting) > 1:
+        waiting.append(waiting.popleft() | waiting.popleft())
+    return waiting[0]
+
+
 def _purchase_slots(purchases: DataFrame) -> DataFrame:
     """Each purchase counts for its own slot and for the one before."""
     return (

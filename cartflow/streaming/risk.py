@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartflow.models.classifiers import predicts_abandonment, score
+from cartflow.models.incentives import first_crossings
 from cartflow.operators.features import session_features
+from cartflow.operators.sessions import ROLLUP_INPUT, sessions_over_time
 from cartflow.operators.skew import broadcast_if_small
 from cartflow.runtime import materialize
-from cartflow.sources.tables import INCENTIVE_OFFERS, SESSION_RISK
+from cartflow.sources.tables import INCENTIVE_OFFERS, OFFER_SESSIONS, SESSION_RISK
 from cartflow.sources.upserts import UpsertTable
 from cartflow.sources.warehouse import Warehouse
 from cartflow.streaming.runner import for_each_batch
 from cartflow.streaming.sessions import changed_sessions
+from cartflow.streaming.totals import merge_events
 
 
 def keep_session_risk(
@@ -47,26 +50,24 @@ def offer_incentives(
     coupon_from: float = 50.0,
     max_idle: timedelta | None = None,
 ) -> DataStreamWriter:
-    """Make one offer per open cart, in the first micro-batch in which its risk reaches the threshold.
+    """Make one offer per open cart, for the first second in which its risk reaches the threshold.
 
-    Carts worth at least ``coupon_from`` get a coupon and cheaper ones a reminder. An offer is never
-    repeated or withdrawn, and a session whose purchase is already known gets none. Nor does one whose
-    last event is over ``max_idle`` ago by the clock, so that a backlog does not trigger stale offers.
+    Every second of a micro-batch is scored, carried on from stored totals, so events that arrive in order give the
+    offers of ``backtest_offers`` however they are cut into batches. Carts worth at least ``coupon_from`` get a coupon
+    and cheaper ones a reminder. An offer is never repeated or withdrawn; ``already_bought`` marks those that need not
+    be sent, as the same batch went on to a purchase. Seconds that are over ``max_idle`` ago by the clock trigger
+    nothing, so that a backlog makes no stale offers.
     """
     incentive = F.when(F.col("cart_value_events") >= coupon_from, "coupon").otherwise("reminder")
-    is_live = F.lit(True) if max_idle is None else F.col("session_end") >= F.current_timestamp() - F.lit(max_idle)
+    since = None if max_idle is None else F.current_timestamp() - F.lit(max_idle)
 
-    def offer(sessions: DataFrame, batch_id: int) -> None:
-        open_carts = session_features(sessions.where(F.col("is_abandoned_cart") & is_live), "session_end")
-        due = materialize(score(model, open_carts).where(F.col("probability") >= threshold))
-        already_served = (
-            warehouse.read(INCENTIVE_OFFERS)
-            .where(F.col("batch_id") < batch_id)
-            .join(broadcast_if_small(due.select("session_id")), "session_id", "left_semi")
-        )
-        offers = due.join(already_served, "session_id", "left_anti").withColumns(
-            {"triggered_at": F.col("session_end"), "threshold": F.lit(threshold), "incentive": incentive}
-        )
-        warehouse.replace(INCENTIVE_OFFERS, materialize(offers), batch_id=batch_id)
+    def offer(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        moments = sessions_over_time(batch, *merge_events(batch, warehouse, OFFER_SESSIONS, batch_id))
+        due = broadcast_if_small(first_crossings(moments, model, threshold, since))
+        served = warehouse.read(INCENTIVE_OFFERS).where(F.col("batch_id") < batch_id).join(due, "session_id", "left_semi")
+        offers = due.join(served, "session_id", "left_anti")
+        columns = {"incentive": incentive, "already_bought": F.col("bought_anyway")}
+        warehouse.replace(INCENTIVE_OFFERS, offers.withColumns(columns), batch_id=batch_id)
 
-    return for_each_batch(changed_sessions(events), warehouse, INCENTIVE_OFFERS, offer)
+    return for_each_batch(events.select(*ROLLUP_INPUT), warehouse, INCENTIVE_OFFERS, offer)

@@ -1,8 +1,10 @@
 """Live risk scores, one-time offers and their backtest."""
 
+import random
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from itertools import pairwise
 
 import pytest
 from pyspark.ml import Transformer
@@ -14,7 +16,7 @@ from cartflow.models.queries import incentive_backtest, live_model_comparison
 from cartflow.operators.features import live_features
 from cartflow.operators.queries import valid_events
 from cartflow.operators.sessions import roll_up_sessions, sessions_over_time
-from cartflow.plans.queries import score_new_sessions
+from cartflow.plans.queries import open_cart_offers, score_new_sessions
 from cartflow.sources import tables
 from cartflow.sources.upserts import UpsertTable
 from cartflow.streaming import risk
@@ -36,6 +38,14 @@ class RemovalsModel(Transformer):
         return features.withColumn("probability", array_to_vector(F.array(1 - chance, chance)))
 
 
+class MoodyModel(Transformer):
+    """A stand-in model whose risk rises with removals, products and the top price, and falls with views."""
+
+    def _transform(self, features):
+        mood = F.expr("2 * (remove_count - view_count) + distinct_products + max_event_price / 100 + 2") / 10
+        return features.withColumn("probability", array_to_vector(F.array(1 - mood, mood)))
+
+
 def test_risk_follows_open_carts_until_they_buy(warehouse):
     risks = UpsertTable(warehouse, tables.SESSION_RISK)
     states = states_after(
@@ -63,6 +73,44 @@ def test_an_offer_is_made_once_when_the_risk_first_reaches_the_threshold(warehou
     assert states == [[], [(1, at(10), "coupon")], [(1, at(10), "coupon"), (2, at(20), "reminder")]]
 
 
+def test_a_risk_that_rises_and_falls_within_one_arrival_triggers_an_offer(warehouse):
+    kinds = ("cart", "remove_from_cart", "view", "view", "purchase")
+    states = states_after(
+        warehouse,
+        partial(risk.offer_incentives, model=MoodyModel(), threshold=0.5),
+        [[event(kind, second) for second, kind in enumerate(kinds)]],
+        lambda: values(warehouse.read(tables.INCENTIVE_OFFERS), "triggered_at", "event_count", "already_bought"),
+    )
+    assert states == [[(at(1), 2, True)]]
+
+
+@pytest.mark.parametrize("borders", [[3], [2, 5]])
+def test_offers_for_events_in_order_equal_the_backtest_however_they_are_cut(spark, warehouse, borders):
+    draw, kinds = random.Random(3), ["view", "cart", "remove_from_cart"] * 4 + ["purchase"]
+    by_second = [
+        [
+            event(draw.choice(kinds), second, user_id=user, product_id=draw.randrange(3), price=draw.randrange(1, 99))
+            for user in draw.choices(range(40), k=40)
+        ]
+        for second in range(8)
+    ]
+    arrivals = [sum(by_second[start:end], []) for start, end in pairwise([0, *borders, 8])]
+    expected = backtest_offers(cleaned(spark, *sum(arrivals, [])), MoodyModel(), 0.6).drop("bought_anyway")
+    states_after(warehouse, partial(risk.offer_incentives, model=MoodyModel(), threshold=0.6), arrivals, lambda: None)
+    offers = bag(warehouse.read(tables.INCENTIVE_OFFERS), *expected.columns)
+    assert len(offers) > 15 and offers == bag(expected)
+
+
+def test_open_cart_offers_waste_fewer_incentives_than_the_base_rate(spark):
+    sessions = open_cart_offers(spark, sample_dir("sf0.1")).toPandas()
+    assert (sessions.offer_ts.notna() == (sessions.peak_probability >= sessions.threshold)).all()
+    held_out = sessions[sessions.split == "test"]
+    offers = held_out.dropna()
+    assert offers.offer_probability.between(offers.threshold, offers.peak_probability).all()
+    assert len(offers) >= 0.2 * len(held_out) and offers.bought.mean() <= 0.85 * held_out.bought.mean()
+    assert pairwise_auc(~held_out.bought, held_out.peak_probability) < 0.8
+
+
 def test_sessions_that_have_long_been_idle_get_no_offer(warehouse):
     just_now = f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S} UTC"
     states = states_after(
@@ -93,7 +141,8 @@ def test_live_features_end_before_the_purchase_but_are_labelled_by_it(spark):
 
 
 def test_live_models_beat_chance_on_held_out_sessions(spark):
-    assert all(0.5 < area < 0.95 for area in values(live_model_comparison(spark, sample_dir("sf0.01")), "auc_roc"))
+    areas = values(live_model_comparison(spark, sample_dir("sf0.01")), "auc_roc")
+    assert len(areas) == 2 and all(0.5 < area < 0.95 for area in areas)
 
 
 @pytest.mark.usefixtures("like_a_cluster")

@@ -106,9 +106,13 @@ def test_cleaning_parses_once_reads_only_needed_fields_and_never_shuffles(spark,
     assert "brand" not in plan and "Exchange" not in plan
 
 
-def test_the_rollup_gathers_no_session_in_memory(spark, plan_of):
-    plan = plan_of(roll_up_sessions(valid_events(spark, sample_dir("sf0.001"))))
+def test_the_rollup_scans_the_events_once_and_gathers_no_session_in_memory(spark, plan_of):
+    sessions = roll_up_sessions(valid_events(spark, sample_dir("sf0.001")))
+    sessions.toArrow()
+    plan = plan_of(sessions)
     assert "collect_" not in plan and "Window" not in plan
+    as_run = plan.partition("== Initial Plan ==")[0]
+    assert as_run.count("Scan parquet") == 1 and "ReusedExchange" in as_run
 
 
 @pytest.mark.parametrize(
