@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.models import curves, encoding, evaluation, explanations, incentives, inputs, profiles, validation
+from cartflow.models.calibration import risk_levels
 from cartflow.models.classifiers import FOREST, LOGISTIC, train, train_and_score
 from cartflow.operators.features import first_cart_features, live_features, session_features
 from cartflow.operators.queries import valid_events
@@ -173,3 +174,8 @@ def incentive_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration and campaign reach by tenths of predicted risk."""
     return curves.risk_deciles(SCORED_SESSIONS.read(spark, data_dir))
+
+
+def calibrate_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real chance of abandonment behind each range of each model's scores."""
+    return risk_levels(SCORED_SESSIONS.read(spark, data_dir))

@@ -6,6 +6,7 @@ from multiprocessing import get_context
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import functions as F
 
 from cartflow.models import encoding, evaluation, explanations, inputs, queries, registry, validation
@@ -14,7 +15,7 @@ from cartflow.operators.features import LABEL, NUMERIC_PREDICTORS, PREDICTORS
 from cartflow.operators.queries import first_cart_features
 from cartflow.plans import modelling
 from cartflow.plans.queries import score_new_sessions
-from cartflow.sources.datasets import CART_SESSIONS
+from cartflow.sources.datasets import CART_SESSIONS, SCORED_SESSIONS
 from cartflow.sources.tables import RUN_HISTORY
 from cartflow.streaming.queries import stream_session_risk
 from tests import awkward
@@ -113,6 +114,7 @@ def test_importances_are_ranked_shares(spark, data_dir):
     assert table.importancia.sum() == pytest.approx(1) and table.importancia.is_monotonic_decreasing
     assert list(table.in_top_10) == [rank <= 10 for rank in range(1, len(table) + 1)]
     assert "duration_seconds" in set(table.feature[:3]) and "event_count" not in set(table.feature)
+    assert "remove_count" in set(table.feature[:10])
 
 
 def check_odds_ratios(result, features):
@@ -246,15 +248,15 @@ def test_only_the_event_count_gives_the_label_away(spark, data_dir):
     assert results["without_remove_count"]["features"] == width - 1
 
 
-def test_depth_is_chosen_on_folds_of_the_training_side(spark, awkward_dir):
-    table = queries.tune_forest_depth(spark, awkward_dir).toPandas()
-    train_rows = bag(queries.train_test_split(spark, awkward_dir), "split")[inputs.TRAIN]
+def test_depth_is_chosen_on_folds_of_the_training_side(spark, data_dir):
+    table = queries.tune_forest_depth(spark, data_dir).toPandas()
+    train_rows = bag(queries.train_test_split(spark, data_dir), "split")[inputs.TRAIN]
     assert len(table) == 9 and (table.fit_rows + table.validation_rows == train_rows).all()
     assert (table.groupby("max_depth").validation_rows.sum() == train_rows).all()
 
     means = table.groupby("max_depth").auc_roc.mean()
     np.testing.assert_allclose(table.mean_auc_roc, means[table.max_depth])
-    assert (table.is_chosen == (table.max_depth == means.idxmax())).all() and means.max() > 0.7
+    assert (table.is_chosen == (table.max_depth == means.idxmax())).all() and 0.72 < means.max() < 0.95
 
 
 def test_first_cart_scores_depend_only_on_what_was_known(spark, awkward_dir):
@@ -264,8 +266,26 @@ def test_first_cart_scores_depend_only_on_what_was_known(spark, awkward_dir):
     assert (rows.groupby(list(PREDICTORS)).probability.nunique() == 1).all()
 
 
+def test_the_first_cart_already_tells_something_but_not_too_much(spark):
+    test = queries.first_cart_model(spark, sample_dir("sf0.1")).where(inputs.on_side(inputs.TEST)).toPandas()
+    assert len(test) >= 4000 and 0.56 < pairwise_auc(test[LABEL], test.probability) < 0.75
+
+
 def test_new_sessions_are_scored_well_and_alike_in_batch_and_stream(spark, data_dir):
     batch = score_new_sessions(spark, data_dir).toPandas().set_index("session_id")
     assert 0.72 < pairwise_auc(batch[LABEL], batch.probability) < 0.95
-    live = dict(values(stream_session_risk(spark, data_dir), "session_id", "probability"))
-    assert live == batch[batch[LABEL] == 1].probability.to_dict()
+    live = stream_session_risk(spark, data_dir).toPandas().set_index("session_id")
+    assert live.probability.to_dict() == batch[batch[LABEL] == 1].probability.to_dict()
+    assert 0.5 < live.at_risk.mean() < 0.95
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_calibrated_risks_equal_the_isotonic_regression_of_mllib(spark, data_dir):
+    levels = queries.calibrate_risk(spark, data_dir).toPandas().sort_values("level_no")
+    scores = evaluation.usable(SCORED_SESSIONS.read(spark, data_dir))
+    assert levels.groupby("modelo").sessions.sum().to_dict() == bag(scores, "modelo")
+    for name, rows in levels.groupby("modelo"):
+        fit = IsotonicRegression(featuresCol="probability", labelCol=LABEL).fit(scores.where(F.col("modelo") == name))
+        assert (np.diff(rows.calibrated_risk) > 0).all()
+        for ends in (rows.min_probability, rows.max_probability):
+            assert [fit.predict(probability) for probability in ends] == pytest.approx(list(rows.calibrated_risk))

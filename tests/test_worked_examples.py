@@ -1,18 +1,24 @@
 """Small cases worked out by hand, for the rules that random data rarely decides."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from cartflow.models import curves, evaluation
-from cartflow.operators.carts import recovered_carts
-from cartflow.operators.segments import most_abandoned, segment_abandonment
-from cartflow.operators.sessions import roll_up_sessions
-from cartflow.sources.datasets import SCORED_SESSIONS
-from cartflow.sources.tables import SEGMENTS
-from tests.support import at, cleaned, event, frame, records, values
+from cartflow.models import calibration, curves, evaluation, profiles
+from cartflow.operators import audits, carts, corrections, features, funnels, users
+from cartflow.operators.segments import category_subtotals, most_abandoned, segment_abandonment
+from cartflow.operators.sessions import roll_up_sessions, summarize_sessions
+from cartflow.sources.datasets import LANDING_FILES, SCORED_SESSIONS
+from cartflow.sources.tables import FEATURES, SEGMENTS, UNIQUE_EVENTS
+from cartflow.streaming.repeats import keep_unique_events
+from tests.support import at, bag, cleaned, event, frame, records, states_after, values
 
-WEEK = 7 * 24 * 3600
+DAY = 24 * 3600
+WEEK = 7 * DAY
+
+# Seconds from the start of the test events to the first instant of February.
+FEBRUARY = 25 * DAY + 14 * 3600
 
 EIGHT_SCORES = [(1, 0.9), (0, 0.9), (1, 0.8), (1, 0.6), (0, 0.5), (1, 0.5), (0, 0.2), (0, 0.0)]
 
@@ -26,6 +32,15 @@ def scores(spark, by_model):
     return frame(spark, rows, SCORED_SESSIONS.schema)
 
 
+def sessions_of(spark, *rows):
+    return summarize_sessions(cleaned(spark, *rows))
+
+
+def listing(spark, **landed):
+    rows = [{"source_file": name, "source_file_modification_time": at(seconds)} for name, seconds in landed.items()]
+    return frame(spark, rows, LANDING_FILES.schema)
+
+
 def test_one_session_in_full(spark):
     events = cleaned(
         spark,
@@ -86,7 +101,7 @@ def test_a_cart_is_recovered_from_the_next_second_to_exactly_a_week_later(spark)
         *(event("cart", user_id=wait) for wait in waits),
         *(event("purchase", wait, user_id=wait, user_session="next visit") for wait in waits),
     )
-    assert dict(values(recovered_carts(events), "user_id", "recovered_at")) == {
+    assert dict(values(carts.recovered_carts(events), "user_id", "recovered_at")) == {
         0: None,
         1: at(1),
         WEEK: at(WEEK),
@@ -118,3 +133,188 @@ def test_areas_do_not_overflow_on_trillions_of_scores(spark):
     ]
     curve = frame(spark, points, ", ".join(f"{name} bigint" for name in points[0]))
     assert values(curve.agg(*evaluation.curve_areas())) == [(0.75, 0.71875)]
+
+
+def test_the_ordered_funnel_needs_each_step_at_or_after_the_one_before(spark):
+    journeys = [
+        [("view", 5), ("cart", 5), ("purchase", 5)],
+        [("cart", 4), ("view", 5), ("purchase", 6)],
+        [("cart", 0), ("view", 5), ("purchase", 6), ("cart", 7)],
+        [("cart", 0), ("purchase", 1)],
+    ]
+    rows = [event(*step, user_id=user) for user, steps in enumerate(journeys) for step in steps]
+    assert values(funnels.ordered_funnel(cleaned(spark, *rows))) == [("2024-01", 4, 3, 2, 1, 0.6667, 0.5)]
+
+
+def test_the_daily_trend_pools_six_earlier_days_but_not_the_seventh(spark):
+    buyer = [event(kind) for kind in ("view", "cart", "purchase")]
+    sessions = sessions_of(spark, *buyer, event("cart", 6 * DAY, user_id=2), event("view", 7 * DAY, user_id=3))
+    assert sorted(values(funnels.daily_trend(sessions), "start_date", "conversion_7d", "abandonment_7d")) == [
+        (date(2024, 1, 6), 1.0, 0.0),
+        (date(2024, 1, 12), 1.0, 0.5),
+        (date(2024, 1, 13), 0.0, 1.0),
+    ]
+
+
+def test_the_context_is_that_of_the_first_second(spark):
+    monday = 38 * 3600
+    sessions = sessions_of(spark, event("cart", monday - 1), event("cart", monday), event("view", monday, user_id=2))
+    assert set(values(funnels.abandonment_by_context(sessions))) == {
+        ("first_category", "toys", 2, 1, 1, 1.0, 40),
+        ("first_price_range", "02_medio_10_49.99", 2, 1, 1, 1.0, 40),
+        ("start_hour", "23", 1, 1, 1, 1.0, 40),
+        ("start_hour", "0", 1, 0, 0, None, 0),
+        ("is_weekend", "true", 1, 1, 1, 1.0, 40),
+        ("is_weekend", "false", 1, 0, 0, None, 0),
+    }
+
+
+def test_a_missing_second_level_has_no_subtotal_but_an_empty_one_has(spark):
+    events = cleaned(spark, event("purchase"), event(category_code="toys"), event(category_code="toys.", user_session="b"))
+    assert sorted(values(category_subtotals(events), "depth", "category_path", "views", "sessions", "users", "revenue")) == [
+        (0, "", 2, 2, 1, 20),
+        (1, "toys", 2, 2, 1, 20),
+        (2, "toys.", 1, 1, 1, 0),
+        (2, "toys.kits", 0, 1, 1, 20),
+    ]
+
+
+def test_a_purchase_outranks_a_removal_and_neither_counts_without_a_cart(spark):
+    journeys = [["purchase", "cart", "remove_from_cart"], ["remove_from_cart", "cart", "cart"], ["cart"], ["purchase"]]
+    rows = [event(kind, time, user_id=user) for user, kinds in enumerate(journeys) for time, kind in enumerate(kinds)]
+    events = cleaned(spark, *rows, event("purchase", user_id=2, product_id=9))
+    assert values(carts.product_outcomes(events)) == [(1, 3, 1, 1, 1, 0.6667)]
+
+
+def test_abandoned_items_take_the_highest_price_of_the_latest_second(spark):
+    events = cleaned(
+        spark,
+        *(event("cart", time, price=price) for time, price in ((0, 99), (9, 5), (9, 7))),
+        event("remove_from_cart", -1),
+        *(event(kind, product_id=2) for kind in ("cart", "remove_from_cart")),
+        *(event(kind, user_id=2, product_id=product) for product, kind in enumerate(("cart", "purchase"))),
+    )
+    assert values(carts.abandoned_items(events).drop("session_id")) == [(1, 1, 2, at(9), 7, 14)]
+
+
+def test_a_purchase_matches_the_dearest_cart_of_its_own_second_but_no_later_one(spark):
+    events = cleaned(
+        spark,
+        *(event("cart", 5, price=price, user_session="earlier") for price in (30, 25)),
+        *(event("purchase", time) for time in (4, 5, 8, 8)),
+    )
+    assert bag(carts.purchase_lags(events), "lag_seconds", "price_change") == {(None, None): 1, (0, -10): 1, (3, -10): 2}
+
+
+def test_a_visit_survives_a_pause_of_exactly_half_an_hour(spark):
+    events = cleaned(spark, event("cart", 1), event("view", 1801, user_session="b"), event("purchase", 3602))
+    assert sorted(values(users.visits(events))) == [
+        (1, 1, at(1), at(1801), 2, 2, True),
+        (1, 2, at(3602), at(3602), 1, 1, False),
+    ]
+
+
+def test_retention_counts_calendar_months_of_typed_users(spark):
+    events = cleaned(spark, event("view", FEBRUARY - 1), event("purchase", FEBRUARY, user_id="001"), event(user_id=2))
+    assert sorted(values(users.retention(events))) == [("2024-01", 0, 2, 2, 0, 1.0), ("2024-01", 1, 2, 1, 1, 0.5)]
+
+
+def test_history_holds_only_sessions_that_ended_before_the_start(spark):
+    later = [event("cart", time, user_session=time) for time in (10, 11)]
+    sessions = sessions_of(spark, event("view", 0), event("purchase", 10), *later)
+    assert sorted(values(features.user_history(sessions).drop("session_id", "user_id"))) == [
+        (at(10), 0, 0, 0, 0, None),
+        (at(11), 2, 1, 1, 20, 1),
+    ]
+
+
+def test_the_first_cart_knows_its_own_second_but_no_purchase(spark):
+    events = cleaned(
+        spark,
+        event("purchase", 0, price=500, category_code="home"),
+        event("view", 3),
+        event("cart", 7),
+        event("remove_from_cart", 7, product_id=2),
+        event("cart", 8, price=900),
+    )
+    known = ("label_abandonment", "duration_seconds", "cart_count", "remove_count", "max_event_price", "first_category")
+    assert values(features.first_cart_features(events), *known) == [(0, 4, 1, 1, 20.0, "toys")]
+
+
+def test_an_event_is_new_in_the_file_that_landed_first(spark):
+    events = cleaned(spark, *(event(source_file=name, brand=name) for name in "abccd"), event("cart", source_file="a"))
+    assert sorted(values(audits.repeated_events(events, listing(spark, b=9, c=5, d=5)))) == [
+        ("a", 2, 1, 1, 0),
+        ("b", 1, 0, 1, 0),
+        ("c", 2, 1, 0, 1),
+        ("d", 1, 0, 1, 0),
+    ]
+
+
+def test_lateness_counts_whole_days_and_keeps_unlisted_files(spark):
+    events = cleaned(spark, *(event(source_file=name) for name in "abcd"))
+    report = audits.arrival_lateness(events, listing(spark, a=-5, b=DAY - 1, c=DAY))
+    assert set(values(report.drop("event_type"))) == {(0, 2, 0.5), (1, 1, 0.75), (None, 1, 1.0)}
+
+
+def test_a_month_that_loses_its_only_session_is_restated_and_a_new_one_is_not(spark):
+    on_time = [event("view", FEBRUARY), event("cart", FEBRUARY + 40 * DAY, user_id=2)]
+    late = [event("purchase", FEBRUARY - 1)]
+    before, after = (funnels.monthly_trend(sessions_of(spark, *rows)) for rows in (on_time, on_time + late))
+    assert sorted(values(corrections.restated_months(before, after))) == [
+        ("2024-01", 0, 1, 0, 1, None, 1.0, False),
+        ("2024-02", 1, 0, 0, 0, 0.0, None, True),
+        ("2024-03", 1, 1, 0, 0, None, None, False),
+    ]
+
+
+def test_drift_moves_equal_values_together(spark):
+    old, new = (frame(spark, [{"view_count": n} for n in side], FEATURES.schema) for side in ([None, 1, 1, 3], [1, 3]))
+    drift = {name: rest for name, *rest in values(profiles.predictor_drift(old, new))}
+    assert (drift["view_count"], drift["cart_count"]) == ([4, 2, 1.25, 2.0, 0.25], [4, 2, 0.0, 0.0, 0.0])
+
+
+def test_the_profile_fills_missing_values_with_zero(spark):
+    prices = [(0, None), (0, float("nan")), (1, 4.0), (1, 4.0)]
+    rows = [{"label_abandonment": label, "avg_event_price": price, "start_hour": 9} for label, price in prices]
+    profile = {name: rest for name, *rest in values(profiles.predictor_profile(frame(spark, rows, FEATURES.schema)))}
+    assert (profile["avg_event_price"], profile["start_hour"]) == ([2, 4, 0, pytest.approx(1)], [0, 9, 9, None])
+
+
+def test_ties_share_a_decile_and_leave_the_next_empty(spark):
+    deciles = curves.risk_deciles(scores(spark, {"model": EIGHT_SCORES}))
+    assert sorted(values(deciles, "decile", "sessions", "cumulative_recall")) == [
+        (1, 2, 0.25),
+        (3, 1, 0.5),
+        (4, 1, 0.75),
+        (6, 2, 1.0),
+        (8, 1, 1.0),
+        (9, 1, 1.0),
+    ]
+
+
+def test_the_highest_of_equally_cheap_thresholds_wins(spark):
+    cheapest = curves.cheapest_thresholds(scores(spark, {"model": EIGHT_SCORES}), [1, 5], steps=5)
+    assert sorted(values(cheapest, "incentive_cost", "threshold", "total_cost")) == [(1, 0.5, 2), (5, 1.0, 4)]
+
+
+def test_leakage_is_suspected_from_exactly_ninety_nine_percent(spark):
+    by_model = {f"{wrong} wrong": [(0, 0.2)] + [(1, 0.1)] * wrong + [(1, 0.3)] * (100 - wrong) for wrong in (1, 2)}
+    report = evaluation.leakage_check(scores(spark, by_model | {"one label": [(1, 0.9)]}))
+    assert sorted(values(report, "auc_roc", "suspect"), key=str) == [(0.98, False), (0.99, True), (None, False)]
+
+
+def test_ranges_with_equal_or_falling_rates_share_a_risk_level(spark):
+    levels = calibration.risk_levels(scores(spark, {"model": EIGHT_SCORES}))
+    assert sorted(values(levels.drop("modelo"))) == [
+        (1, 0.0, 0.2, 2, 0, 0.0),
+        (2, 0.5, 0.5, 2, 1, 0.5),
+        (3, 0.6, 0.9, 4, 3, 0.75),
+    ]
+
+
+def test_a_repeat_is_recognized_however_it_is_written_and_however_late(warehouse):
+    rewritten = event(" VIEW ", event_time="2024-01-06 12:00:00 +02:00", brand="other", price="2e1")
+    arrivals = [[event(), event(), event("view", 90 * DAY)], [rewritten, event(price="20.01")]]
+    states = states_after(warehouse, keep_unique_events, arrivals, lambda: warehouse.read(UNIQUE_EVENTS).count())
+    assert states == [2, 3]
