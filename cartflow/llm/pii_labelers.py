@@ -159,7 +159,16 @@ def impersonal_cue(span: Candidate) -> int:
     return -int(not _IMPERSONAL_CUES.isdisjoint(span.before))
 
 
-LABELERS = (usual_form, other_number, valid_digits, known_start, known_end, known_impersonal, personal_cue, impersonal_cue)
+LABELERS = (
+    usual_form,
+    other_number,
+    valid_digits,
+    known_start,
+    known_end,
+    known_impersonal,
+    personal_cue,
+    impersonal_cue,
+)
 
 
 def passes_luhn(digits: str) -> bool:

@@ -35,7 +35,11 @@ def word_and_shape_ngrams(text: str) -> Iterator[np.ndarray]:
 
 
 def train_quality(
-    docs: DataFrame, labels: DataFrame, cost: float = 0.1, max_rows: int = MAX_ROWS, max_indicators: int = MAX_INDICATORS
+    docs: DataFrame,
+    labels: DataFrame,
+    cost: float = 0.1,
+    max_rows: int = MAX_ROWS,
+    max_indicators: int = MAX_INDICATORS,
 ) -> NgramClassifier:
     """A hinge-loss model on n-gram indicators times their log-count ratios; label 1 is good quality.
 

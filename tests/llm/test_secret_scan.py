@@ -34,7 +34,7 @@ def test_the_sample_equals_brute_force(spark):
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_odd_rows_and_random_fragments_equal_brute_force(spark, tmp_path):
-    parts = ["Token", "api_key", "ſecret", "=", " : ", "'", " ", "\n", "😀", "é", "AKIA", "ABCDEFG1", "0123456789ab", "x"]
+    parts = ["Token", "api_key", "ſecret", "=", " : ", "'", " ", "\n", "😀", "é", "AKIA", "ABCDEFG1", "0123456789ab"]
     rows = [(seed, "".join(random.Random(seed).choices(parts, k=80))) for seed in range(300)]
     rows += [(300, None), (301, ""), (None, "token=token : abcdefgh"), (302, f"😀{'f' * 24} " * 30_000), rows[0]]
     docs = with_decoys(documents(spark, rows), "blob", "path", "spans", "rules")

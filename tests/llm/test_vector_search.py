@@ -30,7 +30,8 @@ def test_many_ties_in_any_blocks_equal_brute_force(spark, number, block_values):
 def test_odd_vectors(spark):
     rows = [(0, [1.0, -0.01]), (0, [1.0, -0.01]), (1, [0.5]), (2, []), (3, [-1.0, 1.0, 9.0]), (3, [-1.0, 1.0, 9.0])]
     rows += [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30]), (None, [1.0]), (9, [1e17])]
-    steps = with_decoys(vectors(spark, rows, "float"), "tile", "score").withColumn("embedding", quantize("embedding", 64))
+    floats = with_decoys(vectors(spark, rows, "float"), "tile", "score")
+    steps = floats.withColumn("embedding", quantize("embedding", 64))
     assert sorted(values(top_inner_products(steps.where("vec_id IN (0, 4, 5, 6)"), steps, k=20))) == [
         *((0, 1, 9, 2**63 - 1), (0, 2, 1, 2048), (0, 3, 2, 0), (0, 4, 3, -4160), (0, 5, 3, -4160))
     ]
