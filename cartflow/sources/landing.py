@@ -97,7 +97,8 @@ def _split(line: Column) -> Column:
         return F.when(field.like('"%"'), inside).otherwise(field)
 
     quoted = F.slice(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), 1, len(EVENT_FIELDS))
-    return F.when(line.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(line, ",", len(EVENT_FIELDS) + 1))
+    plain = F.split(line, ",", len(EVENT_FIELDS) + 1)
+    return F.when(line.contains('"'), F.transform(quoted, unquoted)).otherwise(plain)
 
 
 def _unescape(name: str) -> Column:

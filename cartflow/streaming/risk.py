@@ -65,8 +65,8 @@ def offer_incentives(
         batch = materialize(batch)
         moments = sessions_over_time(batch, *merge_events(batch, warehouse, OFFER_SESSIONS, batch_id))
         due = broadcast_if_small(first_crossings(moments, model, threshold, since))
-        served = warehouse.read(INCENTIVE_OFFERS).where(F.col("batch_id") < batch_id).join(due, "session_id", "left_semi")
-        offers = due.join(served, "session_id", "left_anti")
+        served = warehouse.read(INCENTIVE_OFFERS).where(F.col("batch_id") < batch_id)
+        offers = due.join(served.join(due, "session_id", "left_semi"), "session_id", "left_anti")
         columns = {"incentive": incentive, "already_bought": F.col("bought_anyway")}
         warehouse.replace(INCENTIVE_OFFERS, offers.withColumns(columns), batch_id=batch_id)
 

@@ -170,8 +170,9 @@ def test_the_context_is_that_of_the_first_second(spark):
 
 
 def test_a_missing_second_level_has_no_subtotal_but_an_empty_one_has(spark):
-    events = cleaned(spark, event("purchase"), event(category_code="toys"), event(category_code="toys.", user_session="b"))
-    assert sorted(values(category_subtotals(events), "depth", "category_path", "views", "sessions", "users", "revenue")) == [
+    rows = [event("purchase"), event(category_code="toys"), event(category_code="toys.", user_session="b")]
+    report = category_subtotals(cleaned(spark, *rows))
+    assert sorted(values(report, "depth", "category_path", "views", "sessions", "users", "revenue")) == [
         (0, "", 2, 2, 1, 20),
         (1, "toys", 2, 2, 1, 20),
         (2, "toys.", 1, 1, 1, 0),
@@ -203,7 +204,8 @@ def test_a_purchase_matches_the_dearest_cart_of_its_own_second_but_no_later_one(
         *(event("cart", 5, price=price, user_session="earlier") for price in (30, 25)),
         *(event("purchase", time) for time in (4, 5, 8, 8)),
     )
-    assert bag(carts.purchase_lags(events), "lag_seconds", "price_change") == {(None, None): 1, (0, -10): 1, (3, -10): 2}
+    lags = bag(carts.purchase_lags(events), "lag_seconds", "price_change")
+    assert lags == {(None, None): 1, (0, -10): 1, (3, -10): 2}
 
 
 def test_a_visit_survives_a_pause_of_exactly_half_an_hour(spark):
