@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.operators.skew import broadcast_if_small
+from cartflow.runtime import materialize_and_measure
 from cartflow.sources.datasets import Dataset
 from cartflow.sources.files import temporary_folder
 
@@ -44,6 +45,11 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
+def lot(*columns: Column | str) -> Column:
+    """A number from 0 to 1 that looks random, but depends only on the values."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -58,6 +64,12 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(rows, int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit))
 
 
+def draw(rows: DataFrame, by: str, count: int) -> DataFrame:
+    """The ``count`` rows with the smallest hashes of a column, in that order. Only about twice as many are sorted."""
+    rows, total = materialize_and_measure(rows, F.count("*"))
+    return rows.where(lot(by) * total <= 2 * count + 100).orderBy(F.xxhash64(by), by).limit(count)
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows in a new Parquet folder and go on from there."""
     rows.write.parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cartflow.llm import corpus
 from cartflow.llm.hashing import distinct
 from cartflow.llm.linear import Indicators, sigmoid
-from cartflow.runtime import materialize
+from cartflow.runtime import materialize, materialize_and_measure
 
 SLOT_BITS = 22
 
@@ -77,29 +77,27 @@ def train(docs: DataFrame, labels: DataFrame, recipe: Recipe, max_rows: int, max
     def ngram_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return _feature_lists(recipe.featurize, slots, batches)
 
-    rows = materialize(examples.select("lottery", "label", ngram_features("text").alias("features")))
-    share = max_indicators / (rows.agg(F.sum(F.size("features") + 1)).first()[0] or 1)
-    sample = rows.where(F.col("lottery") / 2.0**64 + 0.5 <= share).toArrow()
+    rows = examples.select("lottery", "label", ngram_features("text").alias("features"))
+    rows, indicators = materialize_and_measure(rows, F.zeroifnull(F.sum(F.size("features") + 1)))
+    sample = rows.where(F.col("lottery") * indicators <= max_indicators).toArrow()
     sample = sample.sort_by([("lottery", "ascending"), ("label", "ascending")])
     weights, intercept = recipe.solve(Indicators.from_lists(sample["features"]), ratios, sample["label"].to_numpy())
     return NgramClassifier(recipe.featurize, slots, ratios, weights, intercept)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    chosen = (
+    clear = (
         labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy("doc_id")
         .agg(F.avg("label").alias("label"))
         .where(F.col("label").isin(0, 1))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
     return (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(corpus.draw(clear, "doc_id", max_rows)), "doc_id")
         .select(corpus.readable("text").alias("text"), F.col("label").cast("int"))
         .distinct()
-        .withColumn("lottery", F.xxhash64("text"))
+        .withColumn("lottery", corpus.lot("text"))
         .coalesce(math.ceil(max_rows / _TEXTS_PER_TASK))
     )
 

@@ -91,7 +91,7 @@ def fit_span_model(labelled: DataFrame, max_spans: int = MAX_SPANS, penalty: flo
         return SpanModel(np.empty(0), np.zeros(_FEATURE_SLOTS), 0.0)
     reliabilities = estimate_reliabilities(*map(np.array, zip(*sorted(patterns))))
 
-    sample = found.distinct().orderBy(F.xxhash64("features"), "features").limit(max_spans).toArrow()
+    sample = corpus.draw(found.distinct(), "features", max_spans).toArrow()
     targets = likelihoods(np.stack(sample["votes"].to_numpy()), reliabilities)
     rows = Indicators.from_lists(sample["features"])
     return SpanModel(reliabilities, *fit_logistic(rows, np.ones(_FEATURE_SLOTS), targets, penalty))

@@ -18,7 +18,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _NUMBER = re.compile(r"[(0-9](?<!\w.)(?:[ ()./-]{0,2}[0-9]){6,}+")
 _NAME_WORD = r"[A-ZÀ-ÖØ-Þ](?<!\w.)[a-zß-öø-ÿ]++"
-_PERSON = re.compile(rf"{_NAME_WORD} (?=({_NAME_WORD})\b)")
+_PERSON = re.compile(rf"({_NAME_WORD}) (?!\1\b)(?=({_NAME_WORD})\b)")
 _ADDRESS = re.compile(rf"[0-9](?<!\S.)[0-9]{{0,4}}(?: {_NAME_WORD}){{2,4}}\b")
 _AT, _DOT = r"(?: at | ?[\[(]at[\])] ?)", r"(?:\.| dot | ?[\[(]dot[\])] ?)"
 _SPELLED_EMAIL = re.compile(rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++")
@@ -198,7 +198,7 @@ def _base_spans(text: str, has_digits: bool) -> Iterator[tuple[str, int, int]]:
 
 
 def _looser_spans(text: str, has_digits: bool) -> Iterator[tuple[str, int, int]]:
-    yield from (("person", match.start(), match.end(1)) for match in _PERSON.finditer(text))
+    yield from (("person", match.start(), match.end(2)) for match in _PERSON.finditer(text))
     if any(mark in text for mark in _SPELLING_MARKS):
         for match in _SPELLED_EMAIL.finditer(text):
             if any(mark in match[0] for mark in _SPELLING_MARKS):

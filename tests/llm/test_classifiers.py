@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cartflow.llm import linear
+from cartflow.llm import linear, ngram_classifier
 from cartflow.llm.corpus import LABELS
 from cartflow.llm.hashing import distinct
+from cartflow.llm.ngram_classifier import Recipe
 from cartflow.llm.quality import train_quality
 from cartflow.llm.queries import quality_scores, toxicity_scores
 from cartflow.llm.toxicity import character_ngrams, drop_toxic, train_toxicity
@@ -55,6 +56,19 @@ def test_one_class_is_predicted_for_all_and_no_labels_leave_it_open(spark, train
         assert list(np.sign(np.array(scores) - 0.5)) == [side, side]
 
 
+def test_the_training_sample_keeps_to_both_bounds(spark):
+    docs = documents(spark, [(number, f"{'zzz ' * (number % 2)}{chr(0x4E00 + number)}") for number in range(2000)])
+    labels, sizes = rows_of(spark, [(number, number % 2) for number in range(2000)], LABELLED), []
+
+    def count_rows(rows, ratios, classes):
+        sizes.append(len(classes))
+        return ratios, 0.0
+
+    for max_indicators in (10**6, 400):
+        ngram_classifier.train(docs, labels, Recipe(character_ngrams, count_rows, 100), 300, max_indicators)
+    assert sizes == [300, pytest.approx(100, abs=25)]
+
+
 def test_ratios_are_those_of_naive_bayes(spark):
     docs = documents(spark, [(number, f"{'zzz ' * (number < 12)}{chr(0x4E00 + number)}") for number in range(40)])
     model = train_toxicity(docs, rows_of(spark, [(number, int(number < 10)) for number in range(40)], LABELLED))
