@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -72,10 +72,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Like ``materialize``, but the same job also takes an aggregate of the rows."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"]
+    """Like ``materialize``, but the same job also takes an aggregate of the rows: a number or a text.
+
+    It is read from the executed plan. After an ``Observation``, MLlib could no longer send a fitted model to its tasks.
+    """
+    observed = rows.observe("measured", aggregate)
+    stored = materialize(observed)
+    return stored, observed._jdf.queryExecution().observedMetrics().apply("measured").get(0)
 
 
 def constant_rows(spark: SparkSession, **columns: Sequence) -> DataFrame:

@@ -24,6 +24,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk, Spark's default way to write a checkpoint file starts several shell processes.
+_LOCAL_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 # A row group is read by one task, so small ones let even a small arrival use several cores.
 _REPLAY_ROW_GROUP_BYTES = 1024**2
 
@@ -35,6 +38,7 @@ def run(spark: SparkSession, writer: DataStreamWriter, every: str | None = None)
     if is_local(spark):
         # State partitions are never coalesced, and Spark's default of 200 stores swamps a single machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINT_FILES
     with default_settings(spark, settings):
         query = writer.start()
     try:

@@ -21,7 +21,7 @@ from cartflow.sources import tables
 from cartflow.sources.upserts import UpsertTable
 from cartflow.streaming import risk
 from cartflow.streaming.queries import stream_incentive_triggers
-from tests.support import at, bag, cleaned, event, frame, records, sample_dir, states_after, values
+from tests.support import at, bag, cleaned, event, frame, pairwise_auc, records, sample_dir, states_after, values
 
 RISING_RISK = [
     [event("cart", user_id=1, price=80), event("cart", user_id=2), event("cart", user_id=3), event("view", user_id=4)],

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartflow.cli import QUERIES
-from cartflow.operators import skew
+from cartflow.operators import carts, features, funnels, skew, users
 from cartflow.operators.queries import valid_events
 from cartflow.operators.sessions import roll_up_sessions
-from cartflow.runtime import default_settings
-from tests.support import frame, sample_dir, values
+from cartflow.runtime import default_settings, materialize
+from tests.support import bag, cleaned, event, frame, sample_dir, values
 
 on_many_partitions = pytest.mark.usefixtures("like_a_cluster")
 
@@ -100,6 +100,41 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.fixture(scope="module")
+def hot_events(spark):
+    """A robot with one huge session and many small ones, and a token that most other users share."""
+    robot = [event("cart" if n else "view", n, product_id=n) for n in range(6000)]
+    robot_tokens = [event("view", user_session=n) for n in range(1500)]
+    sharers = [event("view", user_id=n, user_session="shared") for n in range(1500)]
+    shoppers = [event(kind, user_id=n, user_session=n) for n in range(200) for kind in ("view", "cart")]
+    return materialize(cleaned(spark, *robot, *robot_tokens, *sharers, *shoppers).repartition(8))
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [features.first_cart_features, carts.recovered_carts, funnels.ordered_funnel, users.visits, users.linked_groups],
+)
+@on_many_partitions
+def test_hot_joins_are_split_in_a_plain_session_with_the_same_results(
+    spark, request, monkeypatch, plan_of, hot_events, operator
+):
+    expected, executed, checkpoint = bag(operator(hot_events)), [], type(hot_events).checkpoint
+    forced = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    spark.conf.unset(forced)
+    request.addfinalizer(lambda: spark.conf.set(forced, "true"))
+    monkeypatch.setattr(skew.broadcast_if_small, "__defaults__", (0,))
+    monkeypatch.setattr(type(hot_events), "checkpoint", lambda rows: executed.append(rows) or checkpoint(rows))
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with default_settings(spark, scaled_down):
+        result = operator(hot_events)
+        assert bag(result) == expected
+    assert any("skew=true" in plan_of(rows) for rows in [*executed, result])
+
+
 def test_cleaning_parses_once_reads_only_needed_fields_and_never_shuffles(spark, plan_of):
     plan = plan_of(valid_events(spark, sample_dir("sf0.001")).select("event_date", "event_hour", "rango_precio"))
     assert plan.count("HH:mm:ss z") == 1
