@@ -147,19 +147,15 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
 def _with_words_before(docs: DataFrame, seed: int) -> DataFrame:
     """Add the words that come ``before`` each document in its source's random order.
 
-    The order is that of a hash, so ranges of the hash cut a large source into even blocks without any sampling. Only
-    one total per block passes through the window over a whole source.
+    The order is that of a hash, so ranges of the hash cut a large source into even blocks. Documents are shuffled
+    once, into those, and only one total per block is carried from block to block.
     """
-    lottery = F.xxhash64(F.lit(seed), "row_key")
-    docs = docs.withColumns({"lottery": lottery, "block": F.floor((lottery / 2.0**64 + 0.5) * F.col("blocks"))})
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy("origin").orderBy("block").rowsBetween(*earlier)
-    earlier_in_block = Window.partitionBy("origin", "block").orderBy("lottery", "row_key").rowsBetween(*earlier)
-    starts = (
-        docs.groupBy("origin", "block")
-        .agg(F.sum("size").alias("size"))
-        .select("origin", "block", F.zeroifnull(F.sum("size").over(earlier_blocks)).alias("block_start"))
-    )
+    lottery = corpus.lot(F.lit(seed), "row_key")
+    docs = docs.withColumns({"lottery": lottery, "block": F.floor(lottery * F.col("blocks"))})
+    blocks = docs.groupBy("origin", "block").agg(F.sum("size").alias("block_size"))
+    starts = over_earlier_rows(blocks, ["origin"], ["block"], block_start=total("block_size"))
+    in_block = Window.partitionBy("origin", "block").orderBy("lottery", "row_key")
+    earlier_in_block = in_block.rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("block_start") + F.zeroifnull(F.sum("size").over(earlier_in_block))
     return docs.join(starts, ["origin", "block"]).withColumn("before", before)
 
