@@ -22,7 +22,7 @@ Comparer = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
 _ANCHORS = 8
 _TILE = ("group", "low", "high")
-_LINK = ("group", "node", "weight", "root")
+_LINK = ("group", "blocks", "node", "weight", "root")
 
 
 def link_groups(
@@ -44,7 +44,7 @@ def link_groups(
     tiles = in_blocks.withColumns({"low": F.col("block"), "high": F.col("block"), "follows": ~is_anchor})
     links = store(_search_tiles(tiles, payloads, comparer))
 
-    cut_up = links.join(groups.where(F.col("blocks") > 1), "group", "left_semi")
+    cut_up = links.where(F.col("blocks") > 1)
     unsettled = corpus.lookup(_cores(cut_up, block_weight))
     if not unsettled.isEmpty():
         links = links.union(_search_tiles(_remaining_tiles(cut_up.join(unsettled, "group")), payloads, comparer))
@@ -90,7 +90,7 @@ def _search_tiles(tiles: DataFrame, payloads: DataFrame, comparer: Comparer) ->
     """Each member of each tile with its ``root``, the first member of the tile that it is connected to."""
     return (
         tiles.join(payloads, "node")
-        .select(*_TILE, "block", "node", "weight", "payload", "follows")
+        .select(*_TILE, "blocks", "block", "node", "weight", "payload", "follows")
         .repartition(corpus.shuffle_partitions(tiles.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, "follows", "node")
         .drop("follows")
@@ -105,9 +105,9 @@ def _link_partition(comparer: Comparer, batches: Iterator[pa.RecordBatch]) -> It
 
     def links() -> Iterator[tuple]:
         for (group, low, high), tile in itertools.groupby(rows(), lambda row: row[: len(_TILE)]):
-            *_, blocks, nodes, weights, contents = zip(*tile)
+            *_, block_counts, blocks, nodes, weights, contents = zip(*tile)
             roots = _roots(comparer(contents), np.array(blocks), within_blocks=low == high)
-            yield from zip(itertools.repeat(group), nodes, weights, (nodes[root] for root in roots))
+            yield from zip(itertools.repeat(group), block_counts, nodes, weights, (nodes[root] for root in roots))
 
     found = links()
     while some := list(itertools.islice(found, 10_000)):
