@@ -7,7 +7,6 @@ from cartflow.functions import utc
 from cartflow.functions.events import CART, PURCHASE, count_events, is_event, time_of
 from cartflow.operators.sessions import ROLLUP_INPUT, SESSION_KEY, roll_up_sessions, sessions_over_time
 from cartflow.operators.skew import broadcast_if_small, largest, over_earlier_rows, over_group, total
-from cartflow.runtime import materialize
 from cartflow.sources.tables import FEATURES
 
 # The label and the predictors, in vector order. event_count is no predictor, because what it holds
@@ -56,7 +55,7 @@ def first_cart_features(events: DataFrame) -> DataFrame:
         )
         .where(F.col("first_cart_ts").isNotNull())
     )
-    known_events = materialize(
+    known_events = (
         events.where(~is_event(PURCHASE))
         .select(*ROLLUP_INPUT)
         .join(outcomes, "session_id")

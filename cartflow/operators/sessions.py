@@ -1,7 +1,5 @@
 """Sessions: all events that share a user and a session token. No pause ends one."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,25 +42,25 @@ MERGED_BY = {
 def roll_up_sessions(events: DataFrame, *also: str) -> DataFrame:
     """One row per session: span, activity, diversity, money, funnel stages and first touch.
 
-    The events are read once, and hash-aggregated into a line per session and product. That one shuffle feeds
-    both the totals and the distinct counts. Distinct values are shuffled by session and value, never gathered
-    in a set, so a session may be of any size.
+    The events are read once, into one narrow shuffle that feeds both the totals and the distinct counts. It keeps
+    a session's events from different input partitions apart, and distinct values are shuffled by session and value,
+    never gathered in a set. So a session may be of any size. In a single aggregation, Spark would carry every
+    total on four copies of each event and sort them all.
 
     Ids travel as bytes and not as hex digits, which saves a third of the shuffle. ``also`` names
     columns to keep that have one value per session.
     """
     key = [*SESSION_KEY, *also]
-    lines = (
-        events.withColumn("session_id", F.to_binary("session_id", F.lit("hex")))
-        .groupBy(*key, *DIVERSITY.values(), "category_level_1", "rango_precio")
-        .agg(*_fixed_width_totals())
+    by_session = (
+        events.select(*ROLLUP_INPUT, *also)
+        .withColumn("session_id", F.to_binary("session_id", F.lit("hex")))
+        .repartition("session_id", F.spark_partition_id())
         # Spark prunes no columns through a generator, so both readers plan the same shuffle and share it.
         .select(F.inline(F.array(F.struct("*"))))
-        .withColumn("first_touch", _touch("session_start"))
         .groupBy(key)
     )
-    totals = lines.agg(*merged_totals(name for name in MERGED_BY if name not in DIVERSITY))
-    diversity = lines.agg(*(F.count_distinct(column).alias(name) for name, column in DIVERSITY.items()))
+    totals = by_session.agg(*session_totals())
+    diversity = by_session.agg(*(F.count_distinct(column).alias(name) for name, column in DIVERSITY.items()))
     sessions = totals.join(diversity, key).withColumn("session_id", F.lower(F.hex("session_id")))
     return describe_sessions(sessions).select(*SESSIONS.columns, *also)
 
@@ -99,9 +97,9 @@ def session_parts(events: DataFrame, first_met: DataFrame, *by: str) -> DataFram
     )
 
 
-def merged_totals(names: Iterable[str] = MERGED_BY) -> list[Column]:
+def merged_totals() -> list[Column]:
     """Aggregates: the totals of whole sessions from those of their parts."""
-    return [MERGED_BY[name](name).aggregate(name).alias(name) for name in names]
+    return [measure(name).aggregate(name).alias(name) for name, measure in MERGED_BY.items()]
 
 
 def first_meetings(events: DataFrame) -> DataFrame:
@@ -125,8 +123,22 @@ def met_value_counts() -> list[Column]:
 
 def session_totals() -> list[Column]:
     """The aggregates that need a fixed amount of state per session. Rows without an event are ignored."""
-    first_touch = F.min(F.when(F.col("event_ts").isNotNull(), _touch("event_ts")))
-    return [*_fixed_width_totals(), first_touch.alias("first_touch")]
+    # Events often share a second; the later fields make the first touch the same on every run.
+    touch = F.struct("event_ts", "product_id", "category_level_1", "rango_precio")
+    return [
+        F.min("event_ts").alias("session_start"),
+        F.max("event_ts").alias("session_end"),
+        F.count("event_ts").alias("event_count"),
+        count_events(VIEW).alias("view_count"),
+        count_events(CART).alias("cart_count"),
+        count_events(REMOVAL).alias("remove_count"),
+        count_events(PURCHASE).alias("purchase_count"),
+        F.sum("price").alias("price_total"),
+        F.max("price").alias("max_event_price"),
+        sum_prices(CART).alias("cart_value_events"),
+        sum_prices(PURCHASE).alias("purchase_value"),
+        F.min(F.when(F.col("event_ts").isNotNull(), touch)).alias("first_touch"),
+    ]
 
 
 def describe_sessions(totals: DataFrame) -> DataFrame:
@@ -147,24 +159,3 @@ def describe_sessions(totals: DataFrame) -> DataFrame:
             "cohort_month": utc.month_label(utc.date("session_start")),
         }
     )
-
-
-def _fixed_width_totals() -> list[Column]:
-    return [
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        F.count("event_ts").alias("event_count"),
-        count_events(VIEW).alias("view_count"),
-        count_events(CART).alias("cart_count"),
-        count_events(REMOVAL).alias("remove_count"),
-        count_events(PURCHASE).alias("purchase_count"),
-        F.sum("price").alias("price_total"),
-        F.max("price").alias("max_event_price"),
-        sum_prices(CART).alias("cart_value_events"),
-        sum_prices(PURCHASE).alias("purchase_value"),
-    ]
-
-
-def _touch(time: str) -> Column:
-    """Events often share a second; the later fields make the first touch the same on every run."""
-    return F.struct(F.col(time).alias("event_ts"), "product_id", "category_level_1", "rango_precio")

@@ -36,8 +36,9 @@ def run(spark: SparkSession, writer: DataStreamWriter, every: str | None = None)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     settings = dict(STATE_SETTINGS)
     if is_local(spark):
-        # State partitions are never coalesced, and Spark's default of 200 stores swamps a single machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # Spark's defaults of 200 state stores, and of a task to list each new file, swamp a single machine.
+        for setting in ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism"):
+            settings[setting] = str(spark.sparkContext.defaultParallelism)
         settings["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINT_FILES
     with default_settings(spark, settings):
         query = writer.start()

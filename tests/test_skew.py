@@ -145,7 +145,7 @@ def test_the_rollup_scans_the_events_once_and_gathers_no_session_in_memory(spark
     sessions = roll_up_sessions(valid_events(spark, sample_dir("sf0.001")))
     sessions.toArrow()
     plan = plan_of(sessions)
-    assert "collect_" not in plan and "Window" not in plan
+    assert "collect_" not in plan and "Window" not in plan and "SPARK_PARTITION_ID" in plan
     as_run = plan.partition("== Initial Plan ==")[0]
     assert as_run.count("Scan parquet") == 1 and "ReusedExchange" in as_run
 
