@@ -4,4 +4,4 @@ Event files become clean events, sessions, conversion reports and models that pr
 will be abandoned.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

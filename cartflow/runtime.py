@@ -1,5 +1,7 @@
 """Spark sessions, shared working folders and lineage cuts."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -47,7 +49,7 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting, and then gets a temporary folder.
+    Only a local session may go without the setting, and then gets a temporary folder that goes when Python exits.
     """
     in_use = spark.sparkContext.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
@@ -55,6 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="cartflow-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None or urlparse(folder).path not in in_use:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")

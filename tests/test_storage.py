@@ -86,6 +86,7 @@ def test_upserts_follow_a_dictionary_across_snapshots_and_retries(spark, warehou
     reopened = UpsertTable(Warehouse(spark, warehouse.location, schema="stock_reopened"), LIVE_STOCK)
     assert dict(values(reopened.read())) == expected
     assert sorted(values(reopened.as_of(3))) == [("a", 2, 1), ("c", 1, 0), ("d", 3, 2)]
+    assert dict(values(UpsertTable(warehouse, replace(LIVE_STOCK, snapshot_every=3)).read())) == expected
     with pytest.raises(ValueError, match="kept by upserts"):
         warehouse.read(LIVE_STOCK)
 
