@@ -37,6 +37,7 @@ def start_session(folder: Path, master: str = "local[*]") -> SparkSession:
             "spark.sql.warehouse.dir": str(folder),
             "spark.ui.showConsoleProgress": "false",
             "spark.buffer.pageSize": "1m",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
