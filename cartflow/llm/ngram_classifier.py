@@ -3,6 +3,9 @@
 The idea is from Wang and Manning, "Baselines and Bigrams" (ACL 2012). N-grams are hashed into a fixed number of slots.
 Spark counts in how many texts of each class a slot occurs, and keeps the slots that tell the classes apart. Only the
 indicators of those, for a bounded sample of the labelled texts, go to the solver.
+
+A long text holds many weak features by chance. Where the label is about something local, a model can therefore also
+judge each of a text's overlapping *passages*, and score the text no higher than the strongest of them.
 """
 
 import math
@@ -20,7 +23,7 @@ from cartflow.llm.hashing import distinct
 from cartflow.llm.linear import Indicators, sigmoid
 from cartflow.runtime import materialize, materialize_and_measure
 
-SLOT_BITS = 22
+SLOT_BITS, _FEATURE_BITS = 22, 15
 
 # The default bounds on the training sample: its labelled texts, and the indicators (of two bytes) in all of them.
 MAX_ROWS, MAX_INDICATORS = 50_000, 30_000_000
@@ -29,10 +32,17 @@ MAX_ROWS, MAX_INDICATORS = 50_000, 30_000_000
 _MIN_EVIDENCE = 10.8
 _TEXTS_PER_TASK = 8192
 
-# From a text to the 64-bit hashes of its n-grams, in any number of arrays.
+# From a text to the 64-bit hashes of its n-grams, in any number of arrays. Passages need them in reading order.
 Featurizer = Callable[[str], Iterable[np.ndarray]]
 
 
+class Occurrences(NamedTuple):
+    """The ``places`` among a text's n-grams of those that are features, and which ``features`` they are."""
+
+    places: np.ndarray
+    features: np.ndarray
+
+
 class Recipe(NamedTuple):
     """How to train: the n-grams, a solver from ``linear.py``, and which features to keep (at most 32,767)."""
 
@@ -43,25 +53,36 @@ class Recipe(NamedTuple):
 
 
 class NgramClassifier(NamedTuple):
-    """A trained model: what each of its ``slots`` adds to a text's margin if any n-gram falls into it."""
+    """A trained model: what each of its ``slots`` adds to a text's margin if any n-gram falls into it.
+
+    With ``passage_ngrams``, a passage is a run of so many n-grams, and overlaps the one before by half.
+    """
 
     featurize: Featurizer
     slots: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
     intercept: float
+    passage_ngrams: int | None = None
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, higher where label 1 is likelier. A null or empty text scores by the intercept alone."""
-        featurize, slots, _, weights, intercept = self
 
         @F.arrow_udf("double")
         def ngram_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for features in _feature_lists(featurize, slots, batches):
-                yield pa.array(sigmoid(Indicators.from_lists(features).times(weights) + intercept))
+            find = _feature_finder(self.featurize, self.slots)
+            for texts in batches:
+                yield pa.array(sigmoid(np.array([self._margin(find(text.as_py())) for text in texts], float)))
 
         return ngram_score(corpus.readable(text))
 
+    def _margin(self, occurrences: Iterable[Occurrences]) -> float:
+        if not self.passage_ngrams:
+            return self.intercept + self.weights.take(_features_of_text(occurrences)).sum()
+        passages, features = _features_of_passages(occurrences, stride=math.ceil(self.passage_ngrams / 2))
+        strongest = np.bincount(passages, self.weights.take(features)).max(initial=0)
+        return self.intercept + min(self.weights.take(distinct([features], np.int64)).sum(), strongest)
+
 
 def train(docs: DataFrame, labels: DataFrame, recipe: Recipe, max_rows: int, max_indicators: int) -> NgramClassifier:
     """Learn from the whole texts of at most ``max_rows`` of the ``labels``, which have a ``doc_id`` and a ``label``.
@@ -75,7 +96,9 @@ def train(docs: DataFrame, labels: DataFrame, recipe: Recipe, max_rows: int, max
 
     @F.arrow_udf("array<smallint>")
     def ngram_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _feature_lists(recipe.featurize, slots, batches)
+        find = _feature_finder(recipe.featurize, slots)
+        for texts in batches:
+            yield pa.array([_features_of_text(find(text.as_py())) for text in texts], pa.list_(pa.int16()))
 
     rows = examples.select("lottery", "label", ngram_features("text").alias("features"))
     rows, indicators = materialize_and_measure(rows, F.zeroifnull(F.sum(F.size("features") + 1)))
@@ -143,14 +166,28 @@ def _count_slots(featurize: Featurizer, batches: Iterator[pa.RecordBatch]) -> It
     yield from pa.table({"slot": used, "negative": counts[0][used], "positive": counts[1][used]}).to_batches(2**16)
 
 
-def _feature_lists(featurize: Featurizer, slots: np.ndarray, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """For each text, which of the ``slots`` it has."""
+def _feature_finder(featurize: Featurizer, slots: np.ndarray) -> Callable[[str], Iterator[Occurrences]]:
+    """A function that finds the ``slots`` in a text, part by part. A feature is a position in ``slots``."""
     numbers = np.full(2**SLOT_BITS, -1, np.int16)
     numbers[slots] = np.arange(len(slots))
 
-    def features(text: str) -> np.ndarray:
-        looked_up = (numbers.take(_slots(hashes)) for hashes in featurize(text))
-        return distinct((found.compress(found >= 0) for found in looked_up), np.int16)
+    def find(text: str) -> Iterator[Occurrences]:
+        offset = 0
+        for hashes in featurize(text):
+            found = numbers.take(_slots(hashes))
+            places = np.flatnonzero(found >= 0)
+            yield Occurrences(offset + places, found.take(places))
+            offset += len(hashes)
+
+    return find
+
+
+def _features_of_text(occurrences: Iterable[Occurrences]) -> np.ndarray:
+    return distinct((part.features for part in occurrences), np.int16)
+
 
-    for texts in batches:
-        yield pa.array([features(text.as_py()) for text in texts], pa.list_(pa.int16()))
+def _features_of_passages(occurrences: Iterable[Occurrences], stride: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each passage with each of its different features, as two arrays. A passage is two strides of n-grams long."""
+    parts = (distinct([part.places // stride << _FEATURE_BITS | part.features], np.int64) for part in occurrences)
+    by_stride = np.concatenate([np.empty(0, np.int64), *parts])
+    return np.divmod(distinct([by_stride, by_stride + 2**_FEATURE_BITS], np.int64), 2**_FEATURE_BITS)

@@ -10,14 +10,22 @@ from cartflow.llm.hashing import ngram_hashes
 from cartflow.llm.linear import fit_logistic
 from cartflow.llm.ngram_classifier import MAX_INDICATORS, MAX_ROWS, NgramClassifier, Recipe, train
 
+_SHORTEST_NGRAM, _LONGEST_NGRAM = 3, 6
 
-def character_ngrams(text: str, shortest: int = 3, longest: int = 6, window: int = 2**18) -> Iterator[np.ndarray]:
-    """Hashes of all n-grams of the lower-cased text, a window at a time. Its ends and control codes are spaces."""
+
+def character_ngrams(text: str, window: int = 2**18) -> Iterator[np.ndarray]:
+    """Hashes of all n-grams of the lower-cased text in reading order, a window at a time.
+
+    The text's ends and its control codes are spaces.
+    """
     padded = f" {text.lower()} "
     for start in range(0, len(padded), window):
-        characters = np.frombuffer(padded[start : start + window + longest - 1].encode("utf-32-le"), np.uint32)
+        characters = np.frombuffer(padded[start : start + window + _LONGEST_NGRAM - 1].encode("utf-32-le"), np.uint32)
         items = np.maximum(characters, ord(" "), dtype=np.uint64)
-        yield np.concatenate(ngram_hashes(items, longest)[shortest - 1 :])
+        by_length = ngram_hashes(items, _LONGEST_NGRAM)[_SHORTEST_NGRAM - 1 :]
+        places = len(by_length[-1])
+        by_place = np.stack([hashes[:places] for hashes in by_length], axis=1)
+        yield np.concatenate([by_place.ravel(), *(hashes[places:] for hashes in by_length)])
 
 
 def train_toxicity(
@@ -26,14 +34,18 @@ def train_toxicity(
     penalty: float = 1.0,
     max_rows: int = MAX_ROWS,
     max_indicators: int = MAX_INDICATORS,
+    passage_characters: int = 1024,
 ) -> NgramClassifier:
     """Logistic regression on character n-grams times their log-count ratios; label 1 is toxic.
 
     Only n-grams that are several times commoner in toxic texts become features, so that surrounding abuse with
-    ordinary prose does not hide it. See ``ngram_classifier.train`` for the sample's bounds and for odd labels.
+    ordinary prose does not hide it. A text scores no higher than its worst run of ``passage_characters``, so that faint
+    hints that lie far apart do not add up to condemn a long one. See ``ngram_classifier.train`` for the sample's bounds
+    and for odd labels.
     """
     recipe = Recipe(character_ngrams, partial(fit_logistic, penalty=penalty), max_features=32_000, min_ratio=1.0)
-    return train(docs, labels, recipe, max_rows, max_indicators)
+    model = train(docs, labels, recipe, max_rows, max_indicators)
+    return model._replace(passage_ngrams=passage_characters * (_LONGEST_NGRAM - _SHORTEST_NGRAM + 1))
 
 
 def drop_toxic(docs: DataFrame, model: NgramClassifier, threshold: float = 0.5) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from cartflow.llm import linear, ngram_classifier
 from cartflow.llm.corpus import LABELS
 from cartflow.llm.hashing import distinct
-from cartflow.llm.ngram_classifier import Recipe
+from cartflow.llm.ngram_classifier import NgramClassifier, Recipe
 from cartflow.llm.quality import train_quality
 from cartflow.llm.queries import quality_scores, toxicity_scores
 from cartflow.llm.toxicity import character_ngrams, drop_toxic, train_toxicity
@@ -75,6 +75,16 @@ def test_ratios_are_those_of_naive_bayes(spark):
     assert list(model.ratios) == pytest.approx([np.log((10.25 / 10) / (2.75 / 30))] * 6)
 
 
+def test_faint_hints_add_up_within_a_passage_wherever_it_lies_but_not_across_a_long_text(spark):
+    hints = ["#1#", "#2#", "#3#"]
+    slots = np.array([next(character_ngrams(hint))[1] >> (64 - ngram_classifier.SLOT_BITS) for hint in hints])
+    model = NgramClassifier(character_ngrams, slots, np.ones(3), np.ones(3), -2.5, passage_ngrams=4096)
+    together = ["x" * start + " ".join(hints) + "x" * 3000 for start in (0, 505, 1018, 2**18 - 6)]
+    texts = [*together, ("x" * 1100).join(hints), hints[0] * 500, None]
+    scores = values(documents(spark, list(enumerate(texts))), model.score("text"))
+    assert scores == pytest.approx(linear.sigmoid(np.array([3, 3, 3, 3, 1, 1, 0]) - 2.5))
+
+
 def test_windows_lose_no_character_ngram():
     text = prose(300, 0)
     grams = {f" {text} "[start : start + size] for size in range(3, 7) for start in range(len(text) + 3 - size)}
