@@ -7,7 +7,7 @@ a probability. The counts cover every training URL and stay a distributed table
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,9 @@ from cartflow.runtime import materialize
 START, END = "\x02", "\x03"
 UNSEEN_CHANCE = 1 / 256
 
+# The longest context by default, and the share of labelled URLs that is kept out of the counts to calibrate on.
+ORDER, CALIBRATION_SHARE = 4, 0.2
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CLASSES = ("accepted", "rejected")
 
@@ -44,6 +47,21 @@ class UrlModel:
 
     def score(self, urls: DataFrame) -> DataFrame:
         """Each distinct ``url``, null as empty, with its ``ratio`` and its calibrated ``accept_probability``."""
+        return self.ratios(urls).withColumn("accept_probability", self.accept_probability())
+
+    def accept_probability(self) -> Column:
+        """The chance that a URL with this ``ratio`` is an accepted one."""
+        return 1 / (1 + F.exp(-self.slope * F.col("ratio") - self.intercept))
+
+    def calibrated(self, held_out: DataFrame) -> "UrlModel":
+        """The same counts, calibrated on other URLs: rows with a ``ratio`` and whether the URL is ``accepted``."""
+        # A ratio is a mean of logarithms, so three decimals leave some thousands of values for any number of URLs.
+        histogram = held_out.groupBy(F.round("ratio", 3).alias("ratio")).agg(*_per_class()).toArrow().sort_by("ratio")
+        slope, intercept = calibrate(*(column.to_numpy() for column in histogram.columns))
+        return replace(self, slope=slope, intercept=intercept)
+
+    def ratios(self, urls: DataFrame) -> DataFrame:
+        """Each distinct ``url``, null as empty, with its ``ratio``."""
         distinct = materialize(urls.select(corpus.or_empty("url").alias("url")).distinct())
         # A digest stands in for the URL, whose own length would be repeated for each of its characters.
         keyed = distinct.withColumn("digest", F.unhex(F.md5("url")))
@@ -53,8 +71,7 @@ class UrlModel:
             .groupBy("digest")
             .agg(F.avg("ratio").cast("double").alias("ratio"))
         )
-        probability = 1 / (1 + F.exp(-self.slope * F.col("ratio") - self.intercept))
-        return keyed.join(ratios, "digest").select("url", "ratio", probability.alias("accept_probability"))
+        return keyed.join(ratios, "digest").select("url", "ratio")
 
     def _gram_ratios(self, grams: DataFrame) -> DataFrame:
         """The log-ratio of each gram's last character, as a decimal so that sums don't depend on their order."""
@@ -80,37 +97,15 @@ class UrlModel:
         )
 
 
-def fit_url_model(labelled: DataFrame, order: int = 4, calibration_share: float = 0.2) -> UrlModel:
+def fit_url_model(labelled: DataFrame, order: int = ORDER, calibration_share: float = CALIBRATION_SHARE) -> UrlModel:
     """Learn from rows with a ``url`` and whether it is ``accepted``; null is no label, and repeats count once.
 
     A share of the URLs, chosen by hash, is left out of the counts to calibrate on. Without any the plain ratio serves
     as the log-odds, and without labels every URL scores 0.5.
     """
-    is_held_out = F.pmod(F.xxhash64("url"), F.lit(1000)) < calibration_share * 1000
-    examples = materialize(labelled.select(corpus.or_empty("url").alias("url"), "accepted").dropna().distinct())
-    per_class = [F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")]
-
-    def totals(name: str) -> Column:
-        return F.struct(F.sum(name).alias("total"), F.count_if(F.col(name) > 0).alias("kinds")).alias(name)
-
-    followers = F.map_from_entries(F.collect_list(F.struct("follower", F.struct(*_CLASSES))))
-    contexts = corpus.lookup(
-        examples.where(~is_held_out)
-        .select("accepted", F.explode(_grams(order)).alias("gram"))
-        .groupBy("gram")
-        .agg(*per_class)
-        .withColumn("context", F.explode(_contexts(order)))
-        .groupBy("context", F.right("gram", F.lit(1)).alias("follower"))
-        .agg(*(F.sum(name).alias(name) for name in _CLASSES))
-        .groupBy("context")
-        .agg(followers.alias("followers"), *map(totals, _CLASSES))
-    )
-
-    # A ratio is a mean of logarithms, so three decimals leave some thousands of values however many URLs there are.
-    held_out = examples.where(is_held_out)
-    scored = held_out.join(UrlModel(contexts, order).score(held_out), "url")
-    histogram = scored.groupBy(F.round("ratio", 3).alias("ratio")).agg(*per_class).toArrow().sort_by("ratio")
-    return UrlModel(contexts, order, *calibrate(*(column.to_numpy() for column in histogram.columns)))
+    counted, held_out = _split_examples(labelled, calibration_share)
+    model = _count_contexts(counted, order)
+    return model.calibrated(held_out.join(model.ratios(held_out), "url"))
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -145,15 +140,58 @@ def judge_urls(
     A null URL is judged as the empty one, and other columns are ignored.
     """
     ruled = apply_rules(pages.select("page_id", corpus.or_empty("url").alias("url")), rules)
-    model = model or fit_url_model(ruled.withColumn("accepted", F.col("verdict") == "allow"))
+    if model is None:
+        model, ratios = _fit_and_rate(ruled.withColumn("accepted", F.col("verdict") == "allow"))
+    else:
+        ratios = corpus.lookup(model.ratios(ruled))
     learnt = F.when(F.col("accept_probability") >= min_probability, "allow").otherwise("block")
     return (
-        ruled.join(corpus.lookup(model.score(ruled)), "url")
+        ruled.join(ratios, "url")
+        .withColumn("accept_probability", model.accept_probability())
         .withColumn("verdict", F.coalesce("verdict", learnt))
         .select("page_id", "host", "path", "rule", "verdict", "ratio", "accept_probability")
     )
 
 
+def _fit_and_rate(urls: DataFrame) -> tuple[UrlModel, DataFrame]:
+    """The model of ``fit_url_model`` and the ratios of all URLs, labelled or not. The calibration reuses those."""
+    counted, held_out = _split_examples(urls, CALIBRATION_SHARE)
+    model = _count_contexts(counted, ORDER)
+    ratios = corpus.lookup(model.ratios(urls))
+    return model.calibrated(held_out.join(ratios, "url")), ratios
+
+
+def _split_examples(labelled: DataFrame, calibration_share: float) -> tuple[DataFrame, DataFrame]:
+    """The distinct labelled URLs to count, and those to calibrate on."""
+    examples = materialize(labelled.select(corpus.or_empty("url").alias("url"), "accepted").dropna().distinct())
+    is_held_out = F.pmod(F.xxhash64("url"), F.lit(1000)) < calibration_share * 1000
+    return examples.where(~is_held_out), examples.where(is_held_out)
+
+
+def _count_contexts(examples: DataFrame, order: int) -> UrlModel:
+    """A model that is not calibrated yet."""
+
+    def totals(name: str) -> Column:
+        return F.struct(F.sum(name).alias("total"), F.count_if(F.col(name) > 0).alias("kinds")).alias(name)
+
+    followers = F.map_from_entries(F.collect_list(F.struct("follower", F.struct(*_CLASSES))))
+    contexts = (
+        examples.select("accepted", F.explode(_grams(order)).alias("gram"))
+        .groupBy("gram")
+        .agg(*_per_class())
+        .withColumn("context", F.explode(_contexts(order)))
+        .groupBy("context", F.right("gram", F.lit(1)).alias("follower"))
+        .agg(*(F.sum(name).alias(name) for name in _CLASSES))
+        .groupBy("context")
+        .agg(followers.alias("followers"), *map(totals, _CLASSES))
+    )
+    return UrlModel(corpus.lookup(contexts), order)
+
+
+def _per_class() -> list[Column]:
+    return [F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")]
+
+
 def _grams(order: int) -> Column:
     """Each character of the ``url``, and its end, with the ``order`` characters before it."""
     marked = F.concat(F.lit(START * order), "url", F.lit(END))

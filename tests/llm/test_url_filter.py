@@ -85,3 +85,11 @@ def test_labels_that_urls_do_not_explain_are_calibrated_to_the_base_rate(spark):
     model = url_filter.fit_url_model(rows_of(spark, labelled, "url string, accepted boolean"))
     unseen = rows_of(spark, [(f"https://{word}.org/",) for word in VOCABULARY[1500:]], "url string")
     assert model.score(unseen).toPandas().accept_probability.median() == pytest.approx(0.8, abs=0.07)
+
+
+def test_a_model_fitted_beforehand_judges_like_one_learnt_on_the_way(spark):
+    urls = [f"https://{word}.{('edu', 'biz', 'io')[number % 3]}/" for number, word in enumerate(VOCABULARY[:150])]
+    pages, rules = rows_of(spark, enumerate(urls), PAGES), [UrlRule("allow", "edu"), UrlRule("block", "biz")]
+    labelled = url_filter.apply_rules(pages, rules).selectExpr("url", "verdict = 'allow' AS accepted")
+    beforehand = url_filter.judge_urls(pages, rules, url_filter.fit_url_model(labelled))
+    assert sorted(values(beforehand)) == sorted(values(url_filter.judge_urls(pages, rules)))
