@@ -51,20 +51,23 @@ def roll_up_sessions(events: DataFrame, *also: str) -> DataFrame:
     columns to keep that have one value per session.
     """
     key = [*SESSION_KEY, *also]
-    by_session = (
-        events.select(*ROLLUP_INPUT, *also)
-        .withColumn("session_id", F.to_binary("session_id", F.lit("hex")))
-        .repartition("session_id", F.spark_partition_id())
-        # Spark prunes no columns through a generator, so both readers plan the same shuffle and share it.
-        .select(F.inline(F.array(F.struct("*"))))
-        .groupBy(key)
-    )
+    narrow = events.select(*ROLLUP_INPUT, *also).withColumn("session_id", F.to_binary("session_id", F.lit("hex")))
+    by_session = shared_shuffle(narrow).groupBy(key)
     totals = by_session.agg(*session_totals())
     diversity = by_session.agg(*(F.count_distinct(column).alias(name) for name, column in DIVERSITY.items()))
     sessions = totals.join(diversity, key).withColumn("session_id", F.lower(F.hex("session_id")))
     return describe_sessions(sessions).select(*SESSIONS.columns, *also)
 
 
+def shared_shuffle(events: DataFrame) -> DataFrame:
+    """The events behind a shuffle that all their readers in one query share, so that they are computed only once.
+
+    A session's events stay together as far as they came from one input partition, so a huge one is still spread out.
+    """
+    # Spark prunes no columns through a generator, so every reader plans the same shuffle.
+    return events.repartition("session_id", F.spark_partition_id()).select(F.inline(F.array(F.struct("*"))))
+
+
 def summarize_sessions(events: DataFrame) -> DataFrame:
     """Sessions without their distinct counts, in one shuffle of pre-aggregated rows."""
     return describe_sessions(events.groupBy(*SESSION_KEY).agg(*session_totals())).drop("first_touch", "price_total")
