@@ -2,10 +2,11 @@
 
 A plain window sends all rows of a key to one task. Here the rows are first cut into blocks of about
 equal size along key and order, so a large key spreads over many blocks. The window runs inside each
-block, and what a key has in other blocks is added afterwards. Only the first and last key of a block
-can reach beyond it, so that correction has at most two rows per block and is safe to broadcast.
+block, and what a key has in other blocks is added afterwards. A key that lies in several blocks is the
+first key of all but one of them, so that correction has about two rows per block and is safe to broadcast.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -113,25 +114,17 @@ def _in_blocks(
 ) -> DataFrame:
     """Add ``results``, which may use the row's ``_block`` and its key's measures ``across_blocks``.
 
-    Those measures are in the struct ``_carry``, which is null for a key that is not at a block's edge.
+    Those measures are in the struct ``_carry``, which is null for a key that is the first of no block.
     """
-    # The input partition breaks ties, so that even rows that are equal in key and order are cut up.
-    # Block borders come from a sample, and are materialized so that every reader sees the same ones.
-    cut_up, block_count = materialize_and_measure(
-        rows.withColumn("_block", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_block")
-        .withColumn("_block", F.spark_partition_id()),
-        F.zeroifnull(F.max("_block")) + 1,
-    )
-    blocks = cut_up.withColumn("_key", F.struct(*keys))
-    edges = blocks.groupBy("_block").agg(F.explode(F.array(F.min("_key"), F.max("_key"))).alias("_key"))
-    if block_count == 1:
-        # Nothing is carried between blocks, and without edges Spark leaves both joins out of the plan.
-        edges = edges.limit(0)
+    cut_up, first_keys = _cut_into_blocks(rows, keys, order)
+    block_count = max(first_keys, default=0) + 1
+    # With a single block this is empty, and Spark leaves the carry and its join out of the plan.
+    continued = [key_hash for block, key_hash in first_keys.items() if block > 0]
 
     carried = [measure.aggregate(name).over(across_blocks).alias(name) for name, measure in measures.items()]
     carry = (
-        blocks.join(F.broadcast(edges), ["_block", "_key"], "left_semi")
+        cut_up.withColumn("_key", F.struct(*keys))
+        .where(F.xxhash64("_key").isin(continued))
         .groupBy("_block", "_key")
         .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
         .select("_block", "_key", F.struct(*carried).alias("_carry"))
@@ -142,6 +135,26 @@ def _in_blocks(
     return with_carry.withColumns(results).drop("_block", "_key", "_carry")
 
 
+def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, dict[int, int]]:
+    """The rows with their ``_block``, and the hash of each block's first key, both from one job.
+
+    Block borders come from a sample, so the rows are materialized for every reader to see the same ones.
+    """
+    # The input partition breaks ties, so that even rows that are equal in key and order are cut up.
+    blocks = (
+        rows.withColumn("_block", F.spark_partition_id())
+        .repartitionByRange(*keys, *order, "_block")
+        .withColumn("_block", F.spark_partition_id())
+    )
+    if keys:
+        blocks = blocks.sortWithinPartitions(*keys)
+    # The low 33 bits of this id number the rows of a partition.
+    blocks = blocks.withColumn("_is_first", F.monotonically_increasing_id() % 2**33 == 0)
+    first_key = F.when(F.col("_is_first"), F.array("_block", F.xxhash64(F.struct(*keys))))
+    cut_up, first_keys = materialize_and_measure(blocks, F.to_json(F.collect_list(first_key)))
+    return cut_up.drop("_is_first"), dict(json.loads(first_keys))
+
+
 def _size_in_bytes(field: StructField) -> Column:
     """About what a value takes in a row: a fixed slot, and for text or nested values their length too."""
     slot = F.lit(16).cast("bigint")

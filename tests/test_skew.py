@@ -61,6 +61,16 @@ def test_measures_over_groups_equal_a_plain_loop(spark, readings):
     assert sorted(values(result, "time", "whole")) == expected
 
 
+@on_many_partitions
+@pytest.mark.parametrize("count", [0, 1, 3, 400])
+def test_keys_that_hash_alike_are_kept_apart_in_any_number_of_blocks(spark, count):
+    # Spark's hashes skip nulls, so these two keys collide.
+    keys = [{"left": 7, "right": None}, {"left": None, "right": 7}]
+    rows = frame(spark, [keys[time % 2] | {"time": time} for time in range(count)], "left int, right int, time int")
+    numbered = skew.over_earlier_rows(rows, ["left", "right"], ["time"], before=skew.total(F.lit(1)))
+    assert sorted(values(numbered, "time", "before")) == [(time, time // 2) for time in range(count)]
+
+
 @on_many_partitions
 def test_a_flood_of_identical_rows_is_shared_between_tasks(spark):
     copies = spark.range(8000, numPartitions=16).select(F.lit("robot").alias("key"), F.lit(0).alias("time"))
