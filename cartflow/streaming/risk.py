@@ -39,7 +39,7 @@ def keep_session_risk(
         changes = scored.withColumns({"at_risk": predicts_abandonment(), "is_deleted": F.col("has_purchase")})
         risks.apply(changes, batch_id)
 
-    return for_each_batch(changed_sessions(events), warehouse, table, update)
+    return changed_sessions(events, warehouse, table, update)
 
 
 def offer_incentives(
