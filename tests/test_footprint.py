@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from cartflow.operators import layout, sessions
+from cartflow.operators import features, layout, sessions
 from cartflow.plans import refresh
 from cartflow.sources import tables
-from tests.support import bag, event, land
+from tests.support import bag, cleaned, event, land
 
 # Made-up events: a long session that buys near its end, and ten short ones.
 KINDS = ("view", "cart", "remove_from_cart")
@@ -36,3 +36,11 @@ def test_an_incremental_refresh_keeps_no_state_store_entries_for_sessions(wareho
     assert bag(warehouse.read(tables.SESSIONS)) == bag(sessions.roll_up_sessions(warehouse.read(tables.CLEAN_EVENTS)))
     [progress] = tmp_path.glob("*/progress/sessions_silver_running_0")
     assert not (progress / "state").exists()
+
+
+def test_open_moments_take_one_shuffle_and_are_the_same_for_a_large_session(spark, count_nodes, monkeypatch):
+    events = cleaned(spark, *EVENTS)
+    moments = features.live_features(events)
+    assert (count_nodes(moments, "Exchange"), count_nodes(moments, "Scan ExistingRDD")) == (1, 0)
+    monkeypatch.setattr(layout, "LARGE_SESSION_ROWS", 10)
+    assert bag(features.live_features(events)) == bag(moments)
