@@ -7,6 +7,7 @@ import pytest
 from cartflow.operators import features, layout, sessions
 from cartflow.plans import refresh
 from cartflow.sources import tables
+from cartflow.streaming.totals import merge_events
 from tests.support import bag, cleaned, event, land
 
 # Made-up events: a long session that buys near its end, and ten short ones.
@@ -44,3 +45,13 @@ def test_open_moments_take_one_shuffle_and_are_the_same_for_a_large_session(spar
     assert (count_nodes(moments, "Exchange"), count_nodes(moments, "Scan ExistingRDD")) == (1, 0)
     monkeypatch.setattr(layout, "LARGE_SESSION_ROWS", 10)
     assert bag(features.live_features(events)) == bag(moments)
+
+
+def test_carried_moments_take_one_shuffle_and_are_the_same_for_a_large_session(warehouse, count_nodes, monkeypatch):
+    first, second = (cleaned(warehouse.spark, *rows) for rows in (EVENTS[1::2], EVENTS[::2]))
+    merge_events(first, warehouse, tables.OFFER_SESSIONS, 0)
+    carried = merge_events(second, warehouse, tables.OFFER_SESSIONS, 1)
+    moments = sessions.sessions_over_time(second, carried.first_met, carried.earlier, carried.layout)
+    assert count_nodes(moments, "Exchange") == 1
+    monkeypatch.setattr(layout, "LARGE_SESSION_ROWS", 10)
+    assert bag(sessions.sessions_over_time(second, carried.first_met, carried.earlier)) == bag(moments)
