@@ -55,3 +55,15 @@ def test_carried_moments_take_one_shuffle_and_are_the_same_for_a_large_session(w
     assert count_nodes(moments, "Exchange") == 1
     monkeypatch.setattr(layout, "LARGE_SESSION_ROWS", 10)
     assert bag(sessions.sessions_over_time(second, carried.first_met, carried.earlier)) == bag(moments)
+
+
+def test_a_laid_out_rollup_takes_one_shuffle_and_is_the_same_for_a_large_session(spark, count_nodes, monkeypatch):
+    events = cleaned(spark, *EVENTS)
+    in_place = sessions.roll_up_sessions(events, layout=layout.SessionLayout.of(events))
+    assert count_nodes(in_place, "Exchange") == 1
+    monkeypatch.setattr(layout, "LARGE_SESSION_ROWS", 10)
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 8)
+    split = layout.SessionLayout.of(events)
+    assert (split.tasks, len(split.large)) == (4, 1)
+    assert bag(sessions.roll_up_sessions(events, layout=split)) == bag(in_place)
+    assert bag(sessions.roll_up_sessions(events)) == bag(in_place)
