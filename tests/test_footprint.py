@@ -7,6 +7,7 @@ import pytest
 from cartflow.operators import features, layout, sessions
 from cartflow.plans import refresh
 from cartflow.sources import tables
+from cartflow.streaming import runner
 from cartflow.streaming.totals import merge_events
 from tests.support import bag, cleaned, event, land
 
@@ -19,6 +20,8 @@ EVENTS = [
     event("purchase", 99, user_id=2),
 ]
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @pytest.fixture
 def count_nodes(capsys):
@@ -67,3 +70,15 @@ def test_a_laid_out_rollup_takes_one_shuffle_and_is_the_same_for_a_large_session
     assert (split.tasks, len(split.large)) == (4, 1)
     assert bag(sessions.roll_up_sessions(events, layout=split)) == bag(in_place)
     assert bag(sessions.roll_up_sessions(events)) == bag(in_place)
+
+
+def test_streams_write_partitions_unsorted_and_leave_the_session_as_it_was(spark, warehouse, tmp_path):
+    inbox, open_files = str(tmp_path / "inbox"), []
+    spark.range(3).write.parquet(inbox)
+
+    def note_setting(*_):
+        open_files.append(int(spark.conf.get(OPEN_FILES)))
+
+    stream = spark.readStream.schema("id bigint").parquet(inbox)
+    runner.run(spark, runner.for_each_batch(stream, warehouse, tables.CLEAN_EVENTS, note_setting))
+    assert open_files[0] > 12 and spark.conf.get(OPEN_FILES) == "0"
