@@ -3,6 +3,7 @@
 import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, replace
 from functools import reduce
 from urllib.parse import unquote
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cartflow.runtime import map_concurrently, new_folder
+from cartflow.runtime import map_concurrently, new_folder, unsorted_writes
 from cartflow.sources import files
 from cartflow.sources.journal import Journal
 from cartflow.sources.landing import FILE_STREAM_OPTIONS
@@ -81,12 +82,13 @@ class Warehouse:
         values = [f"{column}={value:d}" for column, value in partition.items()]
         whole, parts = self._replacements(table)
         was_replaced = whole or any(not partition or part["partition"] == partition for part in parts)
-        if was_replaced or files.has_content(self.spark, "/".join([self.table_folder(table), *values])):
-            self._write_replacement(table, rows, partition)
-        else:
-            target = f"{name} PARTITION ({', '.join(values)})" if partition else name
-            rows = _stored_columns(table, rows, partition)
-            rows.sparkSession.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        with unsorted_writes(rows.sparkSession) if table.partition_by and not partition else nullcontext():
+            if was_replaced or files.has_content(self.spark, "/".join([self.table_folder(table), *values])):
+                self._write_replacement(table, rows, partition)
+            else:
+                target = f"{name} PARTITION ({', '.join(values)})" if partition else name
+                rows = _stored_columns(table, rows, partition)
+                rows.sparkSession.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
     def repair(self, table: Table, rows: DataFrame, superseded: str, **partition: int) -> None:
         """In one partition of a stream-fed table, put ``rows`` in the place of those for which ``superseded`` holds.

@@ -5,11 +5,11 @@ import re
 import pytest
 
 from cartflow.operators import features, layout, sessions
-from cartflow.plans import refresh
+from cartflow.plans import batch_loads, refresh
 from cartflow.sources import tables
 from cartflow.streaming import runner
 from cartflow.streaming.totals import merge_events
-from tests.support import bag, cleaned, event, land
+from tests.support import bag, cleaned, event, land, received
 
 # Made-up events: a long session that buys near its end, and ten short ones.
 KINDS = ("view", "cart", "remove_from_cart")
@@ -82,3 +82,18 @@ def test_streams_write_partitions_unsorted_and_leave_the_session_as_it_was(spark
     stream = spark.readStream.schema("id bigint").parquet(inbox)
     runner.run(spark, runner.for_each_batch(stream, warehouse, tables.CLEAN_EVENTS, note_setting))
     assert open_files[0] > 12 and spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_loading_several_months_sorts_no_events(spark, warehouse, count_nodes, monkeypatch):
+    sql, executed = type(spark).sql, {}
+
+    def note_statement(session, text, **arguments):
+        executed[text] = sql(session, text, **arguments)
+        return executed[text]
+
+    monkeypatch.setattr(type(spark), "sql", note_statement)
+    in_turns = received(spark, *(event("view", n % 2 * 31 * 86_400) for n in range(6))).coalesce(1)
+    batch_loads.load_clean_events(in_turns, warehouse)
+    [insert] = (result for text, result in executed.items() if text.startswith("INSERT"))
+    assert count_nodes(insert, "WriteFiles") > 0 and count_nodes(insert, "Sort") == 0
+    assert bag(warehouse.read(tables.CLEAN_EVENTS), "event_month") == {1: 3, 2: 3}
