@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
+from cartflow.models import classifiers, inputs
 from cartflow.operators import features, layout, sessions
 from cartflow.plans import batch_loads, refresh
+from cartflow.runtime import materialize
 from cartflow.sources import tables
 from cartflow.streaming import runner
 from cartflow.streaming.totals import merge_events
@@ -97,3 +100,24 @@ def test_loading_several_months_sorts_no_events(spark, warehouse, count_nodes, m
     [insert] = (result for text, result in executed.items() if text.startswith("INSERT"))
     assert count_nodes(insert, "WriteFiles") > 0 and count_nodes(insert, "Sort") == 0
     assert bag(warehouse.read(tables.CLEAN_EVENTS), "event_month") == {1: 3, 2: 3}
+
+
+def test_large_forests_take_turns_without_a_node_cache_and_come_out_the_same(spark, monkeypatch):
+    rows = inputs.with_class_weights(materialize(features.live_features(cleaned(spark, *EVENTS))))
+    forests = [classifiers.FOREST.with_settings(numTrees=3, maxDepth=depth) for depth in (2, 3)]
+    fit, steps = RandomForestClassifier.fit, []
+
+    def scores():
+        return [bag(classifiers.score(model, rows)) for model in classifiers.fit(rows, forests).models]
+
+    def note_fit(estimator, data):
+        steps.append(("start", estimator.getCacheNodeIds()))
+        model = fit(estimator, data)
+        steps.append("end")
+        return model
+
+    side_by_side = scores()
+    monkeypatch.setattr(classifiers, "LARGE_FIT_ROWS", 1)
+    monkeypatch.setattr(RandomForestClassifier, "fit", note_fit)
+    assert scores() == side_by_side
+    assert steps == [("start", False), "end"] * 2
