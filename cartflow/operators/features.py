@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions import utc
 from cartflow.functions.events import CART, PURCHASE, count_events, is_event, time_of
+from cartflow.operators.layout import SessionLayout, pack_ids, unpack_ids
 from cartflow.operators.sessions import ROLLUP_INPUT, SESSION_KEY, roll_up_sessions, sessions_over_time
 from cartflow.operators.skew import broadcast_if_small, largest, over_earlier_rows, total
 from cartflow.sources.tables import FEATURES
@@ -55,12 +56,14 @@ def first_cart_features(events: DataFrame) -> DataFrame:
         )
         .where(F.col("first_cart_ts").isNotNull())
     )
-    known_events = (
-        events.where(~is_event(PURCHASE))
-        .select(*ROLLUP_INPUT)
-        .join(outcomes, "session_id")
-        .where(F.col("event_ts") <= F.col("first_cart_ts"))
-    )
+    layout, browsing = SessionLayout.of(events), events.where(~is_event(PURCHASE)).select(*ROLLUP_INPUT)
+    ordinary = browsing.where(~layout.is_large()) if layout.large else browsing
+    paired = unpack_ids(pack_ids(ordinary).join(pack_ids(outcomes), "session_id"))
+    if layout.large:
+        # Adaptive execution would split such a session only once it fills hundreds of megabytes of one task.
+        few_outcomes = F.broadcast(outcomes.where(layout.is_large()))
+        paired = paired.unionByName(browsing.where(layout.is_large()).join(few_outcomes, "session_id"))
+    known_events = paired.where(F.col("event_ts") <= F.col("first_cart_ts"))
     return (
         roll_up_sessions(known_events, "first_cart_ts", LABEL)
         .withColumns(_model_types())

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from cartflow.models import classifiers, inputs
-from cartflow.operators import features, layout, sessions
+from cartflow.operators import features, layout, sessions, skew
 from cartflow.plans import batch_loads, refresh
 from cartflow.runtime import materialize
 from cartflow.sources import tables
@@ -121,3 +121,14 @@ def test_large_forests_take_turns_without_a_node_cache_and_come_out_the_same(spa
     monkeypatch.setattr(RandomForestClassifier, "fit", note_fit)
     assert scores() == side_by_side
     assert steps == [("start", False), "end"] * 2
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_large_session_meets_its_first_cart_without_being_shuffled(spark, count_nodes, monkeypatch):
+    events = cleaned(spark, *EVENTS)
+    expected = bag(features.first_cart_features(events))
+    monkeypatch.setattr(skew.broadcast_if_small, "__defaults__", (0,))
+    monkeypatch.setattr(layout, "LARGE_SESSION_ROWS", 10)
+    result = features.first_cart_features(events)
+    assert count_nodes(result, "BroadcastHashJoin") > 0
+    assert bag(result) == expected
