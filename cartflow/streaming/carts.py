@@ -15,8 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartflow.functions import utc
 from cartflow.functions.events import CART, PURCHASE, is_event
+from cartflow.operators.layout import pack_ids, unpack_ids
 from cartflow.operators.sessions import SESSION_KEY
-from cartflow.operators.skew import broadcast_if_small
+from cartflow.operators.skew import broadcast_if_small, having_hash, key_hash
 from cartflow.runtime import materialize
 from cartflow.sources.tables import PURCHASE_SLOTS, UNBOUGHT_CARTS
 from cartflow.sources.upserts import UpsertTable
@@ -34,23 +35,26 @@ def keep_unbought_carts(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
     def update(batch: DataFrame, batch_id: int) -> None:
         news = materialize(
-            batch.groupBy(*SESSION_KEY, "product_id", "event_type", "event_ts")
+            pack_ids(batch)
+            .groupBy(*SESSION_KEY, "product_id", "event_type", "event_ts")
             .agg(F.count("*").alias("cart_events"), F.sum("price").alias("cart_value"))
             .withColumn("slot", _slot("event_ts"))
         )
         new_carts = news.where(is_event(CART)).withColumnRenamed("event_ts", "cart_ts")
         new_purchases = _purchase_slots(news.where(is_event(PURCHASE)))
-        warehouse.replace(PURCHASE_SLOTS, new_purchases.sortWithinPartitions("slot"), batch_id=batch_id)
+        by_slot = unpack_ids(new_purchases).sortWithinPartitions("slot", "session_id")
+        warehouse.replace(PURCHASE_SLOTS, by_slot, batch_id=batch_id)
 
         # Of the stored rows, only those of touched slots are shuffled, and only their days are read.
-        touched = broadcast_if_small(new_carts.select(_SLOT_KEY).union(new_purchases.select(_SLOT_KEY)).distinct())
+        bought_in = warehouse.read(PURCHASE_SLOTS).where(F.col("batch_id") == batch_id).select(_SLOT_KEY)
+        new_slots = unpack_ids(new_carts).select(_SLOT_KEY).union(bought_in)
+        touched = broadcast_if_small(new_slots.select(key_hash(_SLOT_KEY), "slot").distinct())
         ranges = _touched_days(touched)
         in_range = _any(F.col("cart_ts").between(_slot_start(first), _slot_start(last + 1)) for first, last in ranges)
         open_carts = listed.as_of(batch_id - 1).where(in_range).withColumn("slot", _slot("cart_ts"))
         purchases = warehouse.read(PURCHASE_SLOTS).where(_any(F.col("slot").between(*slots) for slots in ranges))
-        changes = _changes(
-            open_carts.join(touched, _SLOT_KEY, "left_semi"), new_carts, purchases.join(touched, _SLOT_KEY, "left_semi")
-        )
+        open_carts, purchases = (pack_ids(having_hash(rows, _SLOT_KEY, touched)) for rows in (open_carts, purchases))
+        changes = unpack_ids(_changes(open_carts, new_carts, purchases))
         listed.apply(changes.sortWithinPartitions("cart_ts"), batch_id)
 
     return for_each_batch(events.where(is_event(CART, PURCHASE)), warehouse, UNBOUGHT_CARTS, update)
@@ -90,6 +94,8 @@ def _changes(open_carts: DataFrame, new_carts: DataFrame, purchases: DataFrame)
     carts = (
         open_carts.select(*columns, F.lit(False).alias("is_new"))
         .unionByName(new_carts.select(*columns, F.lit(True).alias("is_new")))
+        # A slot has at most two rows per second, and this one shuffle serves both the totals and the join.
+        .repartition(*_SLOT_KEY)
         .groupBy(*_SLOT_KEY, "user_id", "cart_ts")
         .agg(
             F.sum("cart_events").alias("cart_events"),

@@ -10,9 +10,9 @@ from cartflow.operators import features, layout, sessions, skew
 from cartflow.plans import batch_loads, refresh
 from cartflow.runtime import materialize
 from cartflow.sources import tables
-from cartflow.streaming import runner
+from cartflow.streaming import carts, runner
 from cartflow.streaming.totals import merge_events
-from tests.support import bag, cleaned, event, land, received
+from tests.support import bag, cleaned, event, land, received, states_after
 
 # Made-up events: a long session that buys near its end, and ten short ones.
 KINDS = ("view", "cart", "remove_from_cart")
@@ -132,3 +132,11 @@ def test_a_large_session_meets_its_first_cart_without_being_shuffled(spark, coun
     result = features.first_cart_features(events)
     assert count_nodes(result, "BroadcastHashJoin") > 0
     assert bag(result) == expected
+
+
+def test_unbought_carts_keep_no_ids_as_text_between_their_steps(warehouse, monkeypatch):
+    frame_type, kept = type(warehouse.spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: kept.extend(rows.dtypes) or checkpoint(rows))
+    states_after(warehouse, carts.keep_unbought_carts, [EVENTS], lambda: None)
+    assert kept and ("session_id", "string") not in kept
