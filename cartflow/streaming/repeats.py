@@ -6,13 +6,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from cartflow.operators.layout import pack_ids, unpack_ids
 from cartflow.sources.tables import UNIQUE_EVENTS
 from cartflow.sources.warehouse import Warehouse
 
 
 def keep_unique_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each clean event once, however often and however much later it is sent again."""
-    return warehouse.append_stream(UNIQUE_EVENTS, first_sightings(events.select(*UNIQUE_EVENTS.columns)))
+    unique = first_sightings(pack_ids(events.select(*UNIQUE_EVENTS.columns)))
+    return warehouse.append_stream(UNIQUE_EVENTS, unpack_ids(unique))
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

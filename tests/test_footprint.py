@@ -10,7 +10,7 @@ from cartflow.operators import features, layout, sessions, skew
 from cartflow.plans import batch_loads, refresh
 from cartflow.runtime import materialize
 from cartflow.sources import tables
-from cartflow.streaming import carts, runner
+from cartflow.streaming import carts, repeats, runner
 from cartflow.streaming.totals import merge_events
 from tests.support import bag, cleaned, event, land, received, states_after
 
@@ -140,3 +140,11 @@ def test_unbought_carts_keep_no_ids_as_text_between_their_steps(warehouse, monke
     monkeypatch.setattr(frame_type, "checkpoint", lambda rows: kept.extend(rows.dtypes) or checkpoint(rows))
     states_after(warehouse, carts.keep_unbought_carts, [EVENTS], lambda: None)
     assert kept and ("session_id", "string") not in kept
+
+
+def test_repeats_are_recognized_by_packed_ids_and_stored_with_plain_ones(spark, warehouse, monkeypatch):
+    first_sightings, keys = repeats.first_sightings, []
+    monkeypatch.setattr(repeats, "first_sightings", lambda rows: keys.extend(rows.dtypes) or first_sightings(rows))
+    states_after(warehouse, repeats.keep_unique_events, [EVENTS * 2], lambda: None)
+    assert ("session_id", "binary") in keys
+    assert bag(warehouse.read(tables.UNIQUE_EVENTS)) == bag(cleaned(spark, *EVENTS), *tables.UNIQUE_EVENTS.columns)
