@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.operators import audits, carts, cleaning, features, funnels, journeys, segments, sketches, users
+from cartflow.operators.layout import SessionLayout
 from cartflow.operators.sessions import summarize_sessions
 from cartflow.sources.datasets import LANDING_FILES, RAW_EVENTS
 
@@ -64,7 +65,8 @@ def daily_conversion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abandonment_by_session_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandonment by first category, first price band, start hour and weekend."""
-    return funnels.abandonment_by_context(summarize_sessions(valid_events(spark, data_dir)))
+    events = valid_events(spark, data_dir)
+    return funnels.abandonment_by_context(summarize_sessions(events, SessionLayout.of(events)))
 
 
 def top_abandoned_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,9 +81,17 @@ def shared_shuffle(events: DataFrame) -> DataFrame:
     return events.repartition("session_id", F.spark_partition_id()).select(F.inline(F.array(F.struct("*"))))
 
 
-def summarize_sessions(events: DataFrame) -> DataFrame:
-    """Sessions without their distinct counts, in one shuffle of pre-aggregated rows."""
-    return describe_sessions(events.groupBy(*SESSION_KEY).agg(*session_totals())).drop("first_touch", "price_total")
+def summarize_sessions(events: DataFrame, layout: SessionLayout | None = None) -> DataFrame:
+    """Sessions without their distinct counts, in one shuffle of pre-aggregated rows.
+
+    Reading the first category or price band makes Spark sort each input partition whole. Give a ``layout``
+    then, and the events are sorted after the shuffle instead, in tasks of a fixed size.
+    """
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        return describe_sessions(rows.groupBy(*SESSION_KEY).agg(*session_totals())).drop("first_touch", "price_total")
+
+    return layout.apply(events, summarize) if layout else summarize(events)
 
 
 def sessions_over_time(

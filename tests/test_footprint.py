@@ -148,3 +148,10 @@ def test_repeats_are_recognized_by_packed_ids_and_stored_with_plain_ones(spark,
     states_after(warehouse, repeats.keep_unique_events, [EVENTS * 2], lambda: None)
     assert ("session_id", "binary") in keys
     assert bag(warehouse.read(tables.UNIQUE_EVENTS)) == bag(cleaned(spark, *EVENTS), *tables.UNIQUE_EVENTS.columns)
+
+
+def test_a_laid_out_summary_sorts_only_after_its_shuffle(spark, count_nodes):
+    events = cleaned(spark, *EVENTS)
+    summary = sessions.summarize_sessions(events, layout.SessionLayout.of(events))
+    assert (count_nodes(summary, "Exchange"), count_nodes(summary, "Sort")) == (1, 1)
+    assert bag(summary) == bag(sessions.summarize_sessions(events))
