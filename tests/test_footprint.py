@@ -4,13 +4,14 @@ import re
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import DataFrameWriter
 
 from cartflow.models import classifiers, inputs
 from cartflow.operators import features, layout, sessions, skew
 from cartflow.plans import batch_loads, refresh
 from cartflow.runtime import materialize
 from cartflow.sources import tables
-from cartflow.streaming import carts, repeats, runner
+from cartflow.streaming import carts, repeats, reports, runner
 from cartflow.streaming.totals import merge_events
 from tests.support import bag, cleaned, event, land, received, states_after
 
@@ -155,3 +156,15 @@ def test_a_laid_out_summary_sorts_only_after_its_shuffle(spark, count_nodes):
     summary = sessions.summarize_sessions(events, layout.SessionLayout.of(events))
     assert (count_nodes(summary, "Exchange"), count_nodes(summary, "Sort")) == (1, 1)
     assert bag(summary) == bag(sessions.summarize_sessions(events))
+
+
+def test_a_replay_deals_out_its_arrivals_unsorted(spark, warehouse, monkeypatch):
+    parquet, open_files = DataFrameWriter.parquet, []
+
+    def note_setting(writer, path):
+        open_files.append(int(spark.conf.get(OPEN_FILES)))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_setting)
+    states_after(warehouse, reports.keep_hourly_activity, [EVENTS], lambda: None)
+    assert open_files[0] > 3
