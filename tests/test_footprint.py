@@ -168,3 +168,11 @@ def test_a_replay_deals_out_its_arrivals_unsorted(spark, warehouse, monkeypatch)
     monkeypatch.setattr(DataFrameWriter, "parquet", note_setting)
     states_after(warehouse, reports.keep_hourly_activity, [EVENTS], lambda: None)
     assert open_files[0] > 3
+
+
+def test_tables_are_compressed_without_gaining_a_tag(spark, warehouse):
+    batch_loads.load_clean_events(received(spark, *EVENTS), warehouse)
+    stored = warehouse.read(tables.CLEAN_EVENTS).inputFiles()
+    assert stored and all(name.endswith(".zstd.parquet") for name in stored)
+    tags = spark.sql(f"SHOW TBLPROPERTIES {warehouse.full_name(tables.CLEAN_EVENTS)}")
+    assert dict(tags.collect()) == tables.CLEAN_EVENTS.tags
