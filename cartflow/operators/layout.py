@@ -22,10 +22,11 @@ Work = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class SessionLayout:
-    """The number of tasks for the ordinary sessions, and the hashes of the large ones. Results depend on neither."""
+    """The tasks for the ordinary sessions, and the hashes and tasks of the large ones. Results depend on none."""
 
     tasks: int
     large: tuple[int, ...]
+    large_tasks: int = 2
 
     @classmethod
     def of(cls, rows: DataFrame, size: str | None = None) -> "SessionLayout":
@@ -35,7 +36,7 @@ class SessionLayout:
         totals = dict(sizes.groupBy(if_large).agg(F.sum("size")).collect())
         ordinary = totals.pop(None, 0)
         busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, ordinary // _ROWS_WORTH_A_TASK)
-        return cls(max(math.ceil(ordinary / ROWS_PER_TASK), busy_cores, 2), tuple(sorted(totals)))
+        return cls(max(_tasks_for(ordinary), busy_cores), tuple(sorted(totals)), _tasks_for(sum(totals.values())))
 
     def is_large(self) -> Column:
         """Whether the row belongs to a large session."""
@@ -66,5 +67,9 @@ def unpack_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("session_id", _unpacked_id())
 
 
+def _tasks_for(rows: int) -> int:
+    return max(math.ceil(rows / ROWS_PER_TASK), 2)
+
+
 def _unpacked_id() -> Column:
     return F.lower(F.hex("session_id"))

@@ -62,7 +62,7 @@ def roll_up_sessions(events: DataFrame, *also: str, layout: SessionLayout | None
         return marked.groupBy(key).agg(*add_up(marked))
 
     def spread_out(rows: DataFrame) -> DataFrame:
-        by_session = shared_shuffle(pack_ids(rows)).groupBy(key)
+        by_session = shared_shuffle(pack_ids(rows), layout.large_tasks if layout else None).groupBy(key)
         totals = by_session.agg(*session_totals())
         diversity = by_session.agg(*(F.count_distinct(column).alias(name) for name, column in DIVERSITY.items()))
         return unpack_ids(totals.join(diversity, key))
@@ -72,13 +72,16 @@ def roll_up_sessions(events: DataFrame, *also: str, layout: SessionLayout | None
     return describe_sessions(sessions).select(*SESSIONS.columns, *also)
 
 
-def shared_shuffle(events: DataFrame) -> DataFrame:
+def shared_shuffle(events: DataFrame, tasks: int | None = None) -> DataFrame:
     """The events behind a shuffle that all their readers in one query share, so that they are computed only once.
 
     A session's events stay together as far as they came from one input partition, so a huge one is still spread out.
+    Given a number of ``tasks``, they are dealt over those second by second, however large the input partitions are.
     """
+    origin = ["session_id", F.spark_partition_id()]
+    shuffled = events.repartition(tasks, *origin, "event_ts") if tasks else events.repartition(*origin)
     # Spark prunes no columns through a generator, so every reader plans the same shuffle.
-    return events.repartition("session_id", F.spark_partition_id()).select(F.inline(F.array(F.struct("*"))))
+    return shuffled.select(F.inline(F.array(F.struct("*"))))
 
 
 def summarize_sessions(events: DataFrame, layout: SessionLayout | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from cartflow.models import classifiers, inputs
 from cartflow.operators import features, layout, sessions, skew
@@ -176,3 +177,13 @@ def test_tables_are_compressed_without_gaining_a_tag(spark, warehouse):
     assert stored and all(name.endswith(".zstd.parquet") for name in stored)
     tags = spark.sql(f"SHOW TBLPROPERTIES {warehouse.full_name(tables.CLEAN_EVENTS)}")
     assert dict(tags.collect()) == tables.CLEAN_EVENTS.tags
+
+
+def test_a_large_session_from_one_input_partition_is_rolled_up_in_small_tasks(spark, monkeypatch):
+    events = cleaned(spark, *(event("view", n, product_id=n % 9) for n in range(400))).coalesce(1)
+    expected, shuffle, shuffled = bag(sessions.roll_up_sessions(events)), sessions.shared_shuffle, []
+    monkeypatch.setattr(layout, "LARGE_SESSION_ROWS", 10)
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 40)
+    monkeypatch.setattr(sessions, "shared_shuffle", lambda *given: shuffled.append(shuffle(*given)) or shuffled[-1])
+    assert bag(sessions.roll_up_sessions(events, layout=layout.SessionLayout.of(events))) == expected
+    assert max(bag(shuffled[0].select(F.spark_partition_id())).values()) < 80
