@@ -63,7 +63,8 @@ def offer_incentives(
 
     def offer(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        moments = sessions_over_time(batch, *merge_events(batch, warehouse, OFFER_SESSIONS, batch_id))
+        carried = merge_events(batch, warehouse, OFFER_SESSIONS, batch_id)
+        moments = sessions_over_time(batch, carried.first_met, carried.earlier, carried.layout)
         due = broadcast_if_small(first_crossings(moments, model, threshold, since))
         served = warehouse.read(INCENTIVE_OFFERS).where(F.col("batch_id") < batch_id)
         offers = due.join(served.join(due, "session_id", "left_semi"), "session_id", "left_anti")

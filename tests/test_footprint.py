@@ -12,6 +12,7 @@ from cartflow.operators import features, layout, sessions, skew
 from cartflow.plans import batch_loads, refresh
 from cartflow.runtime import materialize
 from cartflow.sources import tables
+from cartflow.sources.upserts import UpsertTable
 from cartflow.streaming import carts, repeats, reports, runner
 from cartflow.streaming.totals import merge_events
 from tests.support import bag, cleaned, event, land, received, states_after
@@ -187,3 +188,22 @@ def test_a_large_session_from_one_input_partition_is_rolled_up_in_small_tasks(sp
     monkeypatch.setattr(sessions, "shared_shuffle", lambda *given: shuffled.append(shuffle(*given)) or shuffled[-1])
     assert bag(sessions.roll_up_sessions(events, layout=layout.SessionLayout.of(events))) == expected
     assert max(bag(shuffled[0].select(F.spark_partition_id())).values()) < 80
+
+
+def test_only_large_sessions_store_a_row_per_value_and_counts_stay_exact_as_sizes_change(spark, warehouse, monkeypatch):
+    merged, known = UpsertTable(warehouse, tables.MERGED_SESSIONS), []
+    monkeypatch.setattr(layout, "LARGE_SESSION_ROWS", 30)
+    # The first user's session is ordinary and large in turns, and meets old and new values each time.
+    batches = [
+        EVENTS[:3] + EVENTS[40:56],
+        EVENTS[2:],
+        [event(product_id=n, brand=None) for n in (0, 6, 50)],
+        [event(product_id=n, brand="b3") for n in (1, 5, 50, 51)] * 8,
+    ]
+    counted = 0
+    for number, rows in enumerate(batches):
+        carried = merge_events(cleaned(spark, *rows), warehouse, tables.MERGED_SESSIONS, number)
+        known, counted = known + rows, counted + carried.first_met.count()
+        assert bag(merged.read(), *tables.SESSIONS.columns) == bag(sessions.roll_up_sessions(cleaned(spark, *known)))
+        assert counted == sessions.first_meetings(cleaned(spark, *known)).count()
+    assert set(bag(warehouse.read(tables.MET_VALUES), "user_id", "batch_id")) == {(1, 1), (1, 3)}
