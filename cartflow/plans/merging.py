@@ -37,4 +37,4 @@ def sessions_after_latest_arrival(warehouse: Warehouse) -> DataFrame:
     sessions = UpsertTable(warehouse, MERGED_SESSIONS)
     latest = sessions.last_batch()
     change = F.when(F.col("batch_id") == latest, F.col("last_change")).otherwise("unchanged")
-    return sessions.as_of(latest).select(*SESSIONS.columns, change.alias("last_change"))
+    return sessions.read_with_batch_ids().select(*SESSIONS.columns, change.alias("last_change"))

@@ -11,11 +11,11 @@ from cartflow.models import classifiers, inputs
 from cartflow.operators import features, layout, sessions, skew
 from cartflow.plans import batch_loads, refresh
 from cartflow.runtime import materialize
-from cartflow.sources import tables
+from cartflow.sources import tables, upserts
 from cartflow.sources.upserts import UpsertTable
 from cartflow.streaming import carts, repeats, reports, runner
 from cartflow.streaming.totals import merge_events
-from tests.support import bag, cleaned, event, land, received, states_after
+from tests.support import bag, cleaned, event, frame, land, received, states_after
 
 # Made-up events: a long session that buys near its end, and ten short ones.
 KINDS = ("view", "cart", "remove_from_cart")
@@ -38,6 +38,22 @@ def count_nodes(capsys):
     return count
 
 
+def shuffled_rows(executed, column):
+    """How many rows with this column an executed DataFrame has sent through its shuffles."""
+
+    def count(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        below = sum(count(node.children().apply(n)) for n in range(node.children().size()))
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    return count(executed._jdf.queryExecution().executedPlan())
+
+
 def test_an_incremental_refresh_keeps_no_state_store_entries_for_sessions(warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(layout, "LARGE_SESSION_ROWS", 10)
     for number, rows in enumerate((EVENTS[1::2], EVENTS[::2])):
@@ -207,3 +223,17 @@ def test_only_large_sessions_store_a_row_per_value_and_counts_stay_exact_as_size
         assert bag(merged.read(), *tables.SESSIONS.columns) == bag(sessions.roll_up_sessions(cleaned(spark, *known)))
         assert counted == sessions.first_meetings(cleaned(spark, *known)).count()
     assert set(bag(warehouse.read(tables.MET_VALUES), "user_id", "batch_id")) == {(1, 1), (1, 3)}
+
+
+def test_reading_an_upsert_table_shuffles_only_the_keys_that_were_written_again(spark, warehouse, monkeypatch):
+    table = UpsertTable(warehouse, tables.Table("stock", "Made up", {"layer": "gold"}, "id int, n int", key=("id",)))
+    first = [{"id": key, "n": 0, "is_deleted": key == 3} for key in (None, *range(50))]
+    second = [{"id": key, "n": 1, "is_deleted": key == 2} for key in (None, 1, 2, 50)]
+    for number, rows in enumerate((first, second)):
+        table.apply(frame(spark, rows, "id int, n int, is_deleted boolean"), number)
+    expected = dict.fromkeys([(None, 1), (1, 1), (50, 1), *((key, 0) for key in (0, *range(4, 50)))], 1)
+    current = table.read()
+    assert bag(current) == expected
+    assert 0 < shuffled_rows(current, "n") <= 6
+    monkeypatch.setattr(upserts, "MAX_BROADCAST_BYTES", 0)
+    assert bag(table.read()) == expected
