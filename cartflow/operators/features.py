@@ -1,12 +1,18 @@
 """Feature tables for the abandonment models, covering the sessions that have a cart."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.functions import utc
 from cartflow.functions.events import CART, PURCHASE, count_events, is_event, time_of
 from cartflow.operators.layout import SessionLayout, pack_ids, unpack_ids
-from cartflow.operators.sessions import ROLLUP_INPUT, SESSION_KEY, roll_up_sessions, sessions_over_time
+from cartflow.operators.sessions import (
+    ROLLUP_INPUT,
+    SESSION_KEY,
+    roll_up_in_place,
+    roll_up_spread_out,
+    sessions_over_time,
+)
 from cartflow.operators.skew import broadcast_if_small, largest, over_earlier_rows, total
 from cartflow.sources.tables import FEATURES
 
@@ -46,29 +52,38 @@ def session_features(sessions: DataFrame, *also: str) -> DataFrame:
 
 
 def first_cart_features(events: DataFrame) -> DataFrame:
-    """The predictors as they stood in the second of the first cart, with the whole session's label."""
-    outcomes = broadcast_if_small(
-        events.where(is_event(CART, PURCHASE))
-        .groupBy("session_id")
-        .agg(
-            F.min(time_of(CART)).alias("first_cart_ts"),
-            (count_events(PURCHASE) == 0).cast("int").alias(LABEL),
-        )
-        .where(F.col("first_cart_ts").isNotNull())
-    )
-    layout, browsing = SessionLayout.of(events), events.where(~is_event(PURCHASE)).select(*ROLLUP_INPUT)
-    ordinary = browsing.where(~layout.is_large()) if layout.large else browsing
-    paired = unpack_ids(pack_ids(ordinary).join(pack_ids(outcomes), "session_id"))
-    if layout.large:
-        # Adaptive execution would split such a session only once it fills hundreds of megabytes of one task.
-        few_outcomes = F.broadcast(outcomes.where(layout.is_large()))
-        paired = paired.unionByName(browsing.where(layout.is_large()).join(few_outcomes, "session_id"))
-    known_events = paired.where(F.col("event_ts") <= F.col("first_cart_ts"))
-    return (
-        roll_up_sessions(known_events, "first_cart_ts", LABEL)
-        .withColumns(_model_types())
-        .select(*SESSION_KEY, "first_cart_ts", LABEL, *PREDICTORS)
-    )
+    """The predictors as they stood in the second of the first cart, with the whole session's label.
+
+    A join sorts the events in a fixed number of tasks. Once they outgrow those, or a session is large, ordinary
+    sessions are finished in tasks of a fixed size instead, and the large ones get their first cart by broadcast.
+    """
+    facts = ("first_cart_ts", LABEL)
+    first_cart, purchases = F.min(time_of(CART)), count_events(PURCHASE)
+
+    def outcomes(rows: DataFrame) -> DataFrame:
+        by_session = rows.where(is_event(CART, PURCHASE)).groupBy("session_id")
+        found = by_session.agg(first_cart.alias("first_cart_ts"), (purchases == 0).cast("int").alias(LABEL))
+        return found.where(F.col("first_cart_ts").isNotNull())
+
+    def known(paired: DataFrame) -> DataFrame:
+        return paired.where(~is_event(PURCHASE) & (F.col("event_ts") <= F.col("first_cart_ts")))
+
+    def in_place(rows: DataFrame) -> DataFrame:
+        session = Window.partitionBy("session_id")
+        outcome = {"first_cart_ts": first_cart.over(session), LABEL: (purchases.over(session) == 0).cast("int")}
+        return roll_up_in_place(known(rows.withColumns(outcome)), *facts)
+
+    def by_broadcast(large: DataFrame) -> DataFrame:
+        paired = large.join(F.broadcast(outcomes(large)), "session_id")
+        return roll_up_spread_out(known(paired), *facts, tasks=layout.large_tasks)
+
+    layout, events = SessionLayout.of(events), events.select(*ROLLUP_INPUT)
+    if layout.large or layout.tasks > int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        sessions = layout.apply(events, in_place, by_broadcast)
+    else:
+        paired = pack_ids(events).join(pack_ids(broadcast_if_small(outcomes(events))), "session_id")
+        sessions = roll_up_spread_out(known(unpack_ids(paired)), *facts)
+    return sessions.withColumns(_model_types()).select(*SESSION_KEY, *facts, *PREDICTORS)
 
 
 def live_features(events: DataFrame) -> DataFrame:

@@ -55,21 +55,30 @@ def roll_up_sessions(events: DataFrame, *also: str, layout: SessionLayout | None
     Given a ``layout``, only large sessions go that way, and all others are finished after the first shuffle.
     Finding it takes a pass over the session ids, which is cheap where they are stored.
     """
-    key = [*SESSION_KEY, *also]
+    narrow = events.select(*ROLLUP_INPUT, *also)
+    if layout is None:
+        return roll_up_spread_out(narrow, *also)
+    return layout.apply(
+        narrow,
+        lambda rows: roll_up_in_place(rows, *also),
+        lambda rows: roll_up_spread_out(rows, *also, tasks=layout.large_tasks),
+    )
 
-    def in_place(rows: DataFrame) -> DataFrame:
-        marked = _mark_first_meetings(rows)
-        return marked.groupBy(key).agg(*add_up(marked))
 
-    def spread_out(rows: DataFrame) -> DataFrame:
-        by_session = shared_shuffle(pack_ids(rows), layout.large_tasks if layout else None).groupBy(key)
-        totals = by_session.agg(*session_totals())
-        diversity = by_session.agg(*(F.count_distinct(column).alias(name) for name, column in DIVERSITY.items()))
-        return unpack_ids(totals.join(diversity, key))
+def roll_up_in_place(events: DataFrame, *also: str) -> DataFrame:
+    """The rollup of sessions that each lie within one task. It needs no shuffle."""
+    marked = _mark_first_meetings(events)
+    totals = marked.groupBy(*SESSION_KEY, *also).agg(*add_up(marked))
+    return describe_sessions(totals).select(*SESSIONS.columns, *also)
 
-    narrow = events.select(*ROLLUP_INPUT, *also)
-    sessions = layout.apply(narrow, in_place, spread_out) if layout else spread_out(narrow)
-    return describe_sessions(sessions).select(*SESSIONS.columns, *also)
+
+def roll_up_spread_out(events: DataFrame, *also: str, tasks: int | None = None) -> DataFrame:
+    """The rollup of sessions of any size, behind a ``shared_shuffle``."""
+    key = [*SESSION_KEY, *also]
+    by_session = shared_shuffle(pack_ids(events), tasks).groupBy(key)
+    totals = by_session.agg(*session_totals())
+    diversity = by_session.agg(*(F.count_distinct(column).alias(name) for name, column in DIVERSITY.items()))
+    return describe_sessions(unpack_ids(totals.join(diversity, key))).select(*SESSIONS.columns, *also)
 
 
 def shared_shuffle(events: DataFrame, tasks: int | None = None) -> DataFrame:

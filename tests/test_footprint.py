@@ -237,3 +237,15 @@ def test_reading_an_upsert_table_shuffles_only_the_keys_that_were_written_again(
     assert 0 < shuffled_rows(current, "n") <= 6
     monkeypatch.setattr(upserts, "MAX_BROADCAST_BYTES", 0)
     assert bag(table.read()) == expected
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_first_carts_of_many_events_take_one_shuffle_into_tasks_of_a_fixed_size(spark, count_nodes, monkeypatch):
+    events = cleaned(spark, *EVENTS)
+    expected = bag(features.first_cart_features(events))
+    monkeypatch.setattr(skew.broadcast_if_small, "__defaults__", (0,))
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 4)
+    result = features.first_cart_features(events)
+    assert (count_nodes(result, "Exchange"), count_nodes(result, "SortMergeJoin")) == (1, 0)
+    assert result.rdd.getNumPartitions() == len(EVENTS) // 4
+    assert bag(result) == expected
