@@ -1,6 +1,7 @@
 """Jobs move, keep and sort no more than they must, and give the same rows however sessions are laid out."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -196,6 +197,20 @@ def test_tables_are_compressed_without_gaining_a_tag(spark, warehouse):
     assert dict(tags.collect()) == tables.CLEAN_EVENTS.tags
 
 
+def test_classifiers_share_one_stored_copy_of_their_rows_and_score_as_if_fitted_alone(spark, monkeypatch):
+    rows = inputs.with_class_weights(materialize(features.live_features(cleaned(spark, *EVENTS))))
+    forest = replace(classifiers.FOREST.with_settings(numTrees=3, maxDepth=2), single_task_rows=4)
+    both, stored = [classifiers.LOGISTIC.with_settings(maxIter=3), forest], []
+
+    def scores(*chosen):
+        return [bag(classifiers.score(model, rows)) for model in classifiers.fit(rows, chosen).models]
+
+    alone = scores(both[0]) + scores(both[1])
+    monkeypatch.setattr(classifiers, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    assert scores(*both) == alone
+    assert len(stored) == 1
+
+
 def test_a_large_session_from_one_input_partition_is_rolled_up_in_small_tasks(spark, monkeypatch):
     events = cleaned(spark, *(event("view", n, product_id=n % 9) for n in range(400))).coalesce(1)
     expected, shuffle, shuffled = bag(sessions.roll_up_sessions(events)), sessions.shared_shuffle, []
@@ -249,3 +264,15 @@ def test_first_carts_of_many_events_take_one_shuffle_into_tasks_of_a_fixed_size(
     assert (count_nodes(result, "Exchange"), count_nodes(result, "SortMergeJoin")) == (1, 0)
     assert result.rdd.getNumPartitions() == len(EVENTS) // 4
     assert bag(result) == expected
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_batch_too_large_to_broadcast_shuffles_no_totals_of_untouched_sessions(spark, warehouse, monkeypatch):
+    first, second = (cleaned(spark, *(event("cart", user_id=start + n) for n in range(60))) for start in (0, 58))
+    merge_events(first, warehouse, tables.MERGED_SESSIONS, 0)
+    executed, checkpoint = [], type(first).checkpoint
+    monkeypatch.setattr(skew.broadcast_if_small, "__defaults__", (100,))
+    monkeypatch.setattr(type(first), "checkpoint", lambda rows: executed.append(rows) or checkpoint(rows))
+    carried = merge_events(second, warehouse, tables.MERGED_SESSIONS, 1)
+    assert bag(carried.earlier, "user_id") == {58: 1, 59: 1}
+    assert sum(shuffled_rows(rows, "price_total") for rows in executed) == 2
