@@ -276,3 +276,18 @@ def test_a_batch_too_large_to_broadcast_shuffles_no_totals_of_untouched_sessions
     carried = merge_events(second, warehouse, tables.MERGED_SESSIONS, 1)
     assert bag(carried.earlier, "user_id") == {58: 1, 59: 1}
     assert sum(shuffled_rows(rows, "price_total") for rows in executed) == 2
+
+
+@pytest.mark.parametrize(("kinds", "seconds"), [(KINDS, 20), ((*KINDS, "purchase"), 16), (("view", "purchase"), 0)])
+def test_a_large_session_moves_totals_only_until_its_cart_closes(spark, monkeypatch, kinds, seconds):
+    events = cleaned(spark, *(row for row in EVENTS if row["user_id"] != "1" or row["event_type"] in kinds))
+    expected, running, moved = bag(features.live_features(events)), sessions.over_rows_so_far, []
+
+    def note_rows(rows, **arguments):
+        moved.append(rows.count())
+        return running(rows, **arguments)
+
+    monkeypatch.setattr(layout, "LARGE_SESSION_ROWS", 10)
+    monkeypatch.setattr(sessions, "over_rows_so_far", note_rows)
+    assert bag(features.live_features(events)) == expected
+    assert moved == [seconds]
