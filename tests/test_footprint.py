@@ -8,7 +8,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from cartflow.models import classifiers, inputs
+from cartflow.models import classifiers, incentives, inputs
 from cartflow.operators import features, layout, sessions, skew
 from cartflow.plans import batch_loads, refresh
 from cartflow.runtime import materialize
@@ -291,3 +291,15 @@ def test_a_large_session_moves_totals_only_until_its_cart_closes(spark, monkeypa
     monkeypatch.setattr(sessions, "over_rows_so_far", note_rows)
     assert bag(features.live_features(events)) == expected
     assert moved == [seconds]
+
+
+def test_a_backtest_finishes_ordinary_sessions_in_place_beside_a_large_one(spark, monkeypatch):
+    events = cleaned(spark, *EVENTS)
+    rows = inputs.with_class_weights(materialize(features.live_features(events)))
+    [model] = classifiers.fit(rows, [classifiers.FOREST.with_settings(numTrees=3, maxDepth=2)]).models
+    expected = bag(incentives.first_crossings(sessions.sessions_over_time(events), model, 0.0))
+    monkeypatch.setattr(layout, "LARGE_SESSION_ROWS", 10)
+    offers = incentives.backtest_offers(events, model, 0.0)
+    assert bag(offers) == expected and len(expected) == 11
+    ordinary_events, large_moments = 31, 16
+    assert shuffled_rows(offers, "user_id") == ordinary_events + large_moments
