@@ -35,11 +35,13 @@ def keep_session_risk(
     risks = UpsertTable(warehouse, table)
 
     def update(sessions: DataFrame, batch_id: int) -> None:
-        scored = score(model, session_features(sessions, "session_end", "has_purchase"))
+        # A new session that comes with its purchase was never in the table, so there is nothing to take out.
+        never_open = F.col("has_purchase") & (F.col("last_change") == "inserted")
+        scored = score(model, session_features(sessions.where(~never_open), "session_end", "has_purchase"))
         changes = scored.withColumns({"at_risk": predicts_abandonment(), "is_deleted": F.col("has_purchase")})
         risks.apply(changes, batch_id)
 
-    return changed_sessions(events, warehouse, table, update)
+    return changed_sessions(events, warehouse, table, update, "last_change")
 
 
 def offer_incentives(

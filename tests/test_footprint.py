@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -14,7 +15,7 @@ from cartflow.plans import batch_loads, refresh
 from cartflow.runtime import materialize
 from cartflow.sources import tables, upserts
 from cartflow.sources.upserts import UpsertTable
-from cartflow.streaming import carts, repeats, reports, runner
+from cartflow.streaming import carts, repeats, reports, risk, runner
 from cartflow.streaming.totals import merge_events
 from tests.support import bag, cleaned, event, frame, land, received, states_after
 
@@ -303,3 +304,13 @@ def test_a_backtest_finishes_ordinary_sessions_in_place_beside_a_large_one(spark
     assert bag(offers) == expected and len(expected) == 11
     ordinary_events, large_moments = 31, 16
     assert shuffled_rows(offers, "user_id") == ordinary_events + large_moments
+
+
+def test_the_risk_table_stores_nothing_for_a_session_that_comes_with_its_purchase(spark, warehouse):
+    rows = inputs.with_class_weights(materialize(features.live_features(cleaned(spark, *EVENTS))))
+    [model] = classifiers.fit(rows, [classifiers.FOREST.with_settings(numTrees=3, maxDepth=2)]).models
+    first = [*(event("cart", user_id=user) for user in (1, 2, 3)), event("purchase", 5, user_id=1)]
+    arrivals, risks = [first, [event("purchase", 9, user_id=2)]], UpsertTable(warehouse, tables.SESSION_RISK)
+    job = partial(risk.keep_session_risk, model=model)
+    assert states_after(warehouse, job, arrivals, lambda: bag(risks.read(), "user_id")) == [{2: 1, 3: 1}, {3: 1}]
+    assert bag(risks.changes(0), "user_id", "is_deleted") == {(2, False): 1, (3, False): 1}
