@@ -35,6 +35,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Compressed events unpack to many times their size, so a task that may have to sort them reads only this much.
+_WRITE_TASK_BYTES = 32 * 1024**2
+
 _WRITE_BLOCKS_LOCK = threading.Lock()
 _write_blocks: dict[SparkSession, list[ExitStack]] = {}
 
@@ -110,12 +113,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def unsorted_writes(spark: SparkSession, open_files: int = 16) -> Iterator[None]:
     """Within the block, a partitioned write keeps a file open per partition and does not sort each task's rows.
 
-    A task that meets more partitions than ``open_files`` sorts the rest. Spark reads the setting both when it plans
-    and when it runs a write, so where the blocks of several threads overlap it stays until the last has ended.
+    A task that meets more partitions than ``open_files`` sorts the rest, so files are read in small splits. Spark
+    reads the settings both when it plans and when it runs a write, so where the blocks of several threads overlap
+    they stay until the last has ended.
     """
+    settings = {
+        "spark.sql.maxConcurrentOutputFileWriters": str(open_files),
+        "spark.sql.files.maxPartitionBytes": str(_WRITE_TASK_BYTES),
+    }
     block = ExitStack()
     with _WRITE_BLOCKS_LOCK:
-        block.enter_context(default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(open_files)}))
+        block.enter_context(default_settings(spark, settings))
         _write_blocks.setdefault(spark, []).append(block)
     try:
         yield

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartflow.models import classifiers, incentives, inputs
 from cartflow.operators import features, layout, sessions, skew
 from cartflow.plans import batch_loads, refresh
-from cartflow.runtime import materialize
+from cartflow.runtime import default_settings, materialize
 from cartflow.sources import tables, upserts
 from cartflow.sources.upserts import UpsertTable
 from cartflow.streaming import carts, repeats, reports, risk, runner
@@ -314,3 +314,16 @@ def test_the_risk_table_stores_nothing_for_a_session_that_comes_with_its_purchas
     job = partial(risk.keep_session_risk, model=model)
     assert states_after(warehouse, job, arrivals, lambda: bag(risks.read(), "user_id")) == [{2: 1, 3: 1}, {3: 1}]
     assert bag(risks.changes(0), "user_id", "is_deleted") == {(2, False): 1, (3, False): 1}
+
+
+def test_a_backlog_is_streamed_into_a_table_by_tasks_of_a_bounded_size(spark, warehouse, tmp_path):
+    # Made-up filler of about 40 MB, which a session with a single core would read in one task.
+    inbox, filler = str(tmp_path / "inbox"), F.rpad(F.col("id").cast("string"), 10_000, "x")
+    spark.range(4_000, numPartitions=4).withColumn("filler", filler).write.parquet(inbox, compression="none")
+    table = tables.Table("readers", "Made up", {"layer": "gold"}, "task int")
+    stream = spark.readStream.schema("id bigint").parquet(inbox).select(F.spark_partition_id().alias("task"))
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        runner.run(spark, warehouse.append_stream(table, stream))
+    task_rows = bag(warehouse.read(table)).values()
+    assert max(task_rows) < sum(task_rows) == 4_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
