@@ -30,6 +30,9 @@ _LOCAL_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointin
 # A row group is read by one task, so small ones let even a small arrival use several cores.
 _REPLAY_OPTIONS = {"parquet.block.size": 1024**2, "compression": "zstd"}
 
+# Each open file buffers one of those row groups. A task that meets more arrivals than this sorts the rest.
+_MAX_OPEN_ARRIVALS = 64
+
 
 def run(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> None:
     """Process what is new and stop; or, given an interval such as ``"30 seconds"``, keep running."""
@@ -82,7 +85,7 @@ def replay(
         files.make_folder(spark, inbox)
         reader = spark.readStream.schema(arrivals[0].schema).options(**FILE_STREAM_OPTIONS, recursiveFileLookup="true")
         writer = arrivals.numbered.write.options(**_REPLAY_OPTIONS)
-        with unsorted_writes(spark):
+        with unsorted_writes(spark, _MAX_OPEN_ARRIVALS):
             writer.partitionBy("arrival").parquet(f"{folder}/waiting")
 
         def deliver(number: int) -> Result:

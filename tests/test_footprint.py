@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartflow.models import classifiers, incentives, inputs
 from cartflow.operators import features, layout, sessions, skew
+from cartflow.operators.arrivals import Arrivals
 from cartflow.plans import batch_loads, refresh
 from cartflow.runtime import default_settings, materialize
 from cartflow.sources import tables, upserts
@@ -327,3 +328,18 @@ def test_a_backlog_is_streamed_into_a_table_by_tasks_of_a_bounded_size(spark, wa
     task_rows = bag(warehouse.read(table)).values()
     assert max(task_rows) < sum(task_rows) == 4_000
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_a_month_of_daily_arrivals_is_dealt_out_unsorted_and_whole(spark, monkeypatch):
+    days = Arrivals(spark.range(93, numPartitions=1).withColumn("arrival", F.col("id") % 31), 31)
+    parquet, open_files, dealt = DataFrameWriter.parquet, [], []
+
+    def note_write(writer, path):
+        open_files.append(int(spark.conf.get(OPEN_FILES)))
+        parquet(writer, path)
+        dealt.append(bag(spark.read.parquet(path)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_write)
+    monkeypatch.setattr(runner, "run", lambda *_: None)
+    runner.replay(spark, days, lambda stream: stream.writeStream)
+    assert open_files[0] > len(days) and dealt == [bag(days.numbered)]
